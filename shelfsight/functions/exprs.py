@@ -23,7 +23,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 def parse_panel_date(text: Column) -> Column:
     """``YYYY-MM-DD`` naming a real calendar day, else NULL."""
-    return F.when(text.rlike(PANEL_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(PANEL_DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_form_date(text: Column) -> Column:
@@ -32,7 +32,7 @@ def parse_form_date(text: Column) -> Column:
     month = F.lpad(F.regexp_extract(text, FORM_DATE_PATTERN, 2), 2, "0")
     day = F.lpad(F.regexp_extract(text, FORM_DATE_PATTERN, 3), 2, "0")
     padded = F.concat_ws("-", year, month, day)
-    return F.when(text.rlike(FORM_DATE_PATTERN), F.try_to_date(padded, "yyyy-MM-dd"))
+    return F.when(text.rlike(FORM_DATE_PATTERN), padded.try_cast("date"))
 
 
 def utc_date(ts: Column) -> Column:

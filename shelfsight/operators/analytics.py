@@ -16,6 +16,7 @@ from shelfsight.functions.exprs import (
     decimal_sum,
     exact_mean,
     exact_pct,
+    exact_ratio,
     iso_weekday,
     rain_band,
     safe_corr,
@@ -23,11 +24,9 @@ from shelfsight.functions.exprs import (
 )
 from shelfsight.operators.warehouse import HIERARCHY
 
-ONE = F.lit(1)
-
 
 def _rows() -> Column:
-    return F.count(ONE)
+    return F.count(F.lit(1))
 
 
 def core_measures(mean_name: str = "avg_sales_per_observation") -> list[Column]:
@@ -252,13 +251,17 @@ def risk_candidates(fact: DataFrame, k: int = 20) -> DataFrame:
         exact_pct(F.col("zero_rows"), F.col("observations")).alias("zero_sales_pct"),
     )
 
-    def prank(c: str) -> Column:
-        return F.percent_rank().over(Window.orderBy(c))
+    # Percent rank = (rank - 1) / (n - 1), so the weighted score is the exact ratio
+    # (2 (r1 - 1) + 2 (r2 - 1) + (r3 - 1)) / (5 (n - 1)), rounded from integers.
+    everyone = Window.partitionBy()
+
+    def r(c: str) -> Column:
+        return F.rank().over(Window.orderBy(c)) - 1
 
+    n = F.count(F.lit(1)).over(everyone)
+    num = 2 * r("avg_daily_demand") + 2 * r("stockout_rate_pct") + r("total_sales")
+    den = 5 * (n - 1)
     scored = per.withColumn(
-        "replenishment_risk_score",
-        F.round(
-            0.4 * prank("avg_daily_demand") + 0.4 * prank("stockout_rate_pct") + 0.2 * prank("total_sales"), 4
-        ),
+        "replenishment_risk_score", F.when(n > 1, exact_ratio(num, den, 4)).otherwise(F.lit(0.0))
     )
     return scored.orderBy(F.desc("replenishment_risk_score"), "product_id").limit(k)

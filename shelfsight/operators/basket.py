@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shelfsight.functions.exprs import exact_pct, exact_ratio
 
-ONE = F.lit(1)
 LINE_KEY = ["order_id", "product_id"]
 
 
@@ -29,9 +28,9 @@ def loaded_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_report(name: str, read: DataFrame, loaded: DataFrame, keys: list[str]) -> DataFrame:
-    a = read.agg(F.count(ONE).alias("rows_read"))
+    a = read.agg(F.count(F.lit(1)).alias("rows_read"))
     key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
-    b = loaded.agg(F.count(ONE).alias("rows_loaded"), F.count_distinct(key).alias("distinct_keys"))
+    b = loaded.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_distinct(key).alias("distinct_keys"))
     return a.crossJoin(b).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "distinct_keys")
 
 
@@ -76,7 +75,7 @@ def reorder_behavior(
     lines = prior.unionByName(train).join(orders.select("order_id", "user_id"), "order_id")
     catalog = basket_catalog(products, aisles, departments).select("product_id", "product_name", "aisle", "department")
     per = lines.join(catalog.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(
-        F.count(ONE).alias("purchase_count"),
+        F.count(F.lit(1)).alias("purchase_count"),
         F.count_if(F.col("reordered") == 1).alias("reorder_count"),
         F.count_distinct("user_id").alias("unique_users"),
         F.sum("add_to_cart_order").alias("cart_sum"),
@@ -104,7 +103,7 @@ def _mean_rate(col: str = "reorder_rate_pct", digits: int = 2) -> Column:
 
 
 def reorder_signal_summary(behavior: DataFrame) -> DataFrame:
-    return behavior.groupBy("reorder_signal").agg(F.count(ONE).alias("products"), _mean_rate().alias("avg_reorder_rate"))
+    return behavior.groupBy("reorder_signal").agg(F.count(F.lit(1)).alias("products"), _mean_rate().alias("avg_reorder_rate"))
 
 
 def top_purchased(behavior: DataFrame, n: int = 20) -> DataFrame:
@@ -127,7 +126,7 @@ def top_reordered(behavior: DataFrame, n: int = 20, min_purchases: int = 1000) -
 def basket_group_summary(behavior: DataFrame, top_aisles: int = 20) -> DataFrame:
     def by(col: str, level: str) -> DataFrame:
         return behavior.groupBy(F.col(col).alias("name")).agg(
-            F.count(ONE).alias("products"),
+            F.count(F.lit(1)).alias("products"),
             F.sum("purchase_count").alias("purchases"),
             F.sum("reorder_count").alias("reorders"),
             _mean_rate().alias("avg_reorder_rate"),
@@ -153,7 +152,7 @@ def basket_transactions(
     prior_orders = orders.filter(F.col("eval_set") == "prior").select("order_id", "user_id")
     users = (
         prior_orders.groupBy("user_id")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), "user_id")
         .limit(max_users)
         .select("user_id")
@@ -289,7 +288,7 @@ def department_signals(behavior: DataFrame, top_rank: int = 3) -> DataFrame:
     mean_rate = F.avg(F.col("reorder_rate_pct").cast("decimal(12,2)"))
     top = F.when(F.col("popularity_rank") <= top_rank, F.struct("popularity_rank", "product_name"))
     per = behavior.groupBy("department").agg(
-        F.count(ONE).alias("products"),
+        F.count(F.lit(1)).alias("products"),
         F.round(F.avg(F.col("purchase_count").cast("decimal(20,0)")), 0).cast("double").alias("avg_purchases"),
         F.round(mean_rate, 2).cast("double").alias("avg_reorder_rate"),
         F.max("purchase_count").alias("max_purchases"),
@@ -356,15 +355,15 @@ def search_unified(unified: DataFrame, risk_level: str | None = None, n: int = 1
 
 
 def report_measures(behavior: DataFrame, rules: DataFrame, unified: DataFrame) -> DataFrame:
-    r = rules.agg(F.count(ONE).alias("rule_count"), F.avg("lift").alias("avg_lift"), F.max("lift").alias("max_lift"))
+    r = rules.agg(F.count(F.lit(1)).alias("rule_count"), F.avg("lift").alias("avg_lift"), F.max("lift").alias("max_lift"))
     b = behavior.agg(
-        F.count(ONE).alias("basket_products"),
+        F.count(F.lit(1)).alias("basket_products"),
         F.sum("purchase_count").alias("total_purchases"),
         F.avg("reorder_rate_pct").alias("avg_reorder_rate"),
         F.count_if(F.col("reorder_signal") == "HIGH").alias("high_signal_products"),
     )
     u = unified.agg(
-        F.count(ONE).alias("unified_products"),
+        F.count(F.lit(1)).alias("unified_products"),
         F.count_if(F.col("risk_level") == "HIGH").alias("high_risk_products"),
         F.avg("high_risk_pct").alias("avg_high_risk_pct"),
         F.count_if(F.col("priority_level") == "HIGH").alias("high_priority_products"),
@@ -389,15 +388,15 @@ def report_measures(behavior: DataFrame, rules: DataFrame, unified: DataFrame) -
 
 def basket_kpis(products: DataFrame, orders: DataFrame, prior: DataFrame, rules: DataFrame) -> DataFrame:
     """Headline basket figures; the prior reorder rate is rounded half to even from the exact ratio."""
-    lines = prior.agg(F.count(ONE).alias("n"), F.count_if(F.col("reordered") == 1).alias("r"))
+    lines = prior.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reordered") == 1).alias("r"))
     rate = F.when(
         F.col("n") > 0,
         F.bround(F.col("r").cast("decimal(20,0)") * 100 / F.col("n").cast("decimal(20,0)"), 2).cast("double"),
     ).otherwise(F.lit(0.0))
     return (
-        products.agg(F.count(ONE).alias("products"))
-        .crossJoin(orders.agg(F.count_distinct("user_id").alias("users"), F.count(ONE).alias("orders")))
-        .crossJoin(rules.agg(F.count(ONE).alias("rules")))
+        products.agg(F.count(F.lit(1)).alias("products"))
+        .crossJoin(orders.agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("orders")))
+        .crossJoin(rules.agg(F.count(F.lit(1)).alias("rules")))
         .crossJoin(lines)
         .select("products", "users", "orders", "rules", rate.alias("reorder_rate_pct"))
     )

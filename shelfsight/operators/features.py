@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from shelfsight.functions.exprs import exact_pct, humidity_level, iso_weekday, rain_band, temperature_band
 from shelfsight.operators.warehouse import FACT_COLUMNS
 
-SERIES_WINDOW = Window.partitionBy("store_id", "product_id").orderBy("dt")
+
+
+def series_window():
+    """Rows of one store-product series in day order."""
+    return Window.partitionBy("store_id", "product_id").orderBy("dt")
+
 LAGS = (1, 3, 7)
 
 FEATURE_COLUMNS = [
@@ -54,25 +59,26 @@ def calendar_features(dt: Column) -> list[Column]:
 
 def feature_table(fact: DataFrame, keep_frame_totals: bool = False) -> DataFrame:
     """Every fact row with calendar, lag, rolling, stockout, weather-band and target columns."""
-    w3 = SERIES_WINDOW.rowsBetween(-2, 0)
-    w7 = SERIES_WINDOW.rowsBetween(-6, 0)
+    w = series_window()
+    w3 = w.rowsBetween(-2, 0)
+    w7 = w.rowsBetween(-6, 0)
     sale = F.col("sale_amount")
     sum7 = F.sum(sale).over(w7)
     rows7 = F.count(sale).over(w7)
     cols = [
         *[F.col(c) for c in FACT_COLUMNS],
         *calendar_features(F.col("dt")),
-        *[F.lag(sale, n).over(SERIES_WINDOW).alias(f"lag_{n}_sales") for n in LAGS],
+        *[F.lag(sale, n).over(w).alias(f"lag_{n}_sales") for n in LAGS],
         (F.sum(sale).over(w3).cast("double") / F.count(sale).over(w3)).alias("rolling_3_mean"),
         (sum7.cast("double") / rows7).alias("rolling_7_mean"),
         F.stddev_pop(sale.cast("double")).over(w7).alias("rolling_7_std"),
-        F.lag("stockout_flag", 1).over(SERIES_WINDOW).alias("lag_1_stockout"),
+        F.lag("stockout_flag", 1).over(w).alias("lag_1_stockout"),
         F.sum("total_stockout_hours").over(w7).cast("long").alias("rolling_7_stockout_hours"),
         F.sum(F.col("stockout_flag").cast("int")).over(w7).cast("int").alias("rolling_7_stockout_days"),
         rain_band(F.col("precpt")).alias("rain_category"),
         temperature_band(F.col("avg_temperature")).alias("temperature_category"),
         humidity_level(F.col("avg_humidity")).alias("humidity_level"),
-        F.lead(sale, 1).over(SERIES_WINDOW).alias("target_next_day_sales"),
+        F.lead(sale, 1).over(w).alias("target_next_day_sales"),
     ]
     if keep_frame_totals:
         cols += [sum7.alias("rolling_7_sum"), rows7.cast("int").alias("rolling_7_rows")]

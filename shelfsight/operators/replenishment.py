@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from shelfsight.functions.exprs import exact_mean, exact_pct, tier_order
 from shelfsight.operators.warehouse import HIERARCHY
 
-ONE = F.lit(1)
-
 
 def actual_value(recs: DataFrame) -> Column:
     """Actual sales, exact decimal when the recs carry it."""
@@ -36,13 +34,13 @@ def _round(c: Column, digits: int) -> Column:
 
 
 def _mean_qty(digits: int = 2) -> Column:
-    return exact_mean(F.sum(F.col("recommended_reorder_qty").cast("decimal(20,0)")), F.count(ONE), digits).cast("double")
+    return exact_mean(F.sum(F.col("recommended_reorder_qty").cast("decimal(20,0)")), F.count(F.lit(1)), digits).cast("double")
 
 
 def business_kpis(recs: DataFrame) -> DataFrame:
     a, p = actual_value(recs), predicted_value(recs)
     return recs.agg(
-        F.count(ONE).alias("predictions"),
+        F.count(F.lit(1)).alias("predictions"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products"),
         _round(F.sum(a), 2).alias("total_actual_sales"),
@@ -62,13 +60,13 @@ def _group_measures(recs: DataFrame, rows_name: str, risk_name: str) -> list[Col
     a, p = actual_value(recs), predicted_value(recs)
     high = F.count_if(F.col("stockout_risk") == "HIGH")
     return [
-        F.count(ONE).alias(rows_name),
+        F.count(F.lit(1)).alias(rows_name),
         _round(F.sum(a), 2).alias("total_sales"),
         _round(F.sum(p), 2).alias("predicted_sales"),
         high.alias(risk_name),
         F.count_if(F.col("replenishment_priority") == "HIGH").alias("urgent_reorders"),
         _mean_qty().alias("avg_reorder_qty"),
-        exact_pct(high, F.count(ONE)).alias("high_risk_pct"),
+        exact_pct(high, F.count(F.lit(1))).alias("high_risk_pct"),
     ]
 
 
@@ -84,12 +82,12 @@ def product_recommendations(recs: DataFrame) -> DataFrame:
 def category_summary(product_recs: DataFrame) -> DataFrame:
     """Per four-level path, from the already rounded product figures."""
     return product_recs.groupBy(*HIERARCHY).agg(
-        F.count(ONE).alias("products"),
+        F.count(F.lit(1)).alias("products"),
         _round(F.sum(F.col("total_sales").cast("decimal(38,2)")), 2).alias("total_sales"),
         _round(F.sum(F.col("predicted_sales").cast("decimal(38,2)")), 2).alias("predicted_sales"),
         F.sum("high_risk_days").cast("long").alias("high_risk_days"),
         F.sum("urgent_reorders").cast("long").alias("urgent_reorders"),
-        exact_mean(F.sum(F.col("avg_reorder_qty").cast("decimal(20,2)")), F.count(ONE), 2)
+        exact_mean(F.sum(F.col("avg_reorder_qty").cast("decimal(20,2)")), F.count(F.lit(1)), 2)
         .cast("double")
         .alias("avg_reorder_qty"),
         exact_pct(F.sum("high_risk_days"), F.sum("observations")).alias("high_risk_pct"),
@@ -216,7 +214,7 @@ def risk_summary_counts(
         df = df.filter(F.col("management_group_id") == department)
     counts = df.agg(
         *[F.count_if(F.col("stockout_risk") == t).alias(t) for t in ("HIGH", "MEDIUM", "LOW")],
-        F.count(ONE).alias("TOTAL"),
+        F.count(F.lit(1)).alias("TOTAL"),
     )
     return counts.unpivot([], ["HIGH", "MEDIUM", "LOW", "TOTAL"], "risk", "rows")
 
@@ -448,9 +446,9 @@ def daily_alert_digest(recs: DataFrame, k: int = 10) -> DataFrame:
     """Products with the most HIGH-risk, HIGH-priority store-days; empty means no alert."""
     hot = recs.filter((F.col("stockout_risk") == "HIGH") & (F.col("replenishment_priority") == "HIGH"))
     per = hot.groupBy("product_id").agg(
-        F.count(ONE).alias("high_risk_stores"),
+        F.count(F.lit(1)).alias("high_risk_stores"),
         F.avg("predicted_sales").alias("mean_pred"),
-        exact_mean(F.sum(F.col("recommended_reorder_qty").cast("decimal(20,0)")), F.count(ONE), 1)
+        exact_mean(F.sum(F.col("recommended_reorder_qty").cast("decimal(20,0)")), F.count(F.lit(1)), 1)
         .cast("double")
         .alias("avg_reorder_qty"),
     )

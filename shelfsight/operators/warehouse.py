@@ -11,7 +11,7 @@ aggregates of the raw panel and are broadcast where they are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.exprs import parse_panel_date
@@ -51,8 +51,12 @@ FACT_COLUMNS = [
 
 
 def stockout_hours(status: Column) -> Column:
-    """Hours flagged 1 (out of stock) in the 24-slot status array; a NULL array gives 0."""
-    return F.coalesce(F.size(F.filter(status, lambda x: x == 1)), F.lit(0)).cast("int")
+    """Hours flagged 1 (out of stock) in the 24-slot status array; a NULL array gives 0.
+
+    Counted as the size minus the size without the 1s, which stays in
+    generated code (no per-element lambda).
+    """
+    return F.coalesce(F.size(status) - F.size(F.array_remove(status, 1)), F.lit(0)).cast("int")
 
 
 def typed_panel(raw: DataFrame) -> DataFrame:
@@ -92,11 +96,44 @@ def load_report(raw: DataFrame, source: str) -> DataFrame:
     ).select(F.lit(source).alias("source"), "*")
 
 
-def _fact_row(df: DataFrame) -> DataFrame:
-    return df.select(
-        "store_id",
-        "product_id",
-        "dt",
+RAW_COLUMNS = [
+    "city_id",
+    "store_id",
+    *HIERARCHY,
+    "product_id",
+    "dt",
+    "sale_amount",
+    "hours_sale",
+    "stock_hour6_22_cnt",
+    "hours_stock_status",
+    "discount",
+    "holiday_flag",
+    "activity_flag",
+    *WEATHER,
+]
+
+
+def row_fingerprint(cols: list[str]) -> Column:
+    """A 64-bit fingerprint of a whole raw row, arrays included.
+
+    Equal rows always share it; two distinct rows of the same key collide
+    with probability about 2^-64, so it stands in for whole-row equality
+    without shipping the hourly arrays through the shuffle.
+    """
+    return F.xxhash64(*cols)
+
+
+def _candidates(raw: DataFrame) -> tuple[DataFrame, Column]:
+    """Raw rows with the parsed date, the fact columns computed map-side and a row fingerprint."""
+    parsed = raw.withColumn("dt_date", parse_panel_date(F.col("dt")))
+    complete = F.lit(True)
+    for c in FACT_REQUIRED:
+        complete = complete & (F.col("dt_date") if c == "dt" else F.col(c)).isNotNull()
+    return parsed, complete
+
+
+def _fact_values() -> list[Column]:
+    return [
         F.col("sale_amount").cast("decimal(12,4)").alias("sale_amount"),
         "stock_hour6_22_cnt",
         stockout_hours(F.col("hours_stock_status")).alias("total_stockout_hours"),
@@ -105,59 +142,67 @@ def _fact_row(df: DataFrame) -> DataFrame:
         "holiday_flag",
         "activity_flag",
         *[F.col(c).cast("decimal(10,4)").alias(c) for c in WEATHER],
-    )
+    ]
 
 
-def resolve_panel(raw: DataFrame) -> DataFrame:
-    """Raw rows tagged with their fate: ``status`` is 'fact', 'superseded' or a quarantine reason.
+def resolve_keys(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
+    """One row per key of the complete raw rows: the winning fact values and a conflict flag.
 
-    One hash exchange on the series key serves the de-duplication and the
-    per-key window, because a partitioning on the key also clusters every
-    superset of it.
+    A single aggregation per key, partially aggregated before the shuffle,
+    with the arrays reduced to their stockout count and a fingerprint on
+    the map side. Among a key's rows the largest ``sale_amount`` wins;
+    exact repeats share a fingerprint and collapse, so the key conflicts
+    only when rows with different fingerprints tie at the maximum, which
+    the largest and smallest fingerprint at that maximum reveal.
+
+    ``cluster_by_series`` hash-partitions by (store_id, product_id) instead,
+    which also clusters the key, so a following per-series window needs no
+    second shuffle.
     """
-    parsed = raw.withColumn("dt_date", parse_panel_date(F.col("dt")))
-    complete = F.lit(True)
-    for c in FACT_REQUIRED:
-        complete = complete & (F.col("dt_date") if c == "dt" else F.col(c)).isNotNull()
-    missing = (
-        parsed.filter(~complete)
-        .withColumn("status", F.lit("missing_values"))
-        .withColumn("dt", F.col("dt_date"))
-        .drop("dt_date")
-    )
-    candidates = (
-        parsed.filter(complete)
-        .repartition("store_id", "product_id", "dt_date")
-        .dropDuplicates()
-        .withColumn("dt", F.col("dt_date"))
-        .drop("dt_date")
-    )
-    by_key = Window.partitionBy(*KEY)
-    top = F.max("sale_amount").over(by_key)
-    ranked = candidates.withColumn("is_top", F.col("sale_amount") == top).withColumn(
-        "tops", F.sum(F.col("is_top").cast("int")).over(by_key)
+    parsed, complete = _candidates(raw)
+    rows = parsed.filter(complete).select(
+        "store_id",
+        "product_id",
+        F.col("dt_date").alias("dt"),
+        F.col("sale_amount").alias("amount"),
+        row_fingerprint(RAW_COLUMNS).alias("fp"),
+        F.struct(*_fact_values()).alias("v"),
     )
-    status = (
-        F.when(~F.col("is_top"), "superseded").when(F.col("tops") > 1, "conflicting_key").otherwise("fact")
+    if cluster_by_series:
+        rows = rows.repartition("store_id", "product_id")
+    high = F.struct(F.col("amount").alias("a"), F.col("fp").alias("h"))
+    low = F.struct(F.col("amount").alias("a"), F.bitwise_not(F.col("fp")).alias("n"))
+    per_key = rows.groupBy(*KEY).agg(
+        F.max_by("v", high).alias("v"), F.max(high).alias("hi"), F.max(low).alias("lo")
     )
-    resolved = ranked.withColumn("status", status).drop("is_top", "tops")
-    return resolved.unionByName(missing)
+    # The largest and the smallest fingerprint among rows at the top amount differ only on a tie.
+    conflict = F.col("hi.h") != F.bitwise_not(F.col("lo.n"))
+    return per_key.select(*KEY, "v", conflict.alias("conflict"))
 
 
-def fact_from_resolved(resolved: DataFrame) -> DataFrame:
-    return _fact_row(resolved.filter(F.col("status") == "fact"))
+def fact_daily_sales(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
+    """The daily sales fact, one row per (store_id, product_id, dt)."""
+    resolved = resolve_keys(raw, cluster_by_series)
+    return resolved.filter(~F.col("conflict")).select(*KEY, "v.*")
 
 
-def quarantine_from_resolved(resolved: DataFrame) -> DataFrame:
-    """Rows unfit for the fact, with the reason; superseded corrections are not quarantined."""
-    return resolved.filter(F.col("status").isin("missing_values", "conflicting_key")).withColumnRenamed(
-        "status", "reason"
+def quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Raw rows unfit for the fact, with the reason: missing values, or a key whose repeats tie."""
+    parsed, complete = _candidates(raw)
+    missing = parsed.filter(~complete).withColumn("reason", F.lit("missing_values"))
+    conflicted = resolved.filter("conflict").select(*[F.col(k).alias(f"q_{k}") for k in KEY])
+    ties = (
+        parsed.filter(complete)
+        .join(
+            conflicted,
+            (F.col("store_id") == F.col("q_store_id"))
+            & (F.col("product_id") == F.col("q_product_id"))
+            & (F.col("dt_date") == F.col("q_dt")),
+            "left_semi",
+        )
+        .withColumn("reason", F.lit("conflicting_key"))
     )
-
-
-def fact_daily_sales(raw: DataFrame) -> DataFrame:
-    """The daily sales fact, one row per (store_id, product_id, dt)."""
-    return fact_from_resolved(resolve_panel(raw))
+    return missing.unionByName(ties).drop("dt_date")
 
 
 def _mode(raw: DataFrame, key: str, value_cols: list[str]) -> DataFrame:

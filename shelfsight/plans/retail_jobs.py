@@ -36,13 +36,14 @@ def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def feature_rows(spark: SparkSession, data_dir: str, keep_frame_totals: bool = False) -> DataFrame:
-    return features.feature_table(fact(spark, data_dir), keep_frame_totals=keep_frame_totals)
+    f = warehouse.fact_daily_sales(raw_train(spark, data_dir), cluster_by_series=True)
+    return features.feature_table(f, keep_frame_totals=keep_frame_totals)
 
 
 def recs_internal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from the rolling-mean stand-in forecast, with exact frame totals kept."""
     raw = raw_train(spark, data_dir)
-    f = warehouse.fact_daily_sales(raw)
+    f = warehouse.fact_daily_sales(raw, cluster_by_series=True)
     feats = features.feature_table(f, keep_frame_totals=True)
     _, test = features.time_split(feats)
     preds = forecast.rolling_mean_predictions(test)
@@ -70,13 +71,13 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact, dimensions and quarantine written; returns the fact as written."""
     out = new_run_dir(spark, "star_schema")
     raw = raw_train(spark, data_dir)
-    resolved = warehouse.resolve_panel(raw)
-    sinks.save_table(resolved, f"{out}/resolved")
-    resolved = spark.read.parquet(f"{out}/resolved")
-    f = warehouse.fact_from_resolved(resolved)
+    resolved = warehouse.resolve_keys(raw)
+    sinks.save_table(resolved, f"{out}/resolved_keys")
+    resolved = spark.read.parquet(f"{out}/resolved_keys")
+    f = resolved.filter(~F.col("conflict")).select(*warehouse.KEY, "v.*")
     sinks.save_table(f, f"{out}/fact_daily_sales", sort_by=warehouse.KEY)
     written = spark.read.parquet(f"{out}/fact_daily_sales")
-    sinks.save_table(warehouse.quarantine_from_resolved(resolved), f"{out}/fact_quarantine")
+    sinks.save_table(warehouse.quarantine(raw, resolved), f"{out}/fact_quarantine")
     sinks.save_table(warehouse.dim_store(raw, written), f"{out}/dim_store")
     sinks.save_table(warehouse.dim_product(raw, written), f"{out}/dim_product")
     missing = warehouse.missing_dimension_rows(

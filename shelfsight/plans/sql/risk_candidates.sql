@@ -8,10 +8,19 @@ per_product AS (
         CAST(round(100.0 * count(*) FILTER (WHERE sale_amount = 0) / count(*), 2) AS DOUBLE) AS zero_sales_pct
     FROM fact GROUP BY 1
 ),
-scored AS (
-    SELECT *, round(0.4 * percent_rank() OVER (ORDER BY avg_daily_demand)
-                  + 0.4 * percent_rank() OVER (ORDER BY stockout_rate_pct)
-                  + 0.2 * percent_rank() OVER (ORDER BY total_sales), 4) AS replenishment_risk_score
+score_parts AS (
+    SELECT *,
+        2 * (rank() OVER (ORDER BY avg_daily_demand) - 1)
+        + 2 * (rank() OVER (ORDER BY stockout_rate_pct) - 1)
+        + (rank() OVER (ORDER BY total_sales) - 1) AS num,
+        5 * (count(*) OVER () - 1) AS den
     FROM per_product
+),
+scored AS (
+    SELECT product_id, observations, avg_daily_demand, stockout_rate_pct, total_sales, total_stockout_hours,
+        zero_sales_pct,
+        CASE WHEN den = 0 THEN 0.0
+             ELSE CAST(floor((num * 20000 + den) / (2 * den)) AS DOUBLE) / 10000 END AS replenishment_risk_score
+    FROM score_parts
 )
 SELECT * FROM scored ORDER BY replenishment_risk_score DESC, product_id LIMIT 20

@@ -85,14 +85,14 @@ LEVELS = {
 }
 
 
-def category_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+def category_performance(fact: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Measures at all four hierarchy levels from one scan, each level grouped by its own id.
 
     The product dimension is one row per product and is broadcast. Each fact
     row is fanned out to its four (level, id) groups, so the fact is read
     and shuffled once for all levels.
     """
-    joined = fact.join(F.broadcast(products.select("product_id", *HIERARCHY)), "product_id")
+    joined = fact.join(F.broadcast(products.select("product_id", *HIERARCHY)), "product_id", how)
     levels = F.explode(
         F.array(*[F.struct(F.lit(level).alias("level"), F.col(col).alias("category_id")) for level, col in LEVELS.items()])
     )

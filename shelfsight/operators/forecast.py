@@ -53,9 +53,26 @@ def model_inputs(features: DataFrame) -> DataFrame:
 
 
 def train_forecaster(
-    train: DataFrame, trees: int = 100, depth: int = 20, seed: int = 42, bins: int = 32
+    train: DataFrame,
+    trees: int = 100,
+    depth: int = 20,
+    seed: int = 42,
+    bins: int = 32,
+    min_instances_per_node: int = 50,
+    max_rows_per_tree: int = 250_000,
 ) -> PipelineModel:
-    """A random forest regressor over the 19 inputs, every input tried at every split."""
+    """A random forest regressor over the 19 inputs, every input tried at every split.
+
+    A fitted MLlib forest lives on the driver, so its size must not grow
+    with the data: each tree sees a bootstrap sample of at most
+    ``max_rows_per_tree`` rows and leaves hold at least
+    ``min_instances_per_node`` rows, which bounds every tree at
+    ``2 * max_rows_per_tree / min_instances_per_node`` nodes whatever the
+    input size.
+    """
+    inputs = model_inputs(train)
+    rows = inputs.count()
+    rate = 1.0 if rows <= max_rows_per_tree else max_rows_per_tree / rows
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features",
@@ -66,10 +83,11 @@ def train_forecaster(
         maxBins=bins,
         seed=seed,
         featureSubsetStrategy="all",
-        subsamplingRate=1.0,
+        subsamplingRate=rate,
+        minInstancesPerNode=min_instances_per_node,
         bootstrap=True,
     )
-    return Pipeline(stages=[assembler, forest]).fit(model_inputs(train))
+    return Pipeline(stages=[assembler, forest]).fit(inputs)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -179,7 +197,7 @@ def risk_explanation(risk: Column, days: Column, mean7: Column) -> Column:
     )
 
 
-def recommendations(predictions: DataFrame, products: DataFrame, cover_days: int = 7) -> DataFrame:
+def recommendations(predictions: DataFrame, products: DataFrame, cover_days: int = 7, how: str = "inner") -> DataFrame:
     """Reorder quantity, priority and explanation per prediction row, with the product hierarchy.
 
     The quantity is ``max(1, round_half_even(cover_days x predicted))``; when
@@ -194,7 +212,7 @@ def recommendations(predictions: DataFrame, products: DataFrame, cover_days: int
     qty = F.greatest(F.bround(cover, 0).cast("double"), F.lit(1.0))
     days = F.col("rolling_7_stockout_days") if "rolling_7_stockout_days" in predictions.columns else F.lit(None)
     mean7 = F.col("rolling_7_mean") if "rolling_7_mean" in predictions.columns else F.col("predicted_sales")
-    joined = predictions.join(F.broadcast(products.select("product_id", *HIERARCHY)), "product_id")
+    joined = predictions.join(F.broadcast(products.select("product_id", *HIERARCHY)), "product_id", how)
     return joined.select(
         "store_id",
         "product_id",

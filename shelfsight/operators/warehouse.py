@@ -217,6 +217,20 @@ def _mode(raw: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     return best.select(key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
 
+def product_paths(raw: DataFrame) -> DataFrame:
+    """Per product in the raw panel, the four-level path most of its complete rows carry.
+
+    Joined with a left join, this equals an inner join to ``dim_product`` for
+    rows of the fact, without recomputing the fact's product list.
+    """
+    return _mode(raw, "product_id", HIERARCHY)
+
+
+def store_cities(raw: DataFrame) -> DataFrame:
+    """Per store in the raw panel, the city most of its rows carry."""
+    return _mode(raw, "store_id", ["city_id"])
+
+
 def dim_store(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Stores of the fact with the city most of their raw rows carry."""
     stores = fact.select("store_id").distinct()

@@ -47,7 +47,7 @@ def recs_internal(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features.feature_table(f, keep_frame_totals=True)
     _, test = features.time_split(feats)
     preds = forecast.rolling_mean_predictions(test)
-    return forecast.recommendations(preds, warehouse.dim_product(raw, f))
+    return forecast.recommendations(preds, warehouse.product_paths(raw), how="left")
 
 
 # Loading and the star schema
@@ -88,6 +88,12 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw train rows kept out of the fact, with the reason."""
+    raw = raw_train(spark, data_dir)
+    return warehouse.quarantine(raw, warehouse.resolve_keys(raw))
+
+
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions(spark, data_dir)[1]
 
@@ -294,8 +300,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    f, _, products = dimensions(spark, data_dir)
-    return analytics.category_performance(f, products)
+    raw = raw_train(spark, data_dir)
+    return analytics.category_performance(warehouse.fact_daily_sales(raw), warehouse.product_paths(raw), how="left")
 
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,6 +362,10 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_coverage(feature_rows(spark, data_dir))
+
+
 def time_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.time_split_report(feature_rows(spark, data_dir))
 
@@ -364,7 +374,14 @@ def trained_model(spark: SparkSession, data_dir: str, **params):
     """The fitted forest for these inputs, trained once and kept in the workspace model store."""
     from shelfsight.sources.models import model_store_path
 
-    path = model_store_path(spark, data_dir, "demand_forest", ["retail_train"], params)
+    import inspect
+
+    defaults = {
+        k: v.default
+        for k, v in inspect.signature(forecast.train_forecaster).parameters.items()
+        if v.default is not inspect.Parameter.empty
+    }
+    path = model_store_path(spark, data_dir, "demand_forest", ["retail_train"], {**defaults, **params})
     if sinks.path_exists(spark, f"{path}/model/metadata"):
         return path, forecast.load_model(f"{path}/model")
     train, test = features.time_split(feature_rows(spark, data_dir))

@@ -146,6 +146,33 @@ def store_leaderboard(store_recs: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Descending leaderboard orders: (filter or None, order columns), then the natural key ascending.
+LEADERBOARD_PRESETS = {
+    "stores_by_risk": (None, ["high_risk_products", "predicted_sales"], "store_id"),
+    "stores_by_urgency": ("high_risk_products > 0", ["high_risk_products", "urgent_reorders"], "store_id"),
+    "stores_by_risk_share": (None, ["high_risk_pct"], "store_id"),
+    "stores_by_demand": (None, ["predicted_sales"], "store_id"),
+    "products_by_urgency": (None, ["urgent_reorders", "predicted_sales"], "product_id"),
+    "products_by_risk_share": (None, ["high_risk_pct", "predicted_sales"], "product_id"),
+    "categories_by_urgency": (
+        None,
+        ["urgent_reorders", "high_risk_pct"],
+        ["management_group_id", "first_category_id", "second_category_id", "third_category_id"],
+    ),
+    "test_rows_by_stockout": (None, ["rolling_7_stockout_days", "rolling_7_mean"], ["store_id", "product_id", "dt"]),
+}
+
+
+def leaderboard(df: DataFrame, preset: str, k: int = 10) -> DataFrame:
+    """The first ``k`` rows of a rollup in one of the named descending orders, with a 1-based position."""
+    cond, cols, key = LEADERBOARD_PRESETS[preset]
+    keys = [key] if isinstance(key, str) else key
+    rows = df if cond is None else df.filter(cond)
+    order = [F.desc(c) for c in cols] + [F.asc(c) for c in keys]
+    top = rows.orderBy(*order).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
 def _latest_dt(recs: DataFrame) -> DataFrame:
     return F.broadcast(recs.agg(F.max("dt").alias("latest_dt")))
 

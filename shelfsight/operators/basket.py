@@ -74,7 +74,8 @@ def reorder_behavior(
     """
     lines = prior.unionByName(train).join(orders.select("order_id", "user_id"), "order_id")
     catalog = basket_catalog(products, aisles, departments).select("product_id", "product_name", "aisle", "department")
-    per = lines.join(catalog.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(
+    # Aggregate first, then join the catalog once: products outside it drop either way.
+    per = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("purchase_count"),
         F.count_if(F.col("reordered") == 1).alias("reorder_count"),
         F.count_distinct("user_id").alias("unique_users"),

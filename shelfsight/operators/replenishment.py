@@ -22,13 +22,22 @@ def actual_value(recs: DataFrame) -> Column:
     return F.col("actual_exact") if "actual_exact" in recs.columns else F.col("actual_sales")
 
 
+# Least common multiple of the frame sizes 1..7: 420 / rows is a whole number for every frame,
+# so rolling_7_sum * (420 / rows) is an exact decimal and sums of means stay exact.
+FRAME_LCM = 420
+
+
 def predicted_value(recs: DataFrame) -> Column:
-    """Predicted sales, formed exactly from the frame totals when the recs carry them."""
+    """Predicted sales scaled by ``FRAME_LCM`` as an exact decimal when the recs carry frame totals."""
     if "rolling_7_sum" in recs.columns:
-        return F.col("rolling_7_sum") / F.col("rolling_7_rows").cast("decimal(10,0)")
+        return F.col("rolling_7_sum") * F.expr(f"{FRAME_LCM} div rolling_7_rows")
     return F.col("predicted_sales")
 
 
+def predicted_scale(recs: DataFrame) -> int:
+    return FRAME_LCM if "rolling_7_sum" in recs.columns else 1
+
+
 def _round(c: Column, digits: int) -> Column:
     return F.round(c, digits).cast("double")
 
@@ -38,15 +47,15 @@ def _mean_qty(digits: int = 2) -> Column:
 
 
 def business_kpis(recs: DataFrame) -> DataFrame:
-    a, p = actual_value(recs), predicted_value(recs)
+    a, p, k = actual_value(recs), predicted_value(recs), predicted_scale(recs)
     return recs.agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products"),
         _round(F.sum(a), 2).alias("total_actual_sales"),
-        _round(F.sum(p), 2).alias("total_predicted_sales"),
+        _round(F.sum(p) / k, 2).alias("total_predicted_sales"),
         _round(F.avg(a), 4).alias("avg_actual_sales"),
-        _round(F.avg(p), 4).alias("avg_predicted_sales"),
+        _round(F.sum(p) / (k * F.count(F.lit(1))), 4).alias("avg_predicted_sales"),
         *[F.count_if(F.col("stockout_risk") == t).alias(f"{t.lower()}_risk") for t in ("HIGH", "MEDIUM", "LOW")],
         *[
             F.count_if(F.col("replenishment_priority") == t).alias(f"{t.lower()}_priority")
@@ -57,12 +66,12 @@ def business_kpis(recs: DataFrame) -> DataFrame:
 
 
 def _group_measures(recs: DataFrame, rows_name: str, risk_name: str) -> list[Column]:
-    a, p = actual_value(recs), predicted_value(recs)
+    a, p, k = actual_value(recs), predicted_value(recs), predicted_scale(recs)
     high = F.count_if(F.col("stockout_risk") == "HIGH")
     return [
         F.count(F.lit(1)).alias(rows_name),
         _round(F.sum(a), 2).alias("total_sales"),
-        _round(F.sum(p), 2).alias("predicted_sales"),
+        _round(F.sum(p) / k, 2).alias("predicted_sales"),
         high.alias(risk_name),
         F.count_if(F.col("replenishment_priority") == "HIGH").alias("urgent_reorders"),
         _mean_qty().alias("avg_reorder_qty"),
@@ -266,7 +275,7 @@ def series_forecast(recs: DataFrame, store: int | None = None, product: int | No
 
 def forecast_trend(recs: DataFrame) -> DataFrame:
     """Daily sums per product and per store, from one scan (each row fanned out to both levels)."""
-    a, p = actual_value(recs), predicted_value(recs)
+    a, p, k = actual_value(recs), predicted_value(recs), predicted_scale(recs)
     long = recs.select(
         F.explode(
             F.array(
@@ -281,7 +290,7 @@ def forecast_trend(recs: DataFrame) -> DataFrame:
     )
     return long.groupBy(F.col("g.level").alias("level"), F.col("g.id").alias("id"), "dt").agg(
         _round(F.sum("a"), 1).alias("actual"),
-        _round(F.sum("p"), 1).alias("predicted"),
+        _round(F.sum("p") / k, 1).alias("predicted"),
         F.round(F.sum("recommended_reorder_qty"), 0).alias("quantity"),
     )
 

@@ -12,7 +12,7 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SHARED = {"fact": "_fact.sql", "behavior": "_behavior.sql"}
+SHARED = {"fact": "_fact.sql", "recs": "_recs.sql", "behavior": "_behavior.sql"}
 
 
 def sql_text(name: str) -> str:
@@ -23,10 +23,17 @@ def sql_text(name: str) -> str:
         if token in text:
             ctes.append((HERE / file).read_text().strip())
             text = text.replace(token, "")
-    body = text.strip()
+    body = text.strip().lstrip(",").strip()
+    while body.startswith(","):
+        body = body.lstrip(",").strip()
     if ctes:
         prefix = "WITH " + ",\n".join(ctes)
-        body = re.sub(r"^WITH\s+", prefix + ",\n", body, count=1, flags=re.I) if re.match(r"^WITH\s", body, re.I) else prefix + "\n" + body
+        if re.match(r"^WITH\s", body, re.I):
+            body = prefix + ",\n" + body[4:].lstrip()
+        elif re.match(r"^\w+\s+AS\s*\(", body, re.I):
+            body = prefix + ",\n" + body
+        else:
+            body = prefix + "\n" + body
     return body
 
 

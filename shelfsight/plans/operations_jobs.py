@@ -11,7 +11,7 @@ from shelfsight.sources.tables import FORM_SCHEMAS, read_table, table_path
 from shelfsight.sources.workspace import new_run_dir
 from shelfsight.streaming.forms import run_form_stream
 
-# Reference day for decision lookups and the day the reorder worklist is reviewed.
+# Day of review for decision lookups and the day the reorder worklist is reviewed.
 DECISION_HISTORY_AS_OF = "2024-07-10"
 WORKLIST_AS_OF = "2024-06-24"
 

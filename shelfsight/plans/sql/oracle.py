@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state exactly.
+"""Expected-result SQL for the queries whose result plain SQL can state exactly.
 
 Each ``<query>.sql`` file beside this module is a DuckDB query over the
 input tables registered as views under their own names. Files may start

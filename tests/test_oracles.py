@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB running that SQL on the same tables."""
+"""Every query with expected-result SQL agrees with DuckDB running that SQL on the same tables."""
 
 import math
 import os
@@ -60,7 +60,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(oracle.all_sql()))
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_expected_sql(spark, folder, name):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")

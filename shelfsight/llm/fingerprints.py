@@ -40,14 +40,15 @@ def _entropies(data: np.ndarray) -> np.ndarray:
     n = len(data)
     order = np.argsort(data, kind="stable")
     at = data[order].astype(np.int64) * (2 * n) + order
-    ahead, behind = np.empty(n, np.int64), np.empty(n, np.int64)  # equal bytes in the window that starts or ends here
+    stop = np.searchsorted(at, at + FEATURE)
     place = np.arange(n)
-    ahead[order] = np.searchsorted(at, at + FEATURE) - place
-    behind[order] = place - np.searchsorted(at, at - FEATURE, side="right") + 1
-    weight = np.arange(FEATURE + 2) * np.log2(np.maximum(np.arange(FEATURE + 2), 1))
-    gone, come = ahead[: n - FEATURE], behind[FEATURE:]
-    same = data[: n - FEATURE] == data[FEATURE:]
-    change = np.where(same, 0, weight[gone - 1] - weight[gone] + weight[come] - weight[come - 1])
+    ahead, behind = np.empty(n, np.int64), np.empty(n, np.int64)  # equal bytes in the window that starts or ends here
+    ahead[order] = stop - place
+    behind[order] = place - np.cumsum(np.bincount(stop, minlength=n))[:n] + 1
+    counts = np.arange(FEATURE + 2)
+    weight = counts * np.log2(np.maximum(counts, 1))
+    step = np.diff(weight, prepend=0)
+    change = np.where(data[:-FEATURE] == data[FEATURE:], 0, step[behind[FEATURE:]] - step[ahead[:-FEATURE]])
     first = weight[np.bincount(data[:FEATURE])].sum()
     return np.log2(FEATURE) - np.concatenate([[first], first + np.cumsum(change)]) / FEATURE
 

@@ -15,12 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.llm.common import text_slices
 
-DIMENSIONS = 1_024
+DIMENSIONS = 512
 
 #: Labelled documents a prototype is learned from, at most about this many for each language.
 TEXTS_PER_LANGUAGE = 4_000
@@ -28,6 +28,10 @@ TEXTS_PER_LANGUAGE = 4_000
 #: What a text without letters gets.
 UNDETERMINED = "und"
 
+#: Under this cosine a text is like no known language; unrelated vectors stay below it. Shorter texts are never judged by it.
+LEAST_SCORE = 0.1
+JUDGED_CHARS = 200
+
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
@@ -36,15 +40,27 @@ def letter_vector(letter: int) -> np.ndarray:
     return np.random.default_rng([letter, DIMENSIONS]).choice(np.array([-1, 1], np.float32), DIMENSIONS)
 
 
+def _distinct(values: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, sorted, and the index of each value among them; all are below ``most``."""
+    if most > 1 << 22:
+        return np.unique(values, return_inverse=True)
+    there = np.zeros(most, bool)
+    there[values] = True
+    found = np.flatnonzero(there)
+    index = np.empty(most, np.int32)
+    index[found] = np.arange(len(found), dtype=np.int32)
+    return found, index[values]
+
+
 def text_vectors(texts: list[str]) -> np.ndarray:
     """The bundled vector of each text, normalised; zero for a text without letters. Words count with a space on either side."""
     plain = [_OTHERS.sub(" ", t.lower()).strip() for t in texts]
     codes = np.frombuffer("".join(f" {p} " for p in plain).encode("utf-32-le", "surrogatepass"), np.uint32)
     bounds = np.cumsum([0, *(len(p) + 2 for p in plain)])
-    letters, index = np.unique(codes, return_inverse=True)
-    n = len(letters)
+    letters, index = _distinct(codes, 0x110000)
+    n, index = len(letters), index.astype(np.int64)
     runs = (index[:-2] * n + index[1:-1]) * n + index[2:]
-    kinds, runs = np.unique(runs, return_inverse=True)
+    kinds, runs = _distinct(runs, n**3)
     base = np.stack([letter_vector(int(c)) for c in letters])
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
     for at in range(0, len(kinds), 8_192):  # bounded memory, however many kinds of runs there are
@@ -96,6 +112,25 @@ def learn(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     return {name: v / (np.linalg.norm(v) or 1) for name, v in sorted(prototypes.items())}
 
 
+def predicted(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for a text column, see ``predict``."""
+    names = np.array([*prototypes, UNDETERMINED], object)
+    matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS)]).astype(np.float32)
+
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def best(column: pa.Array) -> pa.Array:
+        langs, scores = [np.zeros(0, object)], [np.zeros(0)]
+        for _, vectors in _vectors([pa.RecordBatch.from_arrays([column], ["text"])]):
+            near = vectors @ matrix.T
+            near[:, -1] = -2
+            found = np.where(vectors.any(1), near.argmax(1), len(names) - 1)
+            langs.append(names[found])
+            scores.append(np.clip(near[np.arange(len(found)), found], 0, 1).astype(np.float64))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(langs), pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+
+    return best(text)
+
+
 def predict(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (cosine, 0 if negative) of every row, repeated or not.
 
@@ -103,15 +138,19 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     prototype, gets ``und`` with a score of 0. Equal cosines give the language
     that sorts first.
     """
-    names = np.array([*prototypes, UNDETERMINED], object)
-    matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS)]).astype(np.float32)
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), predicted(F.col("text"), prototypes).alias("found"))
+    return found.select("doc_id", "found.*")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, vectors in _vectors(batches):
-            near = vectors @ matrix.T
-            near[:, -1] = -2
-            best = np.where(vectors.any(1), near.argmax(1), len(names) - 1)
-            score = np.clip(near[np.arange(len(best)), best], 0, 1).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+def keep_determined(docs: DataFrame, prototypes: dict[str, np.ndarray], least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text is in one of the languages.
+
+    A text goes if it is null or has no letter, or if it has ``JUDGED_CHARS``
+    characters or more and no cosine reaches ``least_score``. Without any
+    prototype, nothing can be told and every row stays.
+    """
+    if not prototypes:
+        return docs
+    rows = docs.select(F.struct("*").alias("_row"), predicted(F.col("text"), prototypes).alias("_found"))
+    alike = (F.col("_found.score") >= least_score) | (F.char_length("_row.text") < JUDGED_CHARS)
+    return rows.where((F.col("_found.lang_pred") != UNDETERMINED) & alike).select("_row.*")

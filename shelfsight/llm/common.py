@@ -28,6 +28,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the largest ``count``, at most ``most`` of them.
+
+    Cuts between classes of nearly equal counts, so that neither a global sort
+    nor the driver has to hold more than one number for each class.
+    """
+    rank = F.floor(F.log2(count) * 64)
+    room, least = most, None
+    for r in table.groupBy(rank.alias("rank")).count().orderBy(F.desc("rank")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["rank"]
+    return table.where(F.lit(False) if least is None else rank >= least)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Rows of ``batches`` with their texts (null: empty), a bounded amount of text at a time."""
     for batch in batches:

@@ -10,8 +10,8 @@ and, for each known pair, the difference that the pair makes. Word counts of
 the model's vocabulary go along to every task. Pairs are too many for that:
 their count table is cut into buckets by hash, each document's pairs are cut
 the same way, and a bucket's documents are scored against the bucket's counts.
-Pairs travel as sorted arrays rather than as single rows, which takes a third
-of the space in a shuffle.
+Pairs and gains travel as arrays for a slice of documents rather than as single
+rows, which takes a third of the space in a shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.llm.common import run_starts, stored, text_slices, whole_runs
+from shelfsight.llm.common import most_frequent, run_starts, stored, text_slices, whole_runs
 
 #: Words that the model tells apart, the most frequent ones; all others count as one unknown word.
 VOCABULARY = 100_000
@@ -92,7 +92,7 @@ class Words:
 
 
 def learn_words(corpus: DataFrame, vocabulary: int = VOCABULARY) -> Words:
-    """Count the words of ``corpus.text`` and keep the ``vocabulary`` most frequent by name."""
+    """Count the words of ``corpus.text`` and keep the most frequent, up to ``vocabulary``, by name."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -101,7 +101,7 @@ def learn_words(corpus: DataFrame, vocabulary: int = VOCABULARY) -> Words:
 
     table = stored(corpus.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = table.agg(F.sum("n")).first()[0] or 0
-    known = table.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
+    known = most_frequent(table, "n", vocabulary).collect()
     counts = np.array([total - sum(r["n"] for r in known), *(r["n"] for r in known)], np.int64)
     return Words({r["word"]: i for i, r in enumerate(known, 1)}, counts, total)
 
@@ -131,6 +131,7 @@ def count_pairs(corpus: DataFrame, model: Words) -> DataFrame:
 
 
 def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket with its part of ``columns``."""
     order = np.argsort(bucket, kind="stable")
     bounds = run_starts(bucket[order])
     rows = [[int(bucket[order[a]]), *(_planes(c[order[a:b]]) for c in columns)] for a, b in zip(bounds, bounds[1:])]
@@ -160,7 +161,10 @@ def score(docs: DataFrame, model: Words, pair_counts: DataFrame) -> DataFrame:
             pairs, text = model.pairs(texts)
             both, times = np.unique(pairs * len(texts) + text, return_counts=True)
             pairs, text = both // len(texts), both % len(texts)
-            yield from _by_bucket(model.bucket(pairs), pairs, times, part["doc_id"].to_numpy()[text])
+            ids = part["doc_id"].to_numpy()
+            name = int(np.bitwise_xor.reduce(ids * 0x2545F491)) if len(ids) else 0  # the same again if the task is run again
+            for found in _by_bucket(model.bucket(pairs), pairs, times, ids[text]):
+                yield found.append_column("slice", pa.array([name] * found.num_rows, pa.int64()))
 
     def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, pairs, gain = None, None, None
@@ -176,15 +180,25 @@ def score(docs: DataFrame, model: Words, pair_counts: DataFrame) -> DataFrame:
                     known = pairs[at] == own
                     ids, index = np.unique(_numbers(row["docs"])[known], return_inverse=True)
                     summed = np.bincount(index, gain[at[known]] * _numbers(row["times"])[known], len(ids))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.zeros(len(ids), np.int64)), pa.array(summed)], ["doc_id", "n_words", "log_score"])
+                    yield pa.RecordBatch.from_arrays([pa.array([row["slice"]]), pa.array([_planes(ids)]), pa.array([summed.tobytes()])], ["slice", "docs", "gains"])
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, ["slice"]):
+            bounds = run_starts(table["slice"].to_numpy())
+            for a, b in zip(bounds, bounds[1:]):
+                part = table.slice(a, b - a)
+                ids, index = np.unique(np.concatenate([_numbers(d) for d in part["docs"].to_pylist()]), return_inverse=True)
+                total = np.bincount(index, np.frombuffer(b"".join(part["gains"].to_pylist())), len(ids))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.zeros(len(ids), np.int64)), pa.array(total)], ["doc_id", "n_words", "log_score"])
 
     # A bucket with more pairs than a task should take is dealt over several, each with the bucket's counts.
     parts = {r["bucket"]: r["rows"] // TASK_PAIRS + 1 for r in pair_counts.select("bucket", "rows").collect()}
     many = F.create_map(*(F.lit(x) for b, n in parts.items() for x in (b, n)))[F.col("bucket")] if parts else F.lit(1)
-    counts = pair_counts.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"), "pairs", "times", F.lit(None).cast("binary").alias("docs"))
-    known = rows.where("doc_id is not null").mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary")
-    known = known.select("bucket", F.pmod(F.xxhash64("docs"), F.coalesce(many, F.lit(1))).alias("part"), "pairs", "times", "docs")
+    counts = pair_counts.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"), "pairs", "times", F.lit(None).cast("binary").alias("docs"), F.lit(None).cast("long").alias("slice"))
+    known = rows.where("doc_id is not null").mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, slice long")
+    known = known.select("bucket", F.pmod(F.xxhash64("docs"), F.coalesce(many, F.lit(1))).alias("part"), "pairs", "times", "docs", "slice")
     met = counts.union(known).repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("docs").isNotNull())
     result = "doc_id long, n_words long, log_score double"
-    both = rows.mapInArrow(singles, result).union(met.mapInArrow(gains, result))
+    gained = met.mapInArrow(gains, "slice long, docs binary, gains binary").repartition("slice").sortWithinPartitions("slice")
+    both = rows.mapInArrow(singles, result).union(gained.mapInArrow(summed, result))
     return both.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.llm.common import stored, text_slices
+from shelfsight.llm.common import most_frequent, stored, text_slices
 from shelfsight.llm.text_chunks import ChunkMemo, Splitter, tokenizer
 
 #: Most frequent pre-tokens that every task holds.
@@ -64,7 +64,7 @@ def count_tokens(docs: DataFrame, json_text: str, head: int = HEAD) -> DataFrame
     that share an id and differ in text are summed apart.
     """
     counts = stored(vocabulary(docs, json_text), "vocabulary")
-    common = dict(counts.orderBy(F.desc("documents"), "token").limit(head).select("token", "pieces").collect())
+    common = dict(most_frequent(counts, "documents", head).select("token", "pieces").collect())
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _pre_tokens(json_text)

@@ -128,8 +128,9 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 EDITS = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
-#: Documents that are read in one sequence by one task.
-IN_A_ROW = 4_000
+#: Documents that one task reads in a row, as far as the number of such ranges stays within what the driver should hold.
+IN_A_ROW = 1_000
+RANGES = 10_000
 
 
 def edit_sensitivity(docs: DataFrame) -> DataFrame:
@@ -148,8 +149,9 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     n = rows.count()
     if not n:
         return docs.sparkSession.createDataFrame([], EDITS)
+    ranges = min(n // IN_A_ROW + 1, RANGES)
     # Ranges of ids, cut at approximate quantiles; each also gets the first document of the one after it.
-    cuts = sorted(set(rows.approxQuantile("doc_id", [i * IN_A_ROW / n for i in range(1, n // IN_A_ROW + 1)], 0.2 * IN_A_ROW / n))) if n > IN_A_ROW else []
+    cuts = sorted(set(rows.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
     after = F.lit(0)
     if cuts:
         edges = np.array(cuts)

@@ -43,7 +43,7 @@ def _ids(json_text: str) -> ChunkMemo:
 
     def ids(token: str) -> bytes:
         if (found := known.get(token)) is None:
-            if len(known) > 400_000:
+            if len(known) > 300_000:
                 known.clear()
             ids = [split.added[token]] if token in split.added else [t.id for t in model.tokenize(token)]
             found = known[token] = struct.pack(f"<{len(ids)}I", *ids)

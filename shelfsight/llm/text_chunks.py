@@ -106,7 +106,7 @@ class ChunkMemo:
     ``most`` results are held; then the memory starts anew.
     """
 
-    def __init__(self, work: Callable[[list[str]], list[Any]], most: int = 400_000):
+    def __init__(self, work: Callable[[list[str]], list[Any]], most: int = 300_000):
         self.work, self.most, self.known = work, most, {}
 
     def of(self, texts: list[str]) -> Iterator[list[Any]]:

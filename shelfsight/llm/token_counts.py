@@ -23,36 +23,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.llm.common import most_frequent, stored, text_slices
-from shelfsight.llm.text_chunks import ChunkMemo, Splitter, tokenizer
+from shelfsight.llm.text_chunks import ChunkMemo, Splitter, chunks, tokenizer
 
 #: Most frequent pre-tokens that every task holds.
 HEAD = 50_000
 
 
-@lru_cache(maxsize=2)
-def _pre_tokens(json_text: str) -> ChunkMemo:
-    split = Splitter(json_text)
-    return ChunkMemo(lambda texts: [split(t) for t in texts])
+@lru_cache(maxsize=1)
+def _splitter(json_text: str) -> Splitter:
+    return Splitter(json_text)
+
+
+@lru_cache(maxsize=1)
+def _weighed(json_text: str, common: tuple[tuple[str, int], ...]) -> ChunkMemo:
+    """For each chunk of text the pieces of its common pre-tokens, and its other pre-tokens."""
+    split, pieces = _splitter(json_text), dict(common)
+
+    def weigh(text: str) -> tuple[int, tuple[str, ...]]:
+        tokens = split(text)
+        return sum(pieces.get(t, 0) for t in tokens), tuple(t for t in tokens if t not in pieces)
+
+    return ChunkMemo(lambda texts: [weigh(t) for t in texts])
 
 
 def vocabulary(docs: DataFrame, json_text: str) -> DataFrame:
-    """``token``, ``documents`` (how many hold it) and ``pieces`` of every distinct pre-token."""
+    """``token``, ``times`` (in the whole corpus) and ``pieces`` of every distinct pre-token."""
 
     def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _pre_tokens(json_text)
+        split = _splitter(json_text)
         for _, texts in text_slices(batches):
-            found = Counter(chain.from_iterable(set(chain.from_iterable(parts)) for parts in memo.of(texts)))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["token", "documents"])
+            parts = [chunks(t) for t in texts]
+            found = Counter(chain.from_iterable(split(p.pop(0)) for p in parts))
+            for chunk, times in Counter(chain.from_iterable(parts)).items():
+                for token in split(f" {chunk}"):
+                    found[token] += times
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["token", "times"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tok = tokenizer(json_text)
         added = {t.content for t in tok.get_added_tokens_decoder().values()}
         for batch in batches:
             pieces = [1 if t in added else len(tok.model.tokenize(t)) for t in batch["token"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["token"], batch["documents"], pa.array(pieces, pa.int64())], ["token", "documents", "pieces"])
+            yield pa.RecordBatch.from_arrays([batch["token"], batch["times"], pa.array(pieces, pa.int64())], ["token", "times", "pieces"])
 
-    found = docs.select("text").mapInArrow(distinct, "token string, documents long")
-    return found.groupBy("token").agg(F.sum("documents").alias("documents")).mapInArrow(count, "token string, documents long, pieces long")
+    found = docs.select("text").mapInArrow(distinct, "token string, times long")
+    return found.groupBy("token").agg(F.sum("times").alias("times")).mapInArrow(count, "token string, times long, pieces long")
 
 
 def count_tokens(docs: DataFrame, json_text: str, head: int = HEAD) -> DataFrame:
@@ -64,20 +79,19 @@ def count_tokens(docs: DataFrame, json_text: str, head: int = HEAD) -> DataFrame
     that share an id and differ in text are summed apart.
     """
     counts = stored(vocabulary(docs, json_text), "vocabulary")
-    common = dict(most_frequent(counts, "documents", head).select("token", "pieces").collect())
+    common = tuple(map(tuple, most_frequent(counts, "times", head).select("token", "pieces").collect()))
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _pre_tokens(json_text)
+        memo = _weighed(json_text, common)
         for part, texts in text_slices(batches):
             rows, tokens, times, known = [], [], [], []
             for row, parts in enumerate(memo.of(texts)):
-                own = Counter(chain.from_iterable(parts))
-                rare = [t for t in own if t not in common]
-                summed = sum(n * common[t] for t, n in own.items() if t in common)
+                summed, others = zip(*parts)
+                rare = Counter(chain.from_iterable(others))
                 rows += [row] * (len(rare) + 1)
                 tokens += [None, *rare]
-                times += [0, *map(own.__getitem__, rare)]
-                known += [summed, *[0] * len(rare)]
+                times += [0, *rare.values()]
+                known += [sum(summed), *[0] * len(rare)]
             at = pa.array(rows, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"].take(at), part["n_bytes"].take(at), part["key"].take(at), pa.array(tokens, pa.string()), pa.array(times, pa.int32()), pa.array(known, pa.int64())],

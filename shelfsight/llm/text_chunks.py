@@ -102,22 +102,26 @@ class Splitter:
 class ChunkMemo:
     """Results of ``work`` for whole texts, put together from those of their chunks.
 
-    ``work`` takes a list of strings and gives a result for each. At most
-    ``most`` results are held; then the memory starts anew.
+    ``work`` takes a list of strings and gives a result for each. About
+    ``most`` results are held, in an older and a newer half; what is used again
+    moves to the newer one, and when that is full the older one is dropped.
     """
 
     def __init__(self, work: Callable[[list[str]], list[Any]], most: int = 300_000):
-        self.work, self.most, self.known = work, most, {}
+        self.work, self.most = work, most
+        self.new: dict[str, Any] = {}
+        self.old: dict[str, Any] = {}
 
     def of(self, texts: list[str]) -> Iterator[list[Any]]:
         """For each text the results of its chunks, in order."""
+        if len(self.new) > self.most // 2:
+            self.old, self.new = self.new, {}
         parts = [chunks(t) for t in texts]
         first = self.work([p.pop(0) for p in parts])
-        seen = set(chain.from_iterable(parts))
-        new = seen.difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, seen
-        new = list(new)
-        self.known.update(zip(new, self.work([f" {c}" for c in new])))
+        missing = set(chain.from_iterable(parts)).difference(self.new)
+        again = missing.intersection(self.old)
+        self.new.update(zip(again, map(self.old.__getitem__, again)))
+        unknown = list(missing - again)
+        self.new.update(zip(unknown, self.work([f" {c}" for c in unknown])))
         for head, rest in zip(first, parts):
-            yield [head, *map(self.known.__getitem__, rest)]
+            yield [head, *map(self.new.__getitem__, rest)]

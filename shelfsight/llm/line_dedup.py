@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfsight.llm.common import text_slices
 
@@ -63,7 +64,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return again.where(place != F.col("first")).select("doc_id", "text_key", "start", "stop")
 
 
-@F.udf("string", useArrow=True)
+@F.udf(StringType(), useArrow=True)
 def _without(text, spans):
     text, kept, at = text or "", [], 0
     for start, stop in spans or ():

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +49,7 @@ ENDS_OWN_KIND = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("
 #: Elements whose text counts as a paragraph.
 PARAGRAPHS = frozenset("p pre td blockquote li dd".split())
 
+_NAMES = re.compile(r"[^\s_-]+")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"\s+")
@@ -69,7 +71,7 @@ def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside_article:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and _HIDDEN.search(value):
             return True
         if name in ("class", "id", "role") and value and tag not in ("html", "body", "article", "main"):
-            if any(p.lower() in FURNITURE for p in _PARTS.findall(value)):
+            if any(p.lower() in FURNITURE for p in chain(_NAMES.findall(value), _PARTS.findall(value))):
                 return True
     return False
 

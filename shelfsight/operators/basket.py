@@ -10,6 +10,7 @@ every basket. Rules are built from the itemset counts alone.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -146,9 +147,10 @@ def basket_transactions(
 ) -> DataFrame:
     """Prior baskets of the heaviest users as sets of product names, cut to the most purchased products.
 
-    Both cuts are parameters of the analysis and bound the broadcast sides:
-    at most ``max_users`` users and ``top_products`` products. A basket
-    keeps its distinct names (at most ``top_products``) and needs two.
+    Both cuts are parameters of the analysis: at most ``max_users`` users, and
+    the names of the ``top_products`` most purchased products. Lines are kept
+    by name, so a product outside the top ones that shares a name with one of
+    them counts too. A basket keeps its distinct names and needs two.
     """
     prior_orders = orders.filter(F.col("eval_set") == "prior").select("order_id", "user_id")
     users = (
@@ -158,11 +160,10 @@ def basket_transactions(
         .limit(max_users)
         .select("user_id")
     )
-    items = behavior.orderBy(F.desc("purchase_count"), "product_id").limit(top_products).select(
-        "product_id", "product_name"
-    )
+    names = behavior.orderBy(F.desc("purchase_count"), "product_id").limit(top_products).select("product_name")
+    items = behavior.select("product_id", "product_name").join(F.broadcast(names.distinct()), "product_name", "left_semi")
     chosen_orders = prior_orders.join(F.broadcast(users), "user_id", "left_semi").select("order_id")
-    lines = prior.join(F.broadcast(items), "product_id").join(chosen_orders, "order_id", "left_semi")
+    lines = prior.join(items, "product_id").join(chosen_orders, "order_id", "left_semi")
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_name")).alias("items"))
     return baskets.filter(F.size("items") >= 2)
 
@@ -220,7 +221,12 @@ def association_rules(
     )
     s_a = F.broadcast(singles.select(F.col("item").alias("a"), F.col("c").alias("ca")))
     s_c = F.broadcast(singles.select(F.col("item").alias("b"), F.col("c").alias("cc")))
-    joined = directed.join(s_a, "a").join(s_c, "b")
+    # Both thresholds are compared on whole counts, so a value that equals one exactly is kept.
+    conf, lifted = _threshold(min_confidence), _threshold(min_lift)
+    n_pairs = F.col("cxy").cast("decimal(18,0)") * F.lit(Decimal(n_transactions * lifted.denominator))
+    expected = F.col("ca").cast("decimal(12,0)") * F.col("cc").cast("decimal(12,0)") * F.lit(Decimal(lifted.numerator))
+    confident = F.col("cxy") * conf.denominator >= F.col("ca") * conf.numerator
+    joined = directed.join(s_a, "a").join(s_c, "b").filter(confident & (n_pairs >= expected))
     support = F.col("cxy") / F.lit(n)
     confidence = F.col("cxy") / F.col("ca")
     sc = F.col("cc") / F.lit(n)
@@ -235,7 +241,7 @@ def association_rules(
         lift.alias("lift"),
         leverage.alias("leverage"),
         conviction.alias("conviction"),
-    ).filter((F.col("confidence") >= min_confidence) & (F.col("lift") >= min_lift))
+    )
     top = rules.orderBy(F.desc("lift"), F.desc("support"), "antecedent_product", "consequent_product").limit(max_rules)
     return top.select(
         "antecedent_product",

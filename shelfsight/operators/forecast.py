@@ -58,21 +58,16 @@ def train_forecaster(
     depth: int = 20,
     seed: int = 42,
     bins: int = 32,
-    min_instances_per_node: int = 50,
-    max_rows_per_tree: int = 250_000,
+    min_leaf_share: float = 0.0002,
 ) -> PipelineModel:
     """A random forest regressor over the 19 inputs, every input tried at every split.
 
-    A fitted MLlib forest lives on the driver, so its size must not grow
-    with the data: each tree sees a bootstrap sample of at most
-    ``max_rows_per_tree`` rows and leaves hold at least
-    ``min_instances_per_node`` rows, which bounds every tree at
-    ``2 * max_rows_per_tree / min_instances_per_node`` nodes whatever the
-    input size.
+    Every tree draws its bootstrap sample from all rows. A fitted MLlib forest
+    lives on the driver, so its size must not grow with the data: each leaf
+    holds at least ``min_leaf_share`` of the rows, which bounds every tree at
+    ``2 / min_leaf_share`` nodes whatever the input size.
     """
     inputs = model_inputs(train)
-    rows = inputs.count()
-    rate = 1.0 if rows <= max_rows_per_tree else max_rows_per_tree / rows
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features",
@@ -83,8 +78,8 @@ def train_forecaster(
         maxBins=bins,
         seed=seed,
         featureSubsetStrategy="all",
-        subsamplingRate=rate,
-        minInstancesPerNode=min_instances_per_node,
+        subsamplingRate=1.0,
+        minWeightFractionPerNode=min_leaf_share,
         bootstrap=True,
     )
     return Pipeline(stages=[assembler, forest]).fit(inputs)

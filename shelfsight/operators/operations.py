@@ -106,6 +106,7 @@ def validate_inventory_updates(forms: DataFrame, retail: DataFrame) -> DataFrame
             ("discount_out_of_range", (F.col("p_disc") < 0) | (F.col("p_disc") > 100)),
             ("date_invalid", F.col("p_dt").isNull()),
             ("unknown_id", ~F.col("ids_known")),
+            ("sales_too_large", F.round(F.col("p_sale"), 2).try_cast("decimal(10,2)").isNull()),
         ]
     )
     ok = reason.isNull()
@@ -122,7 +123,7 @@ def validate_inventory_updates(forms: DataFrame, retail: DataFrame) -> DataFrame
         keep(F.col("p_dt")).alias("dt"),
         keep(F.col("p_store")).alias("store_id"),
         keep(F.col("p_product")).alias("product_id"),
-        keep(F.round(F.col("p_sale"), 2).cast("decimal(10,2)")).alias("sale_amount"),
+        keep(F.round(F.col("p_sale"), 2).try_cast("decimal(10,2)")).alias("sale_amount"),
         keep(F.col("stock_status")).alias("stock_status"),
         keep(F.round(F.col("p_disc"), 2).cast("decimal(5,2)")).alias("discount"),
         keep(flag("holiday_flag")).alias("holiday_flag"),
@@ -179,8 +180,10 @@ def accepted(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reject_reason").isNull())
 
 
-def rejected(validated: DataFrame) -> DataFrame:
-    return validated.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason", "ts")
+def rejected(forms: DataFrame, validated: DataFrame) -> DataFrame:
+    """The rejected forms as they were submitted, each with its reason."""
+    reasons = validated.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
+    return forms.join(reasons, "seq")
 
 
 def upsert_inventory_updates(state: DataFrame | None, validated: DataFrame) -> DataFrame:
@@ -239,16 +242,20 @@ def validate_decisions(forms: DataFrame, retail: DataFrame) -> DataFrame:
     status = F.upper(strip_text(F.col("decision_status")))
     parsed = forms.withColumn("p_store", F.col("store_id")).withColumn("p_product", F.col("product_id"))
     checked = _with_known(parsed, retail)
+
+    def held(c: str) -> Column:
+        return F.bround(F.greatest(F.col(c), F.lit(0.0)), 2).try_cast("decimal(10,2)").isNotNull() & F.col(c).isNotNull()
+
     reason = first_failure(
         [
-            ("quantity_invalid", F.col("approved_qty").isNull() | F.col("recommended_qty").isNull()),
+            ("quantity_invalid", ~(held("approved_qty") & held("recommended_qty"))),
             ("status_invalid", ~F.coalesce(status.isin(*DECISION_STATUSES), F.lit(False))),
             ("unknown_id", ~F.col("ids_known")),
         ]
     )
 
     def qty(c: str) -> Column:
-        return F.bround(F.greatest(F.col(c), F.lit(0.0)), 2).cast("decimal(10,2)")
+        return F.bround(F.greatest(F.col(c), F.lit(0.0)), 2).try_cast("decimal(10,2)")
 
     author = strip_text(F.col("decided_by"))
     return checked.select(
@@ -411,6 +418,19 @@ def reorder_worklist(recs: DataFrame, decisions: DataFrame, as_of: str, limit: i
     )
 
 
+def worklist_totals(recs: DataFrame, decisions: DataFrame, as_of: str) -> DataFrame:
+    """One row of totals over all recommendations of the latest date, and the decisions made on ``as_of``."""
+    latest = F.broadcast(recs.agg(F.max("dt").alias("latest_dt")))
+    rows = recs.join(latest, F.col("dt") == F.col("latest_dt"))
+    totals = rows.agg(
+        F.count(F.lit(1)).alias("recommendations"),
+        F.count_if(F.col("replenishment_priority") == "HIGH").alias("urgent"),
+        F.coalesce(F.sum("recommended_reorder_qty"), F.lit(0.0)).alias("units"),
+    )
+    today = decisions.filter(F.col("decision_date") == F.lit(as_of).cast("date"))
+    return totals.crossJoin(today.agg(F.count(F.lit(1)).alias("decisions_today")))
+
+
 # Alert actions
 
 

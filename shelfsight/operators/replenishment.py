@@ -177,11 +177,43 @@ def leaderboard(df: DataFrame, preset: str, k: int = 10) -> DataFrame:
     cond, cols, key = LEADERBOARD_PRESETS[preset]
     keys = [key] if isinstance(key, str) else key
     rows = df if cond is None else df.filter(cond)
-    order = [F.desc(c) for c in cols] + [F.asc(c) for c in keys]
+    order = [F.desc(c) for c in cols] + [F.asc_nulls_last(c) for c in keys]
     top = rows.orderBy(*order).limit(k)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+# Boards of one report: name, preset and number of rows.
+BOARDS = {
+    "store_urgency": ("stores_by_urgency", 5),
+    "store_risk": ("stores_by_risk_share", 5),
+    "store_demand": ("stores_by_demand", 5),
+    "product_urgency": ("products_by_urgency", 10),
+    "product_risk": ("products_by_risk_share", 10),
+    "category_urgency": ("categories_by_urgency", 10),
+    "series_stockout": ("test_rows_by_stockout", 10),
+}
+
+
+def leaderboards(stores: DataFrame, products: DataFrame, categories: DataFrame, test_rows: DataFrame) -> DataFrame:
+    """All boards under each other: position, the ids that name a row, and one or two measures as doubles."""
+    sources = {"store": stores, "product": products, "category": categories, "series": test_rows}
+    ids = {"store_id": "int", "product_id": "int", "dt": "date", **dict.fromkeys(HIERARCHY, "int")}
+    out = None
+    for board, (preset, k) in BOARDS.items():
+        _, measures, key = LEADERBOARD_PRESETS[preset]
+        named = [key] if isinstance(key, str) else key
+        values = [F.col(m).cast("double") for m in measures] + [F.lit(None).cast("double")]
+        rows = leaderboard(sources[board.split("_")[0]], preset, k).select(
+            F.lit(board).alias("board"),
+            "position",
+            *[(F.col(c) if c in named else F.lit(None)).cast(t).alias(c) for c, t in ids.items()],
+            values[0].alias("measure_1"),
+            values[1].alias("measure_2"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _latest_dt(recs: DataFrame) -> DataFrame:
     return F.broadcast(recs.agg(F.max("dt").alias("latest_dt")))
 
@@ -313,6 +345,19 @@ def store_status(store_recs: DataFrame) -> DataFrame:
     return store_recs.select("store_id", "high_risk_pct", status.alias("status"))
 
 
+def status_tiers(stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Members of each status per entity; a tier without members counts 0."""
+    found = stores.select(F.lit("store").alias("entity"), "status").unionByName(
+        products.select(F.lit("product").alias("entity"), "status")
+    )
+    counts = found.groupBy("entity", "status").agg(F.count(F.lit(1)).alias("n"))
+    tiers = [(e, s) for e in ("store", "product") for s in ("Good", "Attention", "Action Required")]
+    every = stores.sparkSession.createDataFrame(tiers, "entity string, status string")
+    return every.join(counts, ["entity", "status"], "left").select(
+        "entity", "status", F.coalesce("n", F.lit(0)).cast("long").alias("members")
+    )
+
+
 # Department names of the retail management groups 0 to 6; other ids show as 'Category <id>'.
 DEPARTMENT_NAMES = {
     0: "Leafy & Green Vegetables",

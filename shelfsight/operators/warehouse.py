@@ -67,14 +67,14 @@ def typed_panel(raw: DataFrame) -> DataFrame:
         *HIERARCHY,
         "product_id",
         parse_panel_date(F.col("dt")).alias("dt"),
-        F.col("sale_amount").cast("decimal(12,4)").alias("sale_amount"),
+        F.col("sale_amount").try_cast(AMOUNT).alias("sale_amount"),
         "hours_sale",
         "stock_hour6_22_cnt",
         "hours_stock_status",
-        F.col("discount").cast("decimal(8,4)").alias("discount"),
+        F.col("discount").try_cast("decimal(8,4)").alias("discount"),
         "holiday_flag",
         "activity_flag",
-        *[F.col(c).cast("decimal(10,4)").alias(c) for c in WEATHER],
+        *[F.col(c).try_cast("decimal(10,4)").alias(c) for c in WEATHER],
     )
 
 
@@ -123,12 +123,17 @@ def row_fingerprint(cols: list[str]) -> Column:
     return F.xxhash64(*cols)
 
 
+AMOUNT = "decimal(12,4)"
+
+
 def _candidates(raw: DataFrame) -> tuple[DataFrame, Column]:
     """Raw rows with the parsed date, the fact columns computed map-side and a row fingerprint."""
     parsed = raw.withColumn("dt_date", parse_panel_date(F.col("dt")))
     complete = F.lit(True)
     for c in FACT_REQUIRED:
         complete = complete & (F.col("dt_date") if c == "dt" else F.col(c)).isNotNull()
+    # An amount that the fact's type cannot hold is as good as missing.
+    complete = complete & F.col("sale_amount").try_cast(AMOUNT).isNotNull()
     return parsed, complete
 
 

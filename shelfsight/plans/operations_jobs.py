@@ -24,17 +24,19 @@ def validated_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.validate_inventory_updates(read_table(spark, data_dir, "stock_update_forms"), _retail(spark, data_dir))
 
 
-def ingest(spark: SparkSession, validated: DataFrame, merge, name: str) -> SnapshotTable:
+def ingest(spark: SparkSession, forms: DataFrame, validated: DataFrame, merge, name: str) -> SnapshotTable:
     """Quarantine rejects, merge accepted forms into a new snapshot and commit it with its last seq."""
     out = new_run_dir(spark, name)
-    ops.rejected(validated).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ops.rejected(forms, validated).write.mode("overwrite").parquet(f"{out}/quarantine")
     table = SnapshotTable(spark, f"{out}/table")
     table.commit(merge(table.state(), validated))
     return table
 
 
 def inventory_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, validated_inventory(spark, data_dir), ops.upsert_inventory_updates, "inventory_updates").state()
+    forms = read_table(spark, data_dir, "stock_update_forms")
+    validated = ops.validate_inventory_updates(forms, _retail(spark, data_dir))
+    return ingest(spark, forms, validated, ops.upsert_inventory_updates, "inventory_updates").state()
 
 
 def inventory_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +44,21 @@ def inventory_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = ops.validate_decisions(read_table(spark, data_dir, "decision_forms"), _retail(spark, data_dir))
-    return ops.decision_table(ingest(spark, validated, ops.upsert_decisions, "decisions").state())
+    forms = read_table(spark, data_dir, "decision_forms")
+    validated = ops.validate_decisions(forms, _retail(spark, data_dir))
+    return ops.decision_table(ingest(spark, forms, validated, ops.upsert_decisions, "decisions").state())
 
 
 def alert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = ops.validate_alert_actions(read_table(spark, data_dir, "alert_action_forms"), _retail(spark, data_dir))
-    return ops.alert_table(ingest(spark, validated, ops.upsert_alert_actions, "alert_actions").state())
+    forms = read_table(spark, data_dir, "alert_action_forms")
+    validated = ops.validate_alert_actions(forms, _retail(spark, data_dir))
+    return ops.alert_table(ingest(spark, forms, validated, ops.upsert_alert_actions, "alert_actions").state())
 
 
 def inventory_update_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "inventory_validation")
     v = validated_inventory(spark, data_dir)
-    ops.rejected(v).write.mode("overwrite").parquet(f"{out}/quarantine")
+    ops.rejected(read_table(spark, data_dir, "stock_update_forms"), v).write.mode("overwrite").parquet(f"{out}/quarantine")
     return v.drop("ts")
 
 
@@ -117,6 +121,11 @@ def reorder_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reorder_worklist(retail_jobs.recs_internal(spark, data_dir), decisions(spark, data_dir), WORKLIST_AS_OF)
 
 
+def worklist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals of the worklist's day."""
+    return ops.worklist_totals(retail_jobs.recs_internal(spark, data_dir), decisions(spark, data_dir), WORKLIST_AS_OF)
+
+
 def actionable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.actionable_alerts(retail_jobs.recs_internal(spark, data_dir), alert_actions(spark, data_dir))
 

@@ -382,19 +382,20 @@ def trained_model(spark: SparkSession, data_dir: str, **params):
         if v.default is not inspect.Parameter.empty
     }
     path = model_store_path(spark, data_dir, "demand_forest", ["retail_train"], {**defaults, **params})
-    if sinks.path_exists(spark, f"{path}/model/metadata"):
+    if sinks.path_exists(spark, f"{path}/complete/_SUCCESS"):
         return path, forecast.load_model(f"{path}/model")
-    train, test = features.time_split(feature_rows(spark, data_dir))
+    # Training passes over its input once per level of the trees, so the features are written first.
+    train, _ = features.time_split(_published(spark, feature_rows(spark, data_dir), "training_features"))
     model = forecast.train_forecaster(train, **params)
     forecast.save_model(model, f"{path}/model")
+    sinks.save_table(spark.range(1), f"{path}/complete")  # last, so a model saved in part is never taken for whole
     return path, forecast.load_model(f"{path}/model")
 
 
 def demand_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse the stored fit), write importances and test metrics; returns the metrics."""
     path, model = trained_model(spark, data_dir)
-    feats = feature_rows(spark, data_dir)
-    train, test = features.time_split(feats)
+    train, test = features.time_split(_published(spark, feature_rows(spark, data_dir), "training_features"))
     preds = forecast.predict_demand(model, test)
     m = forecast.forecast_metrics(preds)
     counts = train.agg(F.count(F.lit(1)).alias("train_rows"))
@@ -481,6 +482,38 @@ def store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.store_leaderboard(replenishment.store_recommendations(recs_internal(spark, data_dir)))
 
 
+def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven leaderboards of stores, products, categories and series in one table."""
+    recs = recs_internal(spark, data_dir)
+    products = _published(spark, replenishment.product_recommendations(recs), "product_recommendations")
+    _, test = features.time_split(feature_rows(spark, data_dir))
+    return replenishment.leaderboards(
+        _published(spark, replenishment.store_recommendations(recs), "store_recommendations"),
+        products,
+        replenishment.category_summary(products),
+        test,
+    )
+
+
+def status_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stores and products each status tier has."""
+    return replenishment.status_tiers(store_status(spark, data_dir), product_status(spark, data_dir))
+
+
+def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations from the trained forest's predictions, written with their CSV export, KPIs and rollups."""
+    scored = forecast_scoring(spark, data_dir)
+    _, _, products = dimensions(spark, data_dir)
+    recs = forecast.recommendations(scored, products, how="left").select(*forecast.RECS_COLUMNS)
+    recs = _published(spark, recs, "model_recommendations")
+    sinks.export_csv(recs, new_run_dir(spark, "model_recommendations_csv"))
+    by_product = _published(spark, replenishment.product_recommendations(recs), "model_product_recommendations")
+    _published(spark, replenishment.business_kpis(recs), "model_business_kpis")
+    _published(spark, replenishment.store_recommendations(recs), "model_store_recommendations")
+    _published(spark, replenishment.category_summary(by_product), "model_category_summary")
+    return recs
+
+
 def search_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.search_recommendations(recs_internal(spark, data_dir))
 

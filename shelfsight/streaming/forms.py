@@ -27,15 +27,17 @@ Merger = Callable[[DataFrame | None, DataFrame], DataFrame]
 def merge_batch(
     table: SnapshotTable, quarantine_dir: str, validate: Validator, merge: Merger
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: validate, quarantine, merge, commit; replay-safe by batch id."""
+    """A ``foreachBatch`` function: validate, quarantine, merge, commit.
+
+    Merging a batch again changes nothing, so a replay needs no special case,
+    and neither does a new checkpoint whose batch ids start over.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.meta()["batch_id"]:
-            return
         batch.persist()
         try:
             validated = validate(batch)
-            operations.rejected(validated).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            operations.rejected(batch, validated).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
             table.commit(merge(table.state(), validated), batch_id)
         finally:
             batch.unpersist()
@@ -68,7 +70,7 @@ def run_form_stream(
         source_dir = folder
     stream = reader.parquet(source_dir)
     table = SnapshotTable(spark, table_root)
-    writer = stream.writeStream.foreachBatch(merge_batch(table, f"{table_root}_quarantine", validate, merge)).option(
+    writer = stream.writeStream.foreachBatch(merge_batch(table, f"{checkpoint_dir}_quarantine", validate, merge)).option(
         "checkpointLocation", checkpoint_dir
     )
     query = writer.trigger(availableNow=True).start()

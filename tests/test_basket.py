@@ -74,3 +74,20 @@ def test_loaded_lines_and_resume_are_idempotent(spark):
     twice = basket.append_missing(once, lines)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {(r.order_id, r.product_id): r.add_to_cart_order for r in once.collect()}[(2, 6)] == 99
+
+
+def test_baskets_are_cut_by_product_name(spark):
+    """A product outside the most purchased ones counts when it shares a name with one of them."""
+    behavior = spark.createDataFrame(
+        [(1, "Milk", 9), (2, "Bread", 8), (3, "Milk", 1), (4, "Rice", 1)], "product_id int, product_name string, purchase_count long"
+    )
+    orders = spark.createDataFrame([(10, 1, "prior"), (11, 1, "prior")], "order_id long, user_id long, eval_set string")
+    prior = spark.createDataFrame([(10, 3), (10, 2), (10, 4), (11, 1), (11, 3)], "order_id long, product_id int")
+    got = basket.basket_transactions(prior, orders, behavior, top_products=2).collect()
+    assert [(r.order_id, r["items"]) for r in got] == [(10, ["Bread", "Milk"])]
+
+
+def test_a_lift_of_exactly_one_is_kept(spark):
+    tx = _transactions(spark, [["a", "b"]] * 3 + [["a", "c"]] * 3 + [["b", "d"]] * 3 + [["c", "d"]] * 3)
+    rules = basket.association_rules(basket.frequent_itemsets(tx, 0.1), 12, 0.5, 1.0).collect()
+    assert len(rules) == 8 and all(r.lift == 1.0 for r in rules)

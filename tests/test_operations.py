@@ -138,3 +138,22 @@ def test_stream_in_batches_with_restart_equals_batch_ingest(spark, tmp_path):
     streamed = sorted(ops.inventory_table(table.state()).collect())
     batch = sorted(ops.inventory_table(ops.upsert_inventory_updates(None, validate(df))).collect())
     assert streamed == batch
+
+
+def test_oversized_amounts_are_rejected_and_rejected_forms_are_kept_whole(spark):
+    forms = spark.createDataFrame([_form(1, amount="123456789"), _form(2), _form(3, amount="lots")], FORM_SCHEMAS["stock_update_forms"])
+    validated = ops.validate_inventory_updates(forms, _retail(spark))
+    got = {r.seq: r for r in ops.rejected(forms, validated).collect()}
+    assert {s: r.reject_reason for s, r in got.items()} == {1: "sales_too_large", 3: "sales_not_numeric"}
+    assert got[3].sale_amount == "lots" and got[3].notes == "  ok  "
+
+
+def test_a_new_checkpoint_on_an_existing_table_loses_no_form(spark, tmp_path):
+    schema, retail = FORM_SCHEMAS["stock_update_forms"], _retail(spark)
+    for n in (1, 2):
+        spark.createDataFrame([_form(n, dt_text=f"2024-06-0{n}")], schema).write.parquet(f"{tmp_path}/in{n}")
+        table = run_form_stream(
+            spark, f"{tmp_path}/in{n}", schema, f"{tmp_path}/table", f"{tmp_path}/checkpoint{n}",
+            lambda batch: ops.validate_inventory_updates(batch, retail), ops.upsert_inventory_updates,
+        )
+    assert table.state().count() == 2

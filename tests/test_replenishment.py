@@ -56,3 +56,10 @@ def test_leaderboard_presets(spark):
     assert [(r.position, r.store_id) for r in board] == [(1, 1), (2, 2)]
     urgent = rp.leaderboard(stores, "stores_by_urgency", k=5).collect()
     assert [r.store_id for r in urgent] == [1, 2]
+
+
+def test_tiers_without_members_count_zero(spark):
+    stores = spark.createDataFrame([(1, "Good"), (2, "Good")], "store_id int, status string")
+    products = spark.createDataFrame([(1, "Attention")], "product_id int, status string")
+    got = {(r.entity, r.status): r.members for r in rp.status_tiers(stores, products).collect()}
+    assert len(got) == 6 and {k: v for k, v in got.items() if v} == {("store", "Good"): 2, ("product", "Attention"): 1}

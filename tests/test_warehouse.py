@@ -90,3 +90,10 @@ def test_fact_plan_has_one_exchange_and_no_python(spark, small_dir):
     plan = warehouse.fact_daily_sales(raw)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_an_amount_too_large_for_the_fact_is_quarantined(spark):
+    raw = _panel(spark, [_row(1, 10, "2024-06-01", 2e8), _row(1, 10, "2024-06-02", 1.0)])
+    assert [str(r.dt) for r in warehouse.fact_daily_sales(raw).collect()] == ["2024-06-02"]
+    resolved = warehouse.resolve_keys(raw)
+    assert [r.reason for r in warehouse.quarantine(raw, resolved).collect()] == ["missing_values"]

@@ -58,7 +58,7 @@ def train_forecaster(
     depth: int = 20,
     seed: int = 42,
     bins: int = 32,
-    min_leaf_share: float = 0.0002,
+    min_leaf_share: float = 0.001,
 ) -> PipelineModel:
     """A random forest regressor over the 19 inputs, every input tried at every split.
 

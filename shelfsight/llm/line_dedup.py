@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfsight.llm.common import text_slices
+from shelfsight.llm.common import stored, text_slices
 
 #: Shorter lines (headings, list items, greetings) repeat by chance and always stay.
 MIN_WORDS = 8
@@ -60,7 +60,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     units = keyed.where("text is not null").mapInArrow(_units(min_words), UNITS)
     place = F.struct("doc_id", "text_key", "start")
     first = units.groupBy(F.col("high").alias("h"), F.col("low").alias("l")).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    again = units.join(first.drop("last"), (F.col("high") == F.col("h")) & (F.col("low") == F.col("l")))
+    first = stored(first.drop("last"), "lines")  # joined on its own, Spark can split a line that very many documents hold
+    again = units.join(first, (F.col("high") == F.col("h")) & (F.col("low") == F.col("l")))
     return again.where(place != F.col("first")).select("doc_id", "text_key", "start", "stop")
 
 

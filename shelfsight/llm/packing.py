@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.llm.common import stored, text_slices
-from shelfsight.llm.text_chunks import ChunkMemo, Splitter, tokenizer
+from shelfsight.llm.text_chunks import ChunkMemo, Splitter, chunks, plain_chunks, tokenizer
 
 WINDOW = 2_048
 
 #: The token that ends every document.
 END_ID = 1
 
+#: Words whose ids a Python worker remembers.
+HELD = 600_000
+
 #: Pieces that are ranked together in one task.
 RANKED_TOGETHER = 50_000
 
@@ -43,13 +46,13 @@ def _ids(json_text: str) -> ChunkMemo:
 
     def ids(token: str) -> bytes:
         if (found := known.get(token)) is None:
-            if len(known) > 300_000:
+            if len(known) > HELD:
                 known.clear()
             ids = [split.added[token]] if token in split.added else [t.id for t in model.tokenize(token)]
             found = known[token] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
-    return ChunkMemo(lambda texts: [b"".join(map(ids, split(t))) for t in texts])
+    return ChunkMemo(lambda texts: [b"".join(map(ids, split(t))) for t in texts], HELD, plain_chunks if split.drops_space else chunks)
 
 
 def cut(docs: DataFrame, json_text: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:

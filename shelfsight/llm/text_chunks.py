@@ -47,6 +47,11 @@ def chunks(text: str) -> list[str]:
     return text.split(" ")
 
 
+def plain_chunks(text: str) -> list[str]:
+    """As ``chunks``, for tokenizers that drop white space: lines are parted too, and runs of spaces don't matter."""
+    return text.replace("\n", " ").split(" ")
+
+
 def byte_symbols() -> dict[str, int]:
     """The byte behind each symbol of a byte-level vocabulary: printable Latin-1 as itself, the others from U+0100 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -71,6 +76,7 @@ class Splitter:
         self.symbols = {b: s for s, b in byte_symbols().items()}
         self.before = {space: self._library(space + "Qz")[0][:-2] for space in ("", " ")}
         self.lower = self._library("Qz") == ["qz"]
+        self.drops_space = not self._library(" \n ")
         self.rests: dict[str, list[str]] = {"": []}
 
     def _library(self, text: str) -> list[str]:
@@ -107,8 +113,8 @@ class ChunkMemo:
     moves to the newer one, and when that is full the older one is dropped.
     """
 
-    def __init__(self, work: Callable[[list[str]], list[Any]], most: int = 300_000):
-        self.work, self.most = work, most
+    def __init__(self, work: Callable[[list[str]], list[Any]], most: int = 300_000, cut: Callable[[str], list[str]] = chunks):
+        self.work, self.most, self.cut = work, most, cut
         self.new: dict[str, Any] = {}
         self.old: dict[str, Any] = {}
 
@@ -116,7 +122,7 @@ class ChunkMemo:
         """For each text the results of its chunks, in order."""
         if len(self.new) > self.most // 2:
             self.old, self.new = self.new, {}
-        parts = [chunks(t) for t in texts]
+        parts = [self.cut(t) for t in texts]
         first = self.work([p.pop(0) for p in parts])
         missing = set(chain.from_iterable(parts)).difference(self.new)
         again = missing.intersection(self.old)

@@ -28,6 +28,9 @@ from shelfsight.llm.text_chunks import ChunkMemo, Splitter, chunks, tokenizer
 #: Most frequent pre-tokens that every task holds.
 HEAD = 50_000
 
+#: Distinct chunks of text that a Python worker remembers.
+HELD = 600_000
+
 
 @lru_cache(maxsize=1)
 def _splitter(json_text: str) -> Splitter:
@@ -43,21 +46,29 @@ def _weighed(json_text: str, common: tuple[tuple[str, int], ...]) -> ChunkMemo:
         tokens = split(text)
         return sum(pieces.get(t, 0) for t in tokens), tuple(t for t in tokens if t not in pieces)
 
-    return ChunkMemo(lambda texts: [weigh(t) for t in texts])
+    return ChunkMemo(lambda texts: [weigh(t) for t in texts], HELD)
 
 
 def vocabulary(docs: DataFrame, json_text: str) -> DataFrame:
     """``token``, ``times`` (in the whole corpus) and ``pieces`` of every distinct pre-token."""
 
     def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = _splitter(json_text)
-        for _, texts in text_slices(batches):
-            parts = [chunks(t) for t in texts]
-            found = Counter(chain.from_iterable(split(p.pop(0)) for p in parts))
-            for chunk, times in Counter(chain.from_iterable(parts)).items():
+        split, seen, found = _splitter(json_text), Counter(), Counter()
+
+        def tokens() -> pa.RecordBatch:
+            for chunk, times in seen.items():
                 for token in split(f" {chunk}"):
                     found[token] += times
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["token", "times"])
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["token", "times"])
+
+        for _, texts in text_slices(batches):
+            parts = [chunks(t) for t in texts]
+            found.update(chain.from_iterable(split(p.pop(0)) for p in parts))
+            seen.update(chain.from_iterable(parts))
+            if len(seen) > HELD:
+                yield tokens()
+                seen, found = Counter(), Counter()
+        yield tokens()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tok = tokenizer(json_text)

@@ -160,10 +160,15 @@ def basket_transactions(
         .limit(max_users)
         .select("user_id")
     )
+    chosen_orders = prior_orders.join(F.broadcast(users), "user_id", "left_semi").select("order_id")
+    return name_baskets(prior, chosen_orders, behavior, top_products)
+
+
+def name_baskets(lines: DataFrame, orders: DataFrame, behavior: DataFrame, top_products: int = 300) -> DataFrame:
+    """The given orders as sets of two or more names, among those of the most purchased products."""
     names = behavior.orderBy(F.desc("purchase_count"), "product_id").limit(top_products).select("product_name")
     items = behavior.select("product_id", "product_name").join(F.broadcast(names.distinct()), "product_name", "left_semi")
-    chosen_orders = prior_orders.join(F.broadcast(users), "user_id", "left_semi").select("order_id")
-    lines = prior.join(items, "product_id").join(chosen_orders, "order_id", "left_semi")
+    lines = lines.join(items, "product_id").join(orders.select("order_id"), "order_id", "left_semi")
     baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_name")).alias("items"))
     return baskets.filter(F.size("items") >= 2)
 
@@ -255,6 +260,46 @@ def association_rules(
     )
 
 
+def validate_rules(rules: DataFrame, baskets: DataFrame, min_confidence: float = 0.15, min_lift: float = 1.0) -> DataFrame:
+    """How often each mined rule holds in ``baskets`` that the mining never saw.
+
+    Only consequents that a basket really holds beside an antecedent are
+    counted, so the work follows the hits and not all pairs of a basket. The
+    names and rules sent along are bounded by the limits of the mining.
+    """
+    wanted = rules.groupBy(F.col("antecedent_product").alias("a")).agg(F.collect_set("consequent_product").alias("wanted"))
+    each = baskets.select("items", F.explode("items").alias("a"))
+    singles = each.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    hits = each.join(F.broadcast(wanted), "a").select("a", F.explode(F.array_intersect("items", "wanted")).alias("c"))
+    joint = hits.groupBy("a", "c").agg(F.count(F.lit(1)).alias("n_joint"))
+
+    found = (
+        rules.select("antecedent_product", "consequent_product", "confidence", "lift")
+        .join(singles.select(F.col("a").alias("antecedent_product"), F.col("n").alias("n_a")), "antecedent_product", "left")
+        .join(singles.select(F.col("a").alias("consequent_product"), F.col("n").alias("n_c")), "consequent_product", "left")
+        .join(joint.withColumnsRenamed({"a": "antecedent_product", "c": "consequent_product"}), ["antecedent_product", "consequent_product"], "left")
+        .na.fill(0, ["n_a", "n_c", "n_joint"])
+        .crossJoin(baskets.agg(F.count(F.lit(1)).alias("holdout_orders")))
+    )
+    a, c, both, n = (F.col(x).cast("decimal(12,0)") for x in ("n_a", "n_c", "n_joint", "holdout_orders"))
+    conf, lifted = _threshold(min_confidence), _threshold(min_lift)
+    confident = both * conf.denominator >= a * conf.numerator
+    more_often = both * n * lifted.denominator >= a * c * lifted.numerator
+    share = F.col("n_joint") / F.nullif("n_a", F.lit(0))
+    return found.select(
+        "antecedent_product",
+        "consequent_product",
+        "confidence",
+        "lift",
+        "holdout_orders",
+        F.col("n_a").alias("antecedent_orders"),
+        F.col("n_joint").alias("joint_orders"),
+        share.alias("holdout_confidence"),
+        (share / (F.nullif("n_c", F.lit(0)) / F.col("holdout_orders"))).alias("holdout_lift"),
+        ((a > 0) & (c > 0) & confident & more_often).alias("holds"),
+    )
+
+
 def product_affinity(rules: DataFrame, products: DataFrame, k: int = 2000) -> DataFrame:
     """Strongest rules by support with names mapped to ids (the largest id per exact name)."""
     ids = products.groupBy("product_name").agg(F.max("product_id").alias("pid"))

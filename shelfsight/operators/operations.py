@@ -10,7 +10,7 @@ a time in ``seq`` order, whatever the batch split, arrival order or replay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.exprs import (
@@ -166,6 +166,27 @@ def apply_changes(state: DataFrame | None, changes: DataFrame, key: list[str], v
     return merge_states(new if state is None else state.unionByName(new), key)
 
 
+def load_changes(validated: DataFrame, key: list[str], values: list[str], first_values=()) -> DataFrame:
+    """Accepted forms merged per load and key; ``validated`` names the ``load`` and ``version`` of each form."""
+    return apply_changes(None, accepted(validated), ["load", "version", *key], values, first_values)
+
+
+def load_report(loads: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """What each load did to its table: keys it added, keys it updated, and all keys after it.
+
+    A key is updated only by a form of larger ``seq`` than all earlier loads
+    brought. ``loads`` has one row a day, so its running total is small.
+    """
+    earlier = Window.partitionBy(*key).orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    seen = changes.select("load", "last_seq", F.max("last_seq").over(earlier).alias("seen"))
+    counts = seen.groupBy("load").agg(
+        F.count_if(F.col("seen").isNull()).alias("new_keys"), F.count_if(F.col("last_seq") > F.col("seen")).alias("updated_keys")
+    )
+    rows = loads.join(counts, "load", "left").na.fill(0, ["new_keys", "updated_keys"])
+    total = F.sum("new_keys").over(Window.orderBy("load").rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select(F.col("load").cast("date").alias("load_date"), "forms", "rejected", "new_keys", "updated_keys", total.alias("total_keys"))
+
+
 def inventory_table(state: DataFrame) -> DataFrame:
     return state.select(
         F.col("first_seq").alias("update_id"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsight.functions.exprs import exact_mean, exact_pct, parse_panel_date
@@ -277,7 +277,7 @@ def hourly_sum_check(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("checked"),
         F.count_if(F.col("gap") == 0).alias("exact_matches"),
         F.max("gap").cast("double").alias("max_abs_gap"),
-        F.avg("gap").cast("double").alias("mean_abs_gap"),
+        (F.sum(F.col("gap").cast("decimal(20,4)")) / F.nullif(F.count("gap"), F.lit(0))).cast("double").alias("mean_abs_gap"),
     )
 
 
@@ -416,7 +416,7 @@ def discount_profile(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min(d).alias("min_discount"),
         F.max(d).alias("max_discount"),
-        F.round(F.avg(d), 4).cast("decimal(38,4)").alias("mean_discount"),
+        exact_mean(F.sum(d), F.count(d)).alias("mean_discount"),
     )
     values = (
         fact.filter(d > 1)
@@ -611,6 +611,17 @@ def basket_quality_scorecard(
     return scorecard_rows(_union(parts))
 
 
+def rejection_counts(rows: DataFrame, source: str) -> DataFrame:
+    """Rows kept out per load and reason, beside all delivered rows of the load.
+
+    ``rows`` holds every delivered row as its ``load`` and ``reason`` (NULL
+    when the row was taken in). The window runs over the counts only.
+    """
+    counts = rows.groupBy("load", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts.withColumn("load_rows", F.sum("rows").over(Window.partitionBy("load")))
+    return counts.filter(F.col("reason").isNotNull()).select(F.lit(source).alias("source"), "load", "reason", "rows", "load_rows")
+
+
 def reconcile(read: DataFrame, written: DataFrame) -> DataFrame:
     """Rows read against rows written back; PASS only when they agree."""
     a = read.agg(F.count(F.lit(1)).alias("rows_read"))

@@ -42,20 +42,26 @@ def _round(c: Column, digits: int) -> Column:
     return F.round(c, digits).cast("double")
 
 
+def _predicted_total(recs: DataFrame) -> Column:
+    """The sum of ``predicted_value``, with room for the digits of a division when it is exact."""
+    total = F.sum(predicted_value(recs))
+    return total.cast("decimal(28,4)") if predicted_scale(recs) > 1 else total
+
+
 def _mean_qty(digits: int = 2) -> Column:
     return exact_mean(F.sum(F.col("recommended_reorder_qty").cast("decimal(20,0)")), F.count(F.lit(1)), digits).cast("double")
 
 
 def business_kpis(recs: DataFrame) -> DataFrame:
-    a, p, k = actual_value(recs), predicted_value(recs), predicted_scale(recs)
+    a, p, k = actual_value(recs), _predicted_total(recs), predicted_scale(recs)
     return recs.agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products"),
         _round(F.sum(a), 2).alias("total_actual_sales"),
-        _round(F.sum(p) / k, 2).alias("total_predicted_sales"),
-        _round(F.avg(a), 4).alias("avg_actual_sales"),
-        _round(F.sum(p) / (k * F.count(F.lit(1))), 4).alias("avg_predicted_sales"),
+        _round(p / k, 2).alias("total_predicted_sales"),
+        exact_mean(F.sum(a), F.count(a)).cast("double").alias("avg_actual_sales"),
+        _round(p / F.nullif(k * F.count(F.lit(1)), F.lit(0)), 4).alias("avg_predicted_sales"),
         *[F.count_if(F.col("stockout_risk") == t).alias(f"{t.lower()}_risk") for t in ("HIGH", "MEDIUM", "LOW")],
         *[
             F.count_if(F.col("replenishment_priority") == t).alias(f"{t.lower()}_priority")
@@ -66,12 +72,12 @@ def business_kpis(recs: DataFrame) -> DataFrame:
 
 
 def _group_measures(recs: DataFrame, rows_name: str, risk_name: str) -> list[Column]:
-    a, p, k = actual_value(recs), predicted_value(recs), predicted_scale(recs)
+    a, p, k = actual_value(recs), _predicted_total(recs), predicted_scale(recs)
     high = F.count_if(F.col("stockout_risk") == "HIGH")
     return [
         F.count(F.lit(1)).alias(rows_name),
         _round(F.sum(a), 2).alias("total_sales"),
-        _round(F.sum(p) / k, 2).alias("predicted_sales"),
+        _round(p / k, 2).alias("predicted_sales"),
         high.alias(risk_name),
         F.count_if(F.col("replenishment_priority") == "HIGH").alias("urgent_reorders"),
         _mean_qty().alias("avg_reorder_qty"),

@@ -124,6 +124,7 @@ def row_fingerprint(cols: list[str]) -> Column:
 
 
 AMOUNT = "decimal(12,4)"
+FACT_DECIMALS = {"sale_amount": AMOUNT, "discount": "decimal(8,4)", **dict.fromkeys(WEATHER, "decimal(10,4)")}
 
 
 def _candidates(raw: DataFrame) -> tuple[DataFrame, Column]:
@@ -131,26 +132,26 @@ def _candidates(raw: DataFrame) -> tuple[DataFrame, Column]:
     parsed = raw.withColumn("dt_date", parse_panel_date(F.col("dt")))
     complete = F.lit(True)
     for c in FACT_REQUIRED:
-        complete = complete & (F.col("dt_date") if c == "dt" else F.col(c)).isNotNull()
-    # An amount that the fact's type cannot hold is as good as missing.
-    complete = complete & F.col("sale_amount").try_cast(AMOUNT).isNotNull()
+        # A number that the fact's type cannot hold is as good as missing.
+        value = F.col(c).try_cast(FACT_DECIMALS[c]) if c in FACT_DECIMALS else F.col("dt_date" if c == "dt" else c)
+        complete = complete & value.isNotNull()
     return parsed, complete
 
 
 def _fact_values() -> list[Column]:
     return [
-        F.col("sale_amount").cast("decimal(12,4)").alias("sale_amount"),
+        F.col("sale_amount").try_cast(AMOUNT).alias("sale_amount"),
         "stock_hour6_22_cnt",
         stockout_hours(F.col("hours_stock_status")).alias("total_stockout_hours"),
         (stockout_hours(F.col("hours_stock_status")) > 0).alias("stockout_flag"),
-        F.col("discount").cast("decimal(8,4)").alias("discount"),
+        F.col("discount").try_cast(FACT_DECIMALS["discount"]).alias("discount"),
         "holiday_flag",
         "activity_flag",
-        *[F.col(c).cast("decimal(10,4)").alias(c) for c in WEATHER],
+        *[F.col(c).try_cast(FACT_DECIMALS[c]).alias(c) for c in WEATHER],
     ]
 
 
-def resolve_keys(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
+def resolve_keys(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per key of the complete raw rows: the winning fact values and a conflict flag.
 
     A single aggregation per key, partially aggregated before the shuffle,
@@ -162,7 +163,8 @@ def resolve_keys(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
 
     ``cluster_by_series`` hash-partitions by (store_id, product_id) instead,
     which also clusters the key, so a following per-series window needs no
-    second shuffle.
+    second shuffle. ``keep`` names further raw columns to take along from the
+    winning row.
     """
     parsed, complete = _candidates(raw)
     rows = parsed.filter(complete).select(
@@ -171,7 +173,7 @@ def resolve_keys(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
         F.col("dt_date").alias("dt"),
         F.col("sale_amount").alias("amount"),
         row_fingerprint(RAW_COLUMNS).alias("fp"),
-        F.struct(*_fact_values()).alias("v"),
+        F.struct(*_fact_values(), *keep).alias("v"),
     )
     if cluster_by_series:
         rows = rows.repartition("store_id", "product_id")
@@ -185,16 +187,16 @@ def resolve_keys(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
     return per_key.select(*KEY, "v", conflict.alias("conflict"))
 
 
-def fact_daily_sales(raw: DataFrame, cluster_by_series: bool = False) -> DataFrame:
+def fact_daily_sales(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The daily sales fact, one row per (store_id, product_id, dt)."""
-    resolved = resolve_keys(raw, cluster_by_series)
+    resolved = resolve_keys(raw, cluster_by_series, keep)
     return resolved.filter(~F.col("conflict")).select(*KEY, "v.*")
 
 
 def quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     """Raw rows unfit for the fact, with the reason: missing values, or a key whose repeats tie."""
     parsed, complete = _candidates(raw)
-    missing = parsed.filter(~complete).withColumn("reason", F.lit("missing_values"))
+    missing = parsed.filter(~complete).withColumn("reason", F.lit("value_missing"))
     conflicted = resolved.filter("conflict").select(*[F.col(k).alias(f"q_{k}") for k in KEY])
     ties = (
         parsed.filter(complete)
@@ -205,7 +207,7 @@ def quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
             & (F.col("dt_date") == F.col("q_dt")),
             "left_semi",
         )
-        .withColumn("reason", F.lit("conflicting_key"))
+        .withColumn("reason", F.lit("key_unresolved"))
     )
     return missing.unionByName(ties).drop("dt_date")
 

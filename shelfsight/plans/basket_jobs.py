@@ -102,6 +102,15 @@ def market_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return mined(spark, data_dir)[1]
 
 
+def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mined rules tried on the users' latest orders, which the mining leaves out."""
+    t = tables(spark, data_dir)
+    held_out = t["basket_orders"].filter(F.col("eval_set") == "train")
+    out = new_run_dir(spark, "rule_validation")
+    sinks.save_table(basket.name_baskets(t["order_products_train"], held_out, behavior(spark, data_dir, t)), f"{out}/baskets")
+    return basket.validate_rules(mined(spark, data_dir)[1], spark.read.parquet(f"{out}/baskets"))
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return mined(spark, data_dir)[0]
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfsight.functions.exprs import utc_date
 from shelfsight.operators import operations as ops
+from shelfsight.operators import quality
 from shelfsight.plans import retail_jobs
+from shelfsight.sources.change_tables import ChangeTable
+from shelfsight.sources.sinks import input_fingerprint, is_directory
 from shelfsight.sources.snapshots import SnapshotTable
 from shelfsight.sources.tables import FORM_SCHEMAS, read_table, table_path
-from shelfsight.sources.workspace import new_run_dir
+from shelfsight.sources.workspace import new_run_dir, source_key, workspace_dir
 from shelfsight.streaming.forms import run_form_stream
 
 # Day of review for decision lookups and the day the reorder worklist is reviewed.
@@ -16,6 +25,23 @@ DECISION_HISTORY_AS_OF = "2024-07-10"
 WORKLIST_AS_OF = "2024-06-24"
 
 
+class FormLog(NamedTuple):
+    """A log of submitted forms and how it becomes a keyed table."""
+
+    table: str
+    validate: Callable[[DataFrame, DataFrame], DataFrame]
+    key: list[str]
+    values: list[str]
+    first_values: tuple[str, ...] = ()
+
+
+FORM_LOGS = {
+    "stock_updates": FormLog("stock_update_forms", ops.validate_inventory_updates, ops.INVENTORY_KEY, ops.INVENTORY_VALUES),
+    "decisions": FormLog("decision_forms", ops.validate_decisions, ops.DECISION_KEY, ops.DECISION_VALUES, ("recommended_qty",)),
+    "alert_actions": FormLog("alert_action_forms", ops.validate_alert_actions, ops.ALERT_KEY, ops.ALERT_VALUES),
+}
+
+
 def _retail(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_train").select("store_id", "product_id")
 
@@ -74,8 +100,75 @@ def alert_action_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_actions(spark, data_dir)
 
 
+def apply_daily_loads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Bring the lasting table of one form log up to date, a day of forms at a time, and report every load.
+
+    Days that an earlier run published are left alone. A day whose forms have
+    changed since, for instance by late arrivals, is loaded anew in place of
+    its earlier version; ``seq`` decides between forms, so order does not matter.
+    """
+    log = FORM_LOGS[name]
+    forms = read_table(spark, data_dir, log.table)
+    out = new_run_dir(spark, f"daily_{name}")
+    dated = log.validate(forms, _retail(spark, data_dir)).withColumn("load", utc_date(F.col("ts")).cast("string"))
+    dated.write.parquet(f"{out}/validated")
+    dated = spark.read.parquet(f"{out}/validated")
+
+    digest = F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct(*dated.columns)))))
+    loads = dated.groupBy("load").agg(
+        F.count(F.lit(1)).alias("forms"),
+        F.count("reject_reason").alias("rejected"),
+        F.concat_ws("-", F.count(F.lit(1)).cast("string"), digest).alias("version"),
+    )
+    present = {r["load"]: r["version"] for r in loads.collect()}  # one row a day
+
+    table = ChangeTable(spark, f"daily_{name}/{source_key(data_dir)}")
+    known = table.loads()
+    done = {load: v for load, v in known.items() if present.get(load) == v}
+    pending = dated.join(F.broadcast(loads.select("load", "version")), "load").where(~F.col("load").isin(list(done)))
+    changes = ops.load_changes(pending, log.key, log.values, log.first_values)
+    if done != present:
+        reasons = pending.where("reject_reason is not null").select("seq", "reject_reason", "load", "version")
+        table.write(forms.join(reasons, "seq"), "quarantine")
+        table.write(changes)
+        for load in sorted(present.keys() - done.keys()):
+            done[load] = present[load]
+            table.publish(done)
+    elif done != known:
+        table.publish(done)
+    report = ops.load_report(loads.drop("version"), table.changes(changes.schema), log.key)
+    return report.select(F.lit(name).alias("log"), "*")
+
+
+def operations_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the three form logs day by day to tables that last between runs; one row per log and day."""
+    return reduce(DataFrame.unionByName, [apply_daily_loads(spark, data_dir, name) for name in FORM_LOGS])
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the sales fact and the three form logs kept out, by load and reason."""
+    raw = retail_jobs.raw_train(spark, data_dir)
+    kept_out = retail_jobs.fact_quarantine(spark, data_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    delivered = raw.agg(F.count(F.lit(1)).alias("load_rows"))
+    summary = kept_out.crossJoin(delivered).select(F.lit("fact").alias("source"), F.lit("all").alias("load"), "reason", "rows", "load_rows")
+    for name, log in FORM_LOGS.items():
+        checked = log.validate(read_table(spark, data_dir, log.table), _retail(spark, data_dir))
+        rows = checked.select(utc_date(F.col("ts")).cast("string").alias("load"), F.col("reject_reason").alias("reason"))
+        summary = summary.unionByName(quality.rejection_counts(rows, name))
+    return summary
+
+
+def _stream_dir(spark: SparkSession, table: str, source: str) -> str:
+    """Where the stream over ``source`` keeps its table and progress, so that a later run resumes it.
+
+    A folder may gain files; a single file that was replaced is a new source.
+    """
+    known_by = source if is_directory(spark, source) else input_fingerprint(spark, [source])
+    return f"{workspace_dir(spark)}/shelfsight/streams/{table}/{source_key(known_by)}"
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str, validate, merge, files_per_batch=None) -> SnapshotTable:
-    out = new_run_dir(spark, f"{table}_stream")
+    out = _stream_dir(spark, table, table_path(data_dir, table))
     retail = _retail(spark, data_dir)
     return run_form_stream(
         spark,

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsight.operators import analytics, features, forecast, quality, replenishment, warehouse
+from shelfsight.operators import analytics, features, forecast, quality, recovery, replenishment, warehouse
 from shelfsight.sources import sinks
-from shelfsight.sources.tables import read_table
+from shelfsight.sources.tables import read_as_stored, read_table
 from shelfsight.sources.workspace import new_run_dir
 
 
@@ -128,11 +128,11 @@ RETAIL_AND_BASKET = [
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_inventory({t: read_table(spark, data_dir, t) for t in RETAIL_AND_BASKET})
+    return quality.table_inventory({t: read_as_stored(spark, data_dir, t) for t in RETAIL_AND_BASKET})
 
 
 def compare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.compare_tables(raw_train(spark, data_dir), raw_eval(spark, data_dir))
+    return quality.compare_tables(read_as_stored(spark, data_dir, "retail_train"), read_as_stored(spark, data_dir, "retail_eval"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +348,12 @@ def risk_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.risk_candidates(fact(spark, data_dir))
 
 
+def demand_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact row the sales lost to stockouts and the demand with them, written as a table."""
+    f = warehouse.fact_daily_sales(raw_train(spark, data_dir), cluster_by_series=True, keep=tuple(warehouse.ARRAYS))
+    return _published(spark, recovery.recovered_demand(f), "demand_recovery")
+
+
 # Features and forecasting
 
 

@@ -1,0 +1,51 @@
+"""Keyed tables that last between runs, kept as the changes of each load.
+
+A load adds a folder with its own changes and never rewrites those of earlier
+ones, so its cost follows the size of the load and not that of the table. A
+small list, written anew after each load, names the folders that make up the
+table. Readers follow the newest complete list: a load that was stopped
+half-way is not on it, and its folder is written again by the next run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shelfsight.sources.sinks import path_exists
+from shelfsight.sources.workspace import workspace_dir
+
+
+class ChangeTable:
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = f"{workspace_dir(spark)}/shelfsight/tables/{name}"
+
+    def _lists(self) -> list[int]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/lists")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(n) for n in names if path_exists(self.spark, f"{self.root}/lists/{n}/_SUCCESS"))
+
+    def loads(self) -> dict[str, str]:
+        """Each published load and the version of it that counts."""
+        lists = self._lists()
+        if not lists:
+            return {}
+        return {r["load"]: r["version"] for r in self.spark.read.parquet(f"{self.root}/lists/{lists[-1]}").collect()}
+
+    def write(self, changes: DataFrame, part: str = "changes") -> None:
+        """Store rows of one or more loads, told apart by the columns ``load`` and ``version``."""
+        writer = changes.write.partitionBy("load", "version").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{part}")
+
+    def publish(self, loads: dict[str, str]) -> None:
+        """Let the table consist of ``loads`` from now on."""
+        rows = self.spark.createDataFrame(sorted(loads.items()), "load string, version string")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/lists/{max(self._lists(), default=0) + 1}")
+
+    def changes(self, schema: StructType) -> DataFrame:
+        """The changes of all published loads; ``schema`` is that of the written changes."""
+        listed = self.spark.createDataFrame(sorted(self.loads().items()), "load string, version string")
+        stored = self.spark.read.schema(schema).parquet(f"{self.root}/changes")
+        return stored.join(listed.hint("broadcast"), ["load", "version"]).drop("version")

@@ -1,7 +1,8 @@
 """Input schemas and readers.
 
-Every input is read with a declared schema, so a drifted file fails loudly
-instead of silently changing types. Readers take a folder that holds one
+Every input is read with a declared schema, and a file that lacks one of its
+columns is refused, so a drifted file fails loudly instead of silently
+changing types or reading as NULL. Readers take a folder that holds one
 Parquet dataset per table (``<folder>/<table>.parquet``).
 """
 
@@ -132,6 +133,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (columns in declared order)."""
     schema = ALL_SCHEMAS[name]
+    present = set(read_as_stored(spark, data_dir, name).columns)
+    missing = [c for c in schema.names if c not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
@@ -140,10 +145,6 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_retail(spark: SparkSession, data_dir: str, panel: str = "retail_train") -> DataFrame:
-    return read_table(spark, data_dir, panel)
-
-
 def read_basket_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All six basket tables, failing before any is loaded if one is missing."""
     missing = [t for t in BASKET_TABLES if not _exists(spark, table_path(data_dir, t))]

@@ -9,6 +9,7 @@ under the SQL warehouse folder, which is also shared storage on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,11 @@ def workspace_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_key(source: str) -> str:
+    """A short name for an input, by which later runs find what earlier ones left for it."""
+    return hashlib.sha256(source.encode()).hexdigest()[:16]
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, so no run reads what it overwrites."""
     return f"{workspace_dir(spark)}/shelfsight/{job}/run-{uuid.uuid4().hex[:12]}"

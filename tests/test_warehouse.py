@@ -48,11 +48,11 @@ def test_repeats_corrections_ties_and_missing_values(spark):
         (r.reason, r.dt) for r in warehouse.quarantine(raw, resolved).select("reason", "dt").collect()
     )
     assert reasons == [
-        ("conflicting_key", "2024-06-03"),
-        ("conflicting_key", "2024-06-03"),
-        ("missing_values", "2024-02-30"),
-        ("missing_values", "2024-06-04"),
-        ("missing_values", "2024-6-5"),
+        ("key_unresolved", "2024-06-03"),
+        ("key_unresolved", "2024-06-03"),
+        ("value_missing", "2024-02-30"),
+        ("value_missing", "2024-06-04"),
+        ("value_missing", "2024-6-5"),
     ]
 
 
@@ -96,4 +96,4 @@ def test_an_amount_too_large_for_the_fact_is_quarantined(spark):
     raw = _panel(spark, [_row(1, 10, "2024-06-01", 2e8), _row(1, 10, "2024-06-02", 1.0)])
     assert [str(r.dt) for r in warehouse.fact_daily_sales(raw).collect()] == ["2024-06-02"]
     resolved = warehouse.resolve_keys(raw)
-    assert [r.reason for r in warehouse.quarantine(raw, resolved).collect()] == ["missing_values"]
+    assert [r.reason for r in warehouse.quarantine(raw, resolved).collect()] == ["value_missing"]

@@ -10,6 +10,7 @@ half-way is not on it, and its folder is written again by the next run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsight.sources.sinks import path_exists
@@ -27,6 +28,11 @@ class ChangeTable:
         names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
         return sorted(int(n) for n in names if path_exists(self.spark, f"{self.root}/lists/{n}/_SUCCESS"))
 
+    def _rows(self, loads: dict[str, str]) -> DataFrame:
+        pairs = [F.struct(F.lit(load).alias("load"), F.lit(version).alias("version")) for load, version in sorted(loads.items())]
+        every = F.array(*pairs).cast("array<struct<load:string,version:string>>")
+        return self.spark.range(0, 1, 1, 1).select(F.inline(every))
+
     def loads(self) -> dict[str, str]:
         """Each published load and the version of it that counts."""
         lists = self._lists()
@@ -41,11 +47,10 @@ class ChangeTable:
 
     def publish(self, loads: dict[str, str]) -> None:
         """Let the table consist of ``loads`` from now on."""
-        rows = self.spark.createDataFrame(sorted(loads.items()), "load string, version string")
-        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/lists/{max(self._lists(), default=0) + 1}")
+        self._rows(loads).write.mode("overwrite").parquet(f"{self.root}/lists/{max(self._lists(), default=0) + 1}")
 
     def changes(self, schema: StructType) -> DataFrame:
         """The changes of all published loads; ``schema`` is that of the written changes."""
-        listed = self.spark.createDataFrame(sorted(self.loads().items()), "load string, version string")
+        listed = self._rows(self.loads())
         stored = self.spark.read.schema(schema).parquet(f"{self.root}/changes")
         return stored.join(listed.hint("broadcast"), ["load", "version"]).drop("version")

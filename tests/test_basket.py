@@ -91,3 +91,19 @@ def test_a_lift_of_exactly_one_is_kept(spark):
     tx = _transactions(spark, [["a", "b"]] * 3 + [["a", "c"]] * 3 + [["b", "d"]] * 3 + [["c", "d"]] * 3)
     rules = basket.association_rules(basket.frequent_itemsets(tx, 0.1), 12, 0.5, 1.0).collect()
     assert len(rules) == 8 and all(r.lift == 1.0 for r in rules)
+
+
+def test_rules_are_tried_on_unseen_baskets(spark):
+    rules = spark.createDataFrame(
+        [("milk", "bread", 0.5, 1.2), ("jam", "eggs", 0.9, 2.0), ("tea", "milk", 0.4, 1.1)],
+        "antecedent_product string, consequent_product string, confidence double, lift double",
+    )
+    found = {r.antecedent_product: r for r in basket.validate_rules(rules, _transactions(spark, BASKETS)).collect()}
+    milk, jam, tea = found["milk"], found["jam"], found["tea"]
+    # "milk" is in 5 of 8 baskets, "bread" in 6, both in 4
+    assert (milk.holdout_orders, milk.antecedent_orders, milk.joint_orders, milk.holds) == (8, 5, 4, True)
+    assert milk.holdout_lift == pytest.approx(4 / 5 / (6 / 8))
+    assert (jam.antecedent_orders, jam.joint_orders, jam.holds) == (4, 3, True)
+    assert (tea.antecedent_orders, tea.joint_orders, tea.holdout_confidence, tea.holdout_lift, tea.holds) == (0, 0, None, None, False)
+    none = basket.validate_rules(rules, _transactions(spark, [])).collect()
+    assert {(r.holdout_orders, r.holds) for r in none} == {(0, False)}

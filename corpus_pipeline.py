@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines that an earlier document has out of the text and count its characters anew."""
+    """Take lines and sentences that an earlier document has out of the text and count its characters anew."""
     found = line_dedup.remove_repeated_lines(docs)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

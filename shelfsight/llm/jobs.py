@@ -29,7 +29,7 @@ TOKEN_LIMIT = 512
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, and where these stood."""
+    """Every document without the lines and sentences that an earlier one has, and where these stood."""
     found = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text")
 

@@ -1,14 +1,19 @@
-"""Removal of lines that repeat across a corpus.
+"""Removal of lines and parts of lines that repeat across a corpus.
 
-Every line is normalised (lower case, white space as single spaces) and
-reduced to a 128-bit digest. Digests are grouped over the whole corpus; the
-earliest line of each group stays, by document id and then by position, and
-all later ones go. What was removed is reported with its offsets in the
-original text.
+A passage is often copied into the middle of other text, so lines are cut
+into sentences. Every sentence is normalised (lower case, white space as
+single spaces) and reduced to a 128-bit digest. Digests are grouped over the
+whole corpus; the earliest sentence of each group stays, by document id and
+then by position, and all later ones go. What was removed is reported with its
+offsets in the original text.
+
+Short sentences repeat by chance. They are told apart by their neighbours in
+the line: one goes only where it repeats together with the words around it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -16,20 +21,44 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from shelfsight.llm.common import stored, text_slices
 
-#: Shorter lines (headings, list items, greetings) repeat by chance and always stay.
+#: Fewer words (headings, list items, greetings) repeat by chance; shorter lines always stay.
 MIN_WORDS = 8
 
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=\S)")
+
 UNITS = "doc_id long, text_key long, start int, stop int, high long, low long"
+SPAN = StructType().add("start", IntegerType()).add("stop", IntegerType())
 
 
 def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def sentences(line: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, str]]:
+    """Start, stop and identity of each sentence of a line; none if the line has fewer than ``min_words`` words.
+
+    A shorter sentence is known by its own words, those before it and, near
+    the start of the line, those after it, ``min_words`` or more in all.
+    """
+    bounds = [0, *(m.end() for m in _SENTENCE_END.finditer(line)), len(line)]
+    split = [line[a:b].lower().split() for a, b in zip(bounds, bounds[1:])]
+    for i, words in enumerate(split):
+        first, last, n = i, i, len(words)
+        while n < min_words and first > 0:
+            first -= 1
+            n += len(split[first])
+        while n < min_words and last + 1 < len(split):
+            last += 1
+            n += len(split[last])
+        if n < min_words:
+            return
+        known_by = " ".join([w for part in split[first : last + 1] for w in part])
+        yield bounds[i], bounds[i + 1], known_by if first == last else f"{known_by}\n{i - first}"
+
+
 def _units(min_words: int):
     def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("high", pa.int64()), ("low", pa.int64())])
@@ -38,12 +67,11 @@ def _units(min_words: int):
             for row, text in enumerate(texts):
                 at = 0
                 for line in text.split("\n"):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
+                    for start, stop, known_by in sentences(line, min_words):
                         rows.append(row)
-                        starts.append(at)
-                        stops.append(at + len(line))
-                        digests.append(xxhash.xxh3_128_digest(" ".join(words)))
+                        starts.append(at + start)
+                        stops.append(at + stop)
+                        digests.append(xxhash.xxh3_128_digest(known_by))
                     at += len(line) + 1
             halves = pa.Array.from_buffers(pa.int64(), 2 * len(rows), [None, pa.py_buffer(b"".join(digests))])
             ids, keys = part["doc_id"].take(pa.array(rows, pa.int64())), part["text_key"].take(pa.array(rows, pa.int64()))
@@ -55,33 +83,40 @@ def _units(min_words: int):
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every line to remove: ``doc_id``, ``text_key`` (hash of its text), ``start`` and ``stop`` in characters."""
+    """Every sentence to remove: ``doc_id``, ``text_key`` (hash of its text), ``start`` and ``stop`` in characters."""
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text")).alias("text_key"), "text")
     units = keyed.where("text is not null").mapInArrow(_units(min_words), UNITS)
     place = F.struct("doc_id", "text_key", "start")
     first = units.groupBy(F.col("high").alias("h"), F.col("low").alias("l")).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    first = stored(first.drop("last"), "lines")  # joined on its own, Spark can split a line that very many documents hold
+    first = stored(first.drop("last"), "lines")  # joined on its own, Spark can split a sentence that very many documents hold
     again = units.join(first, (F.col("high") == F.col("h")) & (F.col("low") == F.col("l")))
     return again.where(place != F.col("first")).select("doc_id", "text_key", "start", "stop")
 
 
-@F.udf(StringType(), useArrow=True)
+@F.udf(StructType().add("text", StringType()).add("removed", ArrayType(SPAN)), useArrow=True)
 def _without(text, spans):
-    text, kept, at = text or "", [], 0
+    """``text`` without ``spans``, and these with neighbours joined; a line that goes whole takes its end with it."""
+    removed: list[tuple[int, int]] = []
     for start, stop in spans or ():
+        if removed and removed[-1][1] == start:
+            start = removed.pop()[0]
+        removed.append((start, stop))
+    text, kept, at = text or "", [], 0
+    for start, stop in removed:
         kept.append(text[at:start])
-        at = stop + 1  # the line's own end goes with it
+        whole = text[start - 1 : start] in ("", "\n") and text[stop : stop + 1] in ("", "\n")
+        at = stop + whole
     kept.append(text[at:])
     out = "".join(kept)
-    return out[:-1] if at > len(text) and out.endswith("\n") else out
+    return (out[:-1] if at > len(text) and out.endswith("\n") else out), removed
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of repeated lines taken out of ``text``.
+    """``docs`` with later copies of repeated lines and sentences taken out of ``text``.
 
     Needs the columns ``doc_id`` and ``text``; all other columns pass through
     untouched. Adds ``removed``, an array of the (start, stop) character
-    offsets that each removed line had in the original text, empty where the
+    offsets that each removed stretch had in the original text, empty where the
     text is unchanged. Lines of fewer than ``min_words`` words always stay.
 
     A null text stays null and an empty one empty. A document made of
@@ -94,6 +129,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     rows = docs.select(F.struct("*").alias("_row"))
     same = F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_doc")) & (_text_key(F.col("_row.text")) == F.col("_key"))
     found = rows.join(spans, same, "left")
-    text = F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(_without("_row.text", "_spans"))
+    found = found.withColumn("_left", _without("_row.text", "_spans"))
+    text = F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(F.col("_left.text"))
     columns = [text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c != "removed"]
-    return found.select(*columns, F.coalesce("_spans", F.array().cast("array<struct<start:int,stop:int>>")).alias("removed"))
+    return found.select(*columns, F.col("_left.removed").alias("removed"))

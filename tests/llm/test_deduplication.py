@@ -89,3 +89,13 @@ def test_later_copies_of_a_line_go_and_are_reported(spark):
     assert {i: r.text for i, r in got.items()} == {1: rows[1][1], 2: "A start.\nAn end.", 3: "", 4: None, 5: "", 6: "short line", 7: "x"}
     assert [tuple(s) for s in got[2].removed] == [(9, 9 + len(line) + 2)]
     assert len(got[7].removed) == 2 and got[1].removed == [] and got[1].component_id == "clash"
+
+
+def test_a_passage_inside_other_lines_goes_with_its_short_sentences(spark):
+    passage = "Here is the passage that several documents have in common. Yes. It holds a short sentence, and this long one too."
+    rows = [(1, f"Yes. {passage} Then the first text goes on."), (2, f"Another text begins. {passage} Yes. It ends."), (3, "Yes. No. Yes. This text has nothing in common with any other.")]
+    rows.append((4, f"Unrelated words\n{passage}\nNo. More of them follow here until the very end."))
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "Another text begins. Yes. It ends.", 3: rows[2][1], 4: "Unrelated words\nNo. More of them follow here until the very end."}
+    start = rows[1][1].index(passage)
+    assert [tuple(s) for s in got[2].removed] == [(start, start + len(passage) + 1)]

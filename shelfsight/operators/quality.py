@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfsight.functions.exprs import exact_mean, exact_pct, parse_panel_date
 from shelfsight.operators.warehouse import HIERARCHY, WEATHER
@@ -108,14 +109,24 @@ def compare_tables(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that stand for a whole row, so that comparing rows does not ship their arrays through a shuffle.
+
+    Spark's hash passes over NULLs, so where they stand is hashed as well.
+    """
+    nulls = [F.transform(f.name, lambda x: x.isNull()) for f in df.schema if isinstance(f.dataType, ArrayType)]
+    parts = [*(F.isnull(c) for c in df.columns), *nulls, *df.columns]
+    return F.struct(F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts))
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Whole-row copies beyond the first per table (NULLs equal, arrays element-wise)."""
     frames = []
     for name, df in tables.items():
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        kinds = df.groupBy(row_digest(df).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+        counts = kinds.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         frames.append(
-            rows.crossJoin(distinct).select(
+            counts.select(
                 F.lit(name).alias("table_name"),
                 "rows",
                 "distinct_rows",
@@ -131,7 +142,7 @@ def duplicate_keys(raw: DataFrame, keys: tuple[str, ...] = ("store_id", "product
     Grouping is partial-aggregated by whole row first, so a hot key never
     ships its raw rows to one task.
     """
-    versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    versions = raw.groupBy(*keys, row_digest(raw).alias("row")).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy(*keys)
         .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -203,11 +214,9 @@ def numeric_summary(fact: DataFrame, cols: list[str] = FACT_NUMERIC) -> DataFram
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        F.percentile("v", 0.25).alias("p25"),
-        F.percentile("v", 0.5).alias("p50"),
-        F.percentile("v", 0.75).alias("p75"),
+        F.percentile("v", [0.25, 0.5, 0.75]).alias("q"),
         F.max("v").alias("max"),
-    )
+    ).select("column_name", "n", "mean", "stddev", "min", *(F.col("q")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])), "max")
 
 
 def sales_sign_profile(fact: DataFrame) -> DataFrame:
@@ -375,11 +384,9 @@ def sales_outliers(fact: DataFrame) -> DataFrame:
     """Exact interpolated p95, p99, p99.9 and counts strictly above p99 and p99.9."""
     s = F.col("sale_amount").cast("double")
     cuts = fact.agg(
-        F.percentile(s, 0.95).alias("p95u"),
-        F.percentile(s, 0.99).alias("p99u"),
-        F.percentile(s, 0.999).alias("p999u"),
+        F.percentile(s, [0.95, 0.99, 0.999]).alias("q"),
         F.max(s).alias("max_sales"),
-    )
+    ).select(*(F.col("q")[i].alias(p) for i, p in enumerate(["p95u", "p99u", "p999u"])), "max_sales")
     above = (
         fact.select(s.alias("s"))
         .crossJoin(F.broadcast(cuts))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfsight.operators import basket, quality
 from shelfsight.plans import retail_jobs
 from shelfsight.sources import sinks
-from shelfsight.sources.tables import BASKET_TABLES, read_basket_tables, read_table
-from shelfsight.sources.workspace import new_run_dir
+from shelfsight.sources.tables import BASKET_TABLES, read_basket_tables, read_table, table_path
+from shelfsight.sources.workspace import new_run_dir, source_key, workspace_dir
 
 FIRST_KEYS = {"departments": ["department_id"], "aisles": ["aisle_id"], "products": ["product_id"], "basket_orders": ["order_id"]}
 LINE_TABLES = ("order_products_prior", "order_products_train")
@@ -48,13 +48,18 @@ def mined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int
 
 
 def basket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all six inputs exist, load them in dependency order, write them and reconcile."""
+    """Check all six inputs exist, load them in dependency order, write them and reconcile.
+
+    The loaded tables last: a run after a stop keeps what is there and appends
+    what is missing. Inputs that have changed are loaded anew beside the old ones.
+    """
     raw = read_basket_tables(spark, data_dir)
-    out = new_run_dir(spark, "basket_ingest")
+    version = source_key(sinks.input_fingerprint(spark, [table_path(data_dir, name) for name in BASKET_TABLES]))
+    out = f"{workspace_dir(spark)}/shelfsight/tables/baskets/{version}"
     reports = []
     for name in BASKET_TABLES:
         df = basket.loaded_lines(raw[name]) if name in LINE_TABLES else raw[name]
-        sinks.save_table(df, f"{out}/{name}")
+        sinks.complete_table(df, f"{out}/{name}")
         written = spark.read.parquet(f"{out}/{name}")
         keys = basket.LINE_KEY if name in LINE_TABLES else FIRST_KEYS[name]
         reports.append(basket.ingest_report(name, raw[name], written, keys))

@@ -18,6 +18,16 @@ def save_table(df: DataFrame, path: str, mode: str = "overwrite", sort_by: list[
     return path
 
 
+def complete_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path``, or only the rows that an earlier, stopped write of the same rows left out."""
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    if path_exists(spark, path):
+        df = df.exceptAll(spark.read.schema(df.schema).parquet(path))
+    save_table(df, path, mode="append")
+
+
 def read_saved(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

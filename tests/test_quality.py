@@ -4,6 +4,7 @@ import pytest
 
 from shelfsight.operators import quality
 from shelfsight.plans import retail_jobs
+from shelfsight.sources import sinks
 from shelfsight.sources.tables import RETAIL_SCHEMA, read_table
 
 
@@ -20,3 +21,20 @@ def test_a_renamed_column_fails_the_load_and_shows_in_the_comparison(spark, tmp_
         read_table(spark, str(tmp_path), "retail_eval")
     found = {r.column_name: (r.train_type, r.eval_type) for r in retail_jobs.compare_tables(spark, str(tmp_path)).collect()}
     assert found["discount"] == ("double", None) and found["rebate"] == (None, "double") and found["dt"] == ("string", "string")
+
+
+def test_copies_are_told_from_rows_with_nulls_elsewhere(spark):
+    rows = [(1, None, [1, None]), (1, None, [1, None]), (None, 1, [1, None]), (1, None, [None, 1]), (1, None, [1]), (1, None, None)]
+    table = spark.createDataFrame(rows, "a int, b int, c array<int>")
+    assert [tuple(r) for r in quality.duplicate_rows({"t": table, "none": table.limit(0)}).collect()] == [("t", 6, 5, 1), ("none", 0, 0, 0)]
+    assert {tuple(r) for r in quality.duplicate_keys(table, ("a",)).collect()} == {(1, 5, 4)}
+
+
+def test_a_stopped_write_is_completed_and_a_complete_one_left_alone(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "id int, name string")
+    path = f"{tmp_path}/table"
+    rows.where("id = 1").limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    for _ in range(2):
+        sinks.complete_table(rows, path)
+        assert sorted((r.id, r.name) for r in spark.read.parquet(path).collect() if r.name) == [(1, "a"), (1, "a"), (3, "c")]
+        assert spark.read.parquet(path).count() == 4

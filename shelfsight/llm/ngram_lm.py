@@ -3,15 +3,17 @@
 A word after another scores its relative frequency there, f(v w) / f(v); a
 pair that the corpus holds too rarely backs off to a fixed share of the
 word's own relative frequency (Brants et al., "Large Language Models in
-Machine Translation", 2007). Counts cover the whole corpus.
-
-The logarithm of a document's score is the sum of what its words score alone
-and, for each known pair, the difference that the pair makes. Word counts of
-the model's vocabulary go along to every task. Pairs are too many for that:
-their count table is cut into buckets by hash, each document's pairs are cut
-the same way, and a bucket's documents are scored against the bucket's counts.
-Pairs and gains travel as arrays for a slice of documents rather than as single
-rows, which takes a third of the space in a shuffle.
+Machine Translation", 2007). Counts cover the whole corpus and every word of
+it; a word that the corpus does not hold counts as seen once.
+
+The logarithm of a document's score is a sum of logarithms of counts: those of
+its pairs, less those of the words that pairs begin with. The counts of the
+most frequent words go along to every task. All other words are known by a
+hash and joined to the full table of word counts. Pairs are too many to go
+along: their count table is cut into buckets by hash, each document's pairs are
+cut the same way, and a bucket's documents are scored against the bucket's
+counts. Pairs and gains travel as arrays for a slice of documents rather than
+as single rows, which takes a third of the space in a shuffle.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.llm.common import most_frequent, run_starts, stored, text_slices, whole_runs
 
-#: Words that the model tells apart, the most frequent ones; all others count as one unknown word.
-VOCABULARY = 100_000
+#: Most frequent words, whose counts every task holds.
+HEAD = 100_000
 
 #: The share that a backed-off word keeps, and the pairs that a corpus must hold for them to count.
 BACKOFF = 0.4
@@ -40,6 +44,8 @@ LEAST_COUNT = 2
 BUCKET_WORDS = 4_000_000
 TASK_PAIRS = 4_000_000
 
+PAIRS_OF_DOCS = ["bucket", "pairs", "times", "docs", "first", "second", "slice"]
+
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -56,43 +62,74 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def _hashed(word: str) -> int:
+    """A negative number for a word outside the head, the same as ``_hash_column`` gives."""
+    return -1 - (xxhash.xxh64_intdigest(word, 42) >> 1)
+
+
+def _hash_column(word: str) -> Column:
+    return -1 - F.shiftrightunsigned(F.xxhash64(word), 1)
+
+
 @dataclass
 class Words:
-    """The model's vocabulary: a number for each word, its count, and the number of words in the corpus."""
+    """The most frequent words: a number for each, the logarithms of their counts, and the number of words in the corpus."""
 
     numbers: dict[str, int]
-    counts: np.ndarray
+    logs: np.ndarray
     total: int
 
     @property
     def buckets(self) -> int:
         return self.total // BUCKET_WORDS + 1
 
-    def alone(self) -> np.ndarray:
-        """The log score of each word by itself, by number."""
-        return np.log(np.maximum(self.counts, 1) / max(self.total, 1))
+    @property
+    def log_total(self) -> float:
+        return float(np.log(max(self.total, 1)))
+
+    def log_counts(self, words: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's count, 0 for words outside the head."""
+        out = np.zeros(len(words))
+        out[words >= 0] = self.logs[words[words >= 0]]
+        return out
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts in a row, and each text's number of words. Unknown words have the number 0."""
+        """The words of all texts in a row, as numbers or (negative) hashes, and each text's number of words."""
         split = [words(t) for t in texts]
         lengths = np.fromiter(map(len, split), np.int64, len(split))
-        get = self.numbers.get
-        return np.fromiter((get(w, 0) for w in chain.from_iterable(split)), np.int64, int(lengths.sum())), lengths
-
-    def pairs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of neighbours within a text as one number, and the index of its text."""
-        numbers, lengths = self.of(texts)
+        flat, get = list(chain.from_iterable(split)), self.numbers.get
+        found = np.fromiter((get(w, -1) for w in flat), np.int64, len(flat))
+        rare = np.flatnonzero(found < 0)
+        found[rare] = [_hashed(flat[i]) for i in rare]
+        return found, lengths
+
+    def pairs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and second word of every pair of neighbours within a text, and the index of its text."""
+        found, lengths = self.of(texts)
         text = np.repeat(np.arange(len(lengths)), lengths)
         inside = text[1:] == text[:-1]
-        return (numbers[:-1] * len(self.counts) + numbers[1:])[inside], text[1:][inside]
+        return found[:-1][inside], found[1:][inside], text[1:][inside]
+
+    def keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Every pair as one number: reversible within the head, a negative hash where a word is outside it."""
+        mixed = first.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + second.view(np.uint64)
+        return np.where((first >= 0) & (second >= 0), first * len(self.logs) + second, -1 - (mixed >> np.uint64(1)).view(np.int64))
 
     def bucket(self, pairs: np.ndarray) -> np.ndarray:
         mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return ((mixed >> np.uint64(33)) % np.uint64(self.buckets)).astype(np.int64)
 
 
-def learn_words(corpus: DataFrame, vocabulary: int = VOCABULARY) -> Words:
-    """Count the words of ``corpus.text`` and keep the most frequent, up to ``vocabulary``, by name."""
+@dataclass
+class Model:
+    """The head of the vocabulary, and the table of all words seen more than once: ``word`` (hash) and ``n``."""
+
+    head: Words
+    table: DataFrame
+
+
+def learn_words(corpus: DataFrame, head: int = HEAD) -> Model:
+    """Count every word of ``corpus.text``; up to ``head`` of the most frequent ones go along to every task."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -101,18 +138,22 @@ def learn_words(corpus: DataFrame, vocabulary: int = VOCABULARY) -> Words:
 
     table = stored(corpus.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = table.agg(F.sum("n")).first()[0] or 0
-    known = most_frequent(table, "n", vocabulary).collect()
-    counts = np.array([total - sum(r["n"] for r in known), *(r["n"] for r in known)], np.int64)
-    return Words({r["word"]: i for i, r in enumerate(known, 1)}, counts, total)
+    known = most_frequent(table, "n", head).collect()
+    logs = np.log(np.array([r["n"] for r in known], np.float64))
+    # The logarithm of one is zero, so words seen once need no row.
+    hashed = table.where("n > 1").groupBy(_hash_column("word").alias("word")).agg(F.sum("n").alias("n"))
+    return Model(Words({r["word"]: i for i, r in enumerate(known)}, logs, total), hashed)
 
 
-def count_pairs(corpus: DataFrame, model: Words) -> DataFrame:
+def count_pairs(corpus: DataFrame, model: Model) -> DataFrame:
     """The table of pair counts, one row per bucket: ``bucket``, sorted ``pairs``, their ``times`` and ``rows``, the pairs of texts that fall there."""
+    head = model.head
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            pairs, times = np.unique(model.pairs(texts)[0], return_counts=True)
-            yield from _by_bucket(model.bucket(pairs), pairs, times)
+            first, second, _ = head.pairs(texts)
+            pairs, times = np.unique(head.keys(first, second), return_counts=True)
+            yield from _by_bucket(head.bucket(pairs), pairs, times)
 
     def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ["bucket"]):
@@ -136,69 +177,116 @@ def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBa
     bounds = run_starts(bucket[order])
     rows = [[int(bucket[order[a]]), *(_planes(c[order[a:b]]) for c in columns)] for a, b in zip(bounds, bounds[1:])]
     if rows:
-        names = ["bucket", "pairs", "times", "docs"][: len(columns) + 1]
+        names = ["bucket", "pairs", "times", "docs", "first", "second"][: len(columns) + 1]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
 
-def score(docs: DataFrame, model: Words, pair_counts: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words`` and ``log_score`` (natural logarithm of the product of word scores) of every document.
 
     A null or empty text has no words and scores 0. Rows that share an id are
     scored as one document, and so are rows without an id.
     """
-    size, alone = len(model.counts), model.alone()
+    head = model.head
+    size, back_off = len(head.logs), np.log(BACKOFF) - head.log_total
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
+    # Results are rows of a document with a value; where ``word`` is a hash, the value counts times the logarithm of that word's count.
+    result = "doc_id long, n_words long, value double, word long"
+
+    def valued(ids: pa.Array, lengths: np.ndarray, values: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+        word = pa.nulls(len(ids), pa.int64()) if hashes is None else pa.array(hashes)
+        return pa.RecordBatch.from_arrays([ids, pa.array(lengths), pa.array(values), word], ["doc_id", "n_words", "value", "word"])
+
     def singles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What words add if the corpus holds all pairs: the first word's count and, for each pair, its first word's with a minus."""
         for part, texts in text_slices(batches):
-            numbers, lengths = model.of(texts)
-            backed_off = np.maximum(lengths - 1, 0) * np.log(BACKOFF)  # the first word has nothing to back off from
-            summed = np.bincount(np.repeat(np.arange(len(lengths)), lengths), alone[numbers], len(lengths)) + backed_off
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(lengths), pa.array(summed)], ["doc_id", "n_words", "log_score"])
+            found, lengths = head.of(texts)
+            text, ends, some = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths), lengths > 0
+            weight = np.full(len(found), -1.0)
+            weight[(ends - lengths)[some]] += 1
+            weight[ends[some] - 1] += 1
+            yield valued(part["doc_id"], lengths, np.bincount(text, weight * head.log_counts(found), len(lengths)) - some * head.log_total)
+            rare = np.flatnonzero((found < 0) & (weight != 0))
+            yield valued(part["doc_id"].take(pa.array(text[rare])), np.zeros(len(rare), np.int64), weight[rare], found[rare])
 
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            pairs, text = model.pairs(texts)
-            both, times = np.unique(pairs * len(texts) + text, return_counts=True)
-            pairs, text = both // len(texts), both % len(texts)
-            ids = part["doc_id"].to_numpy()
+            first, second, text = head.pairs(texts)
+            pairs, ids = head.keys(first, second), part["doc_id"].to_numpy()
             name = int(np.bitwise_xor.reduce(ids * 0x2545F491)) if len(ids) else 0  # the same again if the task is run again
-            for found in _by_bucket(model.bucket(pairs), pairs, times, ids[text]):
-                yield found.append_column("slice", pa.array([name] * found.num_rows, pa.int64()))
+            common = pairs >= 0
+            both, times = np.unique(pairs[common] * len(texts) + text[common], return_counts=True)
+            found = list(_by_bucket(head.bucket(both // len(texts)), both // len(texts), times, ids[both % len(texts)]))
+            rare = np.flatnonzero(~common)
+            rare = rare[np.lexsort((text[rare], pairs[rare]))]
+            bounds = run_starts(pairs[rare], text[rare])
+            rare, times = rare[bounds[:-1]], np.diff(bounds)
+            found += _by_bucket(head.bucket(pairs[rare]), pairs[rare], times, ids[text[rare]], first[rare], second[rare])
+            for batch in found:
+                columns = batch.columns + [pa.nulls(batch.num_rows, pa.binary())] * (6 - batch.num_columns)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([name] * batch.num_rows, pa.int64())], PAIRS_OF_DOCS)
 
     def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, pairs, gain = None, None, None
+        """What the counts of pairs add; a pair that the corpus lacks gets its first word's count back and backs off."""
+        none = np.zeros(0, np.int64)
+        held, pairs, logs = None, none, none
+
+        def packed(row: dict, ids: np.ndarray, values: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+            columns = [row["slice"]], [_planes(ids)], [values.astype(np.float64).tobytes()], pa.array([None if hashes is None else _planes(hashes)], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "docs", "gains", "words"])
+
         for batch in batches:
             for row in batch.to_pylist():
                 if row["docs"] is None:  # the bucket's counts come first
-                    held, pairs, times = (row["bucket"], row["part"]), _numbers(row["pairs"]), _numbers(row["times"])
-                    before, word = pairs // size, pairs % size
-                    gain = np.log(times / np.maximum(model.counts[before], 1)) - np.log(BACKOFF) - alone[word]
-                elif held == (row["bucket"], row["part"]) and len(pairs):
-                    own = _numbers(row["pairs"])
-                    at = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
-                    known = pairs[at] == own
-                    ids, index = np.unique(_numbers(row["docs"])[known], return_inverse=True)
-                    summed = np.bincount(index, gain[at[known]] * _numbers(row["times"])[known], len(ids))
-                    yield pa.RecordBatch.from_arrays([pa.array([row["slice"]]), pa.array([_planes(ids)]), pa.array([summed.tobytes()])], ["slice", "docs", "gains"])
+                    held, pairs, logs = (row["bucket"], row["part"]), _numbers(row["pairs"]), np.log(_numbers(row["times"]))
+                    continue
+                if held != (row["bucket"], row["part"]):  # a bucket that the corpus has no pairs in
+                    held, pairs, logs = (row["bucket"], row["part"]), none, none
+                own, times, ids = _numbers(row["pairs"]), _numbers(row["times"]), _numbers(row["docs"])
+                at = np.searchsorted(pairs, own)
+                known = at < len(pairs)
+                known[known] = pairs[at[known]] == own[known]
+                gain = np.zeros(len(own))
+                gain[known] = logs[at[known]]
+                if not known.all():
+                    lacks = np.flatnonzero(~known)
+                    if row["first"] is None:
+                        sides = own[lacks] // size, own[lacks] % size
+                    else:
+                        sides = _numbers(row["first"])[lacks], _numbers(row["second"])[lacks]
+                    gain[lacks] = back_off + head.log_counts(sides[0]) + head.log_counts(sides[1])
+                    for side in sides:
+                        rare = side < 0
+                        if rare.any():
+                            yield packed(row, ids[lacks[rare]], times[lacks[rare]], side[rare])
+                ids, index = np.unique(ids, return_inverse=True)
+                yield packed(row, ids, np.bincount(index, gain * times, len(ids)))
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ["slice"]):
             bounds = run_starts(table["slice"].to_numpy())
             for a, b in zip(bounds, bounds[1:]):
                 part = table.slice(a, b - a)
+                for row in part.filter(pc.is_valid(part["words"])).to_pylist():
+                    ids = _numbers(row["docs"])
+                    yield valued(pa.array(ids), np.zeros(len(ids), np.int64), np.frombuffer(row["gains"]), _numbers(row["words"]))
+                part = part.filter(pc.is_null(part["words"]))
                 ids, index = np.unique(np.concatenate([_numbers(d) for d in part["docs"].to_pylist()]), return_inverse=True)
                 total = np.bincount(index, np.frombuffer(b"".join(part["gains"].to_pylist())), len(ids))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.zeros(len(ids), np.int64)), pa.array(total)], ["doc_id", "n_words", "log_score"])
+                yield valued(pa.array(ids), np.zeros(len(ids), np.int64), total)
 
     # A bucket with more pairs than a task should take is dealt over several, each with the bucket's counts.
     parts = {r["bucket"]: r["rows"] // TASK_PAIRS + 1 for r in pair_counts.select("bucket", "rows").collect()}
-    many = F.create_map(*(F.lit(x) for b, n in parts.items() for x in (b, n)))[F.col("bucket")] if parts else F.lit(1)
-    counts = pair_counts.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"), "pairs", "times", F.lit(None).cast("binary").alias("docs"), F.lit(None).cast("long").alias("slice"))
-    known = rows.where("doc_id is not null").mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, slice long")
-    known = known.select("bucket", F.pmod(F.xxhash64("docs"), F.coalesce(many, F.lit(1))).alias("part"), "pairs", "times", "docs", "slice")
-    met = counts.union(known).repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("docs").isNotNull())
-    result = "doc_id long, n_words long, log_score double"
-    gained = met.mapInArrow(gains, "slice long, docs binary, gains binary").repartition("slice").sortWithinPartitions("slice")
+    many = F.coalesce(F.create_map(*(F.lit(x) for b, n in parts.items() for x in (b, n)))[F.col("bucket")], F.lit(1)) if parts else F.lit(1)
+    known = rows.where("doc_id is not null").mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, first binary, second binary, slice long")
+    known = known.withColumn("part", F.pmod(F.xxhash64("docs"), many))
+    counts = pair_counts.select("bucket", "pairs", "times", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"))
+    met = known.unionByName(counts, allowMissingColumns=True).repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("docs").isNotNull())
+    gained = met.mapInArrow(gains, "slice long, docs binary, gains binary, words binary").repartition("slice").sortWithinPartitions("slice")
     both = rows.mapInArrow(singles, result).union(gained.mapInArrow(summed, result))
-    return both.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+    # Hashes of words are negative; any other number spreads the rows without one over the partitions.
+    both = both.withColumn("word", F.coalesce("word", F.shiftrightunsigned(F.xxhash64("doc_id", "value"), 1)))
+    found = both.join(model.table, "word", "left")
+    value = F.when(F.col("word") < 0, F.col("value") * F.log(F.coalesce("n", F.lit(1)))).otherwise(F.col("value"))
+    return found.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(value).alias("log_score"))

@@ -71,6 +71,25 @@ def test_bigram_scores_equal_a_direct_count(spark):
     assert ngram_lm.score(none, empty, ngram_lm.count_pairs(none, empty)).count() == 0
 
 
+def test_every_word_has_its_own_count_however_small_the_head(spark):
+    texts = ["a b a b c", "a b d c b", "c d c d e f", "f", "e g"]
+    new = ["a b z y", "g f e", "d c a", "z", "c d e"]
+    docs, others = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, new))
+    whole, small = ngram_lm.learn_words(docs), ngram_lm.learn_words(docs, head=2)
+    assert len(small.head.numbers) <= 2 < len(whole.head.numbers)
+    ones = Counter(w for t in texts for w in t.split())
+    pairs = Counter(p for t in texts for p in zip(t.split(), t.split()[1:]))
+    total, least = sum(ones.values()), ngram_lm.LEAST_COUNT
+    for rows, frame in ((texts, docs), (new, others)):
+        for model in (whole, small):
+            for r in ngram_lm.score(frame, model, ngram_lm.count_pairs(docs, model)).collect():
+                split = rows[r.doc_id].split()
+                want = math.log(max(ones[split[0]], 1) / total)
+                for v, w in zip(split, split[1:]):
+                    want += math.log(pairs[v, w] / ones[v] if pairs[v, w] >= least else 0.4 * max(ones[w], 1) / total)
+                assert r.n_words == len(split) and abs(r.log_score - want) < 1e-9
+
+
 # An invented page: the article is the post, everything around it is furniture.
 PAGE = """<html><head><title>No</title></head><body><div class="site-header"><a href="/">Home</a></div>
 <div class="sideBar"><p>Side text, with, many, commas, and more words than most of the others.</p></div>

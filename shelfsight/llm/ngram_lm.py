@@ -1,7 +1,7 @@
 """Scores of documents under a bigram model with stupid backoff.
 
 A word after another scores its relative frequency there, f(v w) / f(v); a
-pair that the corpus holds too rarely backs off to a fixed share of the
+pair that the corpus does not hold backs off to a fixed share of the
 word's own relative frequency (Brants et al., "Large Language Models in
 Machine Translation", 2007). Counts cover the whole corpus and every word of
 it; a word that the corpus does not hold counts as seen once.
@@ -36,15 +36,14 @@ from shelfsight.llm.common import most_frequent, run_starts, stored, text_slices
 #: Most frequent words, whose counts every task holds.
 HEAD = 100_000
 
-#: The share that a backed-off word keeps, and the pairs that a corpus must hold for them to count.
+#: The share that a backed-off word keeps.
 BACKOFF = 0.4
-LEAST_COUNT = 2
 
 #: Words of the corpus whose pairs share a bucket, and pairs of documents that are scored in one task.
 BUCKET_WORDS = 4_000_000
 TASK_PAIRS = 4_000_000
 
-PAIRS_OF_DOCS = ["bucket", "pairs", "times", "docs", "first", "second", "slice"]
+PAIRS_OF_DOCS = ["bucket", "pairs", "times", "docs", "first", "second", "slice", "named"]
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -163,8 +162,7 @@ def count_pairs(corpus: DataFrame, model: Model) -> DataFrame:
                 pairs, index = np.unique(np.concatenate([_numbers(p) for p in part["pairs"].to_pylist()]), return_inverse=True)
                 each = np.concatenate([_numbers(t) for t in part["times"].to_pylist()])
                 times = np.bincount(index, each).astype(np.int64)
-                enough = times >= LEAST_COUNT
-                columns = [[part["bucket"][0].as_py()], [_planes(pairs[enough])], [_planes(times[enough])], [int(each.sum())]]
+                columns = [[part["bucket"][0].as_py()], [_planes(pairs)], [_planes(times)], [int(each.sum())]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "pairs", "times", "rows"])
 
     parts = corpus.select("text").mapInArrow(count, "bucket long, pairs binary, times binary")
@@ -210,10 +208,18 @@ def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
             rare = np.flatnonzero((found < 0) & (weight != 0))
             yield valued(part["doc_id"].take(pa.array(text[rare])), np.zeros(len(rare), np.int64), weight[rare], found[rare])
 
+    def by_name(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch, list[str]]]:
+        """Slices of documents that all have an id, or all have none."""
+        for batch in batches:
+            has_id = pc.is_valid(batch["doc_id"])
+            for named, rows in ((True, has_id), (False, pc.invert(has_id))):
+                for part, texts in text_slices([batch.filter(rows)]):
+                    yield named, part, texts
+
     def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
+        for named, part, texts in by_name(batches):
             first, second, text = head.pairs(texts)
-            pairs, ids = head.keys(first, second), part["doc_id"].to_numpy()
+            pairs, ids = head.keys(first, second), pc.fill_null(part["doc_id"], 0).to_numpy()
             name = int(np.bitwise_xor.reduce(ids * 0x2545F491)) if len(ids) else 0  # the same again if the task is run again
             common = pairs >= 0
             both, times = np.unique(pairs[common] * len(texts) + text[common], return_counts=True)
@@ -225,7 +231,7 @@ def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
             found += _by_bucket(head.bucket(pairs[rare]), pairs[rare], times, ids[text[rare]], first[rare], second[rare])
             for batch in found:
                 columns = batch.columns + [pa.nulls(batch.num_rows, pa.binary())] * (6 - batch.num_columns)
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([name] * batch.num_rows, pa.int64())], PAIRS_OF_DOCS)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([name] * batch.num_rows, pa.int64()), pa.array([named] * batch.num_rows)], PAIRS_OF_DOCS)
 
     def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the counts of pairs add; a pair that the corpus lacks gets its first word's count back and backs off."""
@@ -233,8 +239,8 @@ def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
         held, pairs, logs = None, none, none
 
         def packed(row: dict, ids: np.ndarray, values: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
-            columns = [row["slice"]], [_planes(ids)], [values.astype(np.float64).tobytes()], pa.array([None if hashes is None else _planes(hashes)], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "docs", "gains", "words"])
+            columns = [row["slice"]], [row["named"]], [_planes(ids)], [values.astype(np.float64).tobytes()], pa.array([None if hashes is None else _planes(hashes)], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "named", "docs", "gains", "words"])
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -264,26 +270,27 @@ def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
                 yield packed(row, ids, np.bincount(index, gain * times, len(ids)))
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, ["slice"]):
-            bounds = run_starts(table["slice"].to_numpy())
+        for table in whole_runs(batches, ["slice", "named"]):
+            bounds = run_starts(table["slice"].to_numpy(), table["named"].to_numpy())
             for a, b in zip(bounds, bounds[1:]):
                 part = table.slice(a, b - a)
+                named = part["named"][0].as_py()
                 for row in part.filter(pc.is_valid(part["words"])).to_pylist():
                     ids = _numbers(row["docs"])
-                    yield valued(pa.array(ids), np.zeros(len(ids), np.int64), np.frombuffer(row["gains"]), _numbers(row["words"]))
+                    yield valued(pa.array(ids) if named else pa.nulls(len(ids), pa.int64()), np.zeros(len(ids), np.int64), np.frombuffer(row["gains"]), _numbers(row["words"]))
                 part = part.filter(pc.is_null(part["words"]))
                 ids, index = np.unique(np.concatenate([_numbers(d) for d in part["docs"].to_pylist()]), return_inverse=True)
                 total = np.bincount(index, np.frombuffer(b"".join(part["gains"].to_pylist())), len(ids))
-                yield valued(pa.array(ids), np.zeros(len(ids), np.int64), total)
+                yield valued(pa.array(ids) if named else pa.nulls(len(ids), pa.int64()), np.zeros(len(ids), np.int64), total)
 
     # A bucket with more pairs than a task should take is dealt over several, each with the bucket's counts.
     parts = {r["bucket"]: r["rows"] // TASK_PAIRS + 1 for r in pair_counts.select("bucket", "rows").collect()}
     many = F.coalesce(F.create_map(*(F.lit(x) for b, n in parts.items() for x in (b, n)))[F.col("bucket")], F.lit(1)) if parts else F.lit(1)
-    known = rows.where("doc_id is not null").mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, first binary, second binary, slice long")
+    known = rows.mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, first binary, second binary, slice long, named boolean")
     known = known.withColumn("part", F.pmod(F.xxhash64("docs"), many))
     counts = pair_counts.select("bucket", "pairs", "times", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"))
     met = known.unionByName(counts, allowMissingColumns=True).repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("docs").isNotNull())
-    gained = met.mapInArrow(gains, "slice long, docs binary, gains binary, words binary").repartition("slice").sortWithinPartitions("slice")
+    gained = met.mapInArrow(gains, "slice long, named boolean, docs binary, gains binary, words binary").repartition("slice", "named").sortWithinPartitions("slice", "named")
     both = rows.mapInArrow(singles, result).union(gained.mapInArrow(summed, result))
     # Hashes of words are negative; any other number spreads the rows without one over the partitions.
     both = both.withColumn("word", F.coalesce("word", F.shiftrightunsigned(F.xxhash64("doc_id", "value"), 1)))

@@ -61,11 +61,14 @@ def test_bigram_scores_equal_a_direct_count(spark):
     def score(words):
         out = math.log(ones[words[0]] / total) if words else 0.0
         for v, w in zip(words, words[1:]):
-            out += math.log(pairs[v, w] / ones[v]) if pairs[v, w] >= 2 else math.log(0.4 * ones[w] / total)
+            out += math.log(pairs[v, w] / ones[v]) if pairs[v, w] else math.log(0.4 * ones[w] / total)
         return out
 
     for r in ngram_lm.score(docs, model, ngram_lm.count_pairs(docs, model)).collect():
         assert r.n_words == len(split[r.doc_id]) and abs(r.log_score - score(split[r.doc_id])) < 1e-9
+    unnamed = spark.createDataFrame([(None, "a b d"), (0, "b c"), (None, "c a b")], "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in ngram_lm.score(unnamed, model, ngram_lm.count_pairs(docs, model)).collect()}
+    assert abs(got[None] - score(["a", "b", "d"]) - score(["c", "a", "b"])) < 1e-9 and abs(got[0] - score(["b", "c"])) < 1e-9
     none = docs.limit(0)
     empty = ngram_lm.learn_words(none)
     assert ngram_lm.score(none, empty, ngram_lm.count_pairs(none, empty)).count() == 0
@@ -79,14 +82,14 @@ def test_every_word_has_its_own_count_however_small_the_head(spark):
     assert len(small.head.numbers) <= 2 < len(whole.head.numbers)
     ones = Counter(w for t in texts for w in t.split())
     pairs = Counter(p for t in texts for p in zip(t.split(), t.split()[1:]))
-    total, least = sum(ones.values()), ngram_lm.LEAST_COUNT
+    total = sum(ones.values())
     for rows, frame in ((texts, docs), (new, others)):
         for model in (whole, small):
             for r in ngram_lm.score(frame, model, ngram_lm.count_pairs(docs, model)).collect():
                 split = rows[r.doc_id].split()
                 want = math.log(max(ones[split[0]], 1) / total)
                 for v, w in zip(split, split[1:]):
-                    want += math.log(pairs[v, w] / ones[v] if pairs[v, w] >= least else 0.4 * max(ones[w], 1) / total)
+                    want += math.log(pairs[v, w] / ones[v] if pairs[v, w] else 0.4 * max(ones[w], 1) / total)
                 assert r.n_words == len(split) and abs(r.log_score - want) < 1e-9
 
 

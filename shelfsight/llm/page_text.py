@@ -4,7 +4,8 @@ A page is parsed into a tree. Every paragraph passes points for its length
 and its commas to the elements around it, fewer the further up, and an
 element's points are discounted by the share of its text that is links. The
 best element, with the siblings that score well next to it, is the article.
-Menus, forms, adverts, reader comments and the like are left out beforehand.
+Menus, forms, adverts, reader comments and the like are left out beforehand,
+unless such an element turns out to stand around the article itself.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ INLINE = frozenset(
 
 #: Elements that never hold article text.
 LEFT_OUT = frozenset(
-    "aside audio button canvas datalist dialog fieldset footer form frame frameset head iframe input map menu nav noscript object script select style svg template textarea title video".split()
+    "aside audio button canvas datalist dialog fieldset footer frame frameset head iframe input map menu nav noscript object script select style svg template textarea title video".split()
 )
 
 #: Words in an element's class, id or role that mark furniture around the article.
@@ -40,6 +41,14 @@ FURNITURE = frozenset(
     "related recommendations recommended replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription taboola toolbar widget widgets".split()
 )
 
+#: Those of them that mark what readers wrote, which can be much longer than the article.
+DISCUSSION = frozenset("comment comments disqus replies respond".split())
+
+#: An element marked as furniture is taken for a wrapper of the article if it has a heading or this many characters,
+#: and this many times the text outside it.
+ARTICLE_CHARS = 200
+WRAPPER_SHARE = 3
+
 #: Elements that an open paragraph ends before, and those that end an open one of their kind.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -55,31 +64,50 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"\s+")
 
 
+class Region:
+    """An element marked as furniture, or the page, with the text that no other marked element inside it holds."""
+
+    __slots__ = ("inner", "discussion", "chars", "all_chars", "article", "title", "kept")
+
+    def __init__(self, discussion: bool = False):
+        self.inner: list[Region] = []
+        self.discussion, self.chars, self.all_chars = discussion, 0, 0
+        self.article = self.title = self.kept = False
+
+
 class Node:
-    __slots__ = ("tag", "parent", "children", "out", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "region", "children", "out", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool = False):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Node | None, region: Region, out: bool = False):
+        self.tag, self.parent, self.region, self.out = tag, parent, region, out
         self.children: list[Node | str] = []
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+def _is_left_out(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
     if tag in LEFT_OUT or tag == "header" and not inside_article:
         return True
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and value and _HIDDEN.search(value):
             return True
-        if name in ("class", "id", "role") and value and tag not in ("html", "body", "article", "main"):
-            if any(p.lower() in FURNITURE for p in chain(_NAMES.findall(value), _PARTS.findall(value))):
-                return True
     return False
 
 
+def _furniture(tag: str, attrs: list[tuple[str, str | None]]) -> Region | None:
+    if tag in ("html", "body", "article", "main"):
+        return None
+    found = {"form"} if tag == "form" else set()
+    for name, value in attrs:
+        if name in ("class", "id", "role") and value:
+            found.update(w for p in chain(_NAMES.findall(value), _PARTS.findall(value)) if (w := p.lower()) in FURNITURE)
+    return Region(not found.isdisjoint(DISCUSSION)) if found else None
+
+
 class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("", None)
+        self.regions = [Region()]
+        self.root = self.at = Node("", None, self.regions[0])
         self.nodes = [self.root]
         self.open: dict[str, int] = {}
 
@@ -89,7 +117,14 @@ class _Tree(HTMLParser):
         elif tag in ENDS_OWN_KIND:
             self._end(ENDS_OWN_KIND[tag], ("ul", "ol", "dl", "table", "select"))
         inside = bool(self.open.get("article") or self.open.get("main"))
-        node = Node(tag, self.at, self.at.out or _is_furniture(tag, attrs, inside))
+        node = Node(tag, self.at, self.at.region, self.at.out or _is_left_out(tag, attrs, inside))
+        if not node.out:
+            if region := _furniture(tag, attrs):
+                node.region.inner.append(region)
+                self.regions.append(region)
+                node.region = region
+            node.region.article |= tag in ("article", "main")
+            node.region.title |= tag in ("h1", "main")
         self.at.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -118,6 +153,32 @@ class _Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.at.out:
             self.at.children.append(data)
+            if not self.open.get("a"):
+                self.at.region.chars += len(data.strip())
+
+
+def _leave_out_furniture(tree: _Tree) -> None:
+    """Mark what stands in furniture as left out, but keep an element that holds the article, and look at the furniture inside it."""
+    for region in reversed(tree.regions):  # inner ones stand after those around them
+        region.all_chars = region.chars + sum(i.all_chars for i in region.inner)
+        region.article |= any(i.article for i in region.inner if not i.discussion)
+        region.title |= any(i.title for i in region.inner)
+    page = tree.regions[0]
+    page.kept, outside, todo = True, page.chars, page.inner
+    while todo:
+        region = max(todo, key=lambda i: (i.title or not i.discussion, i.article, i.all_chars))
+        todo = [i for i in todo if i is not region]
+        if region.discussion and outside and not region.title:
+            continue
+        if region.article:
+            region.kept = region.all_chars > outside
+        else:
+            region.kept = region.all_chars >= max(WRAPPER_SHARE * outside, 0 if region.title else ARTICLE_CHARS)
+        if region.kept:
+            outside += region.chars
+            todo += region.inner
+    for node in tree.nodes:
+        node.out = node.out or not node.region.kept or node.parent is not None and node.parent.out
 
 
 def _score(nodes: list[Node]) -> None:
@@ -171,6 +232,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _leave_out_furniture(tree)
     _score(tree.nodes)
     best = max(tree.nodes, key=lambda n: n.points)
     if best.points <= 0:  # no paragraph: whatever text stands outside furniture

@@ -106,3 +106,16 @@ def test_article_without_furniture(spark):
     assert main_text(PAGE) == want
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (1, None, None, 0), (None, "v", "", 0), (2, "w", "<div>" * 3_000 + "deep", 0)], "page_id long, url string, html string, text int")
     assert [r.text for r in extract(pages).collect()] == [want, "", "", "deep"]
+
+
+def test_an_article_inside_marked_wrappers_stays():
+    # Invented pages: elements around the whole page bear the names of furniture.
+    post = "<h1>A title</h1><p>" + "The article goes on, with some more words. " * 8 + "</p>"
+    text = "A title\n" + ("The article goes on, with some more words. " * 8).strip()
+    comments = '<div id="comments">' + "<p>A reader says, at some length, what they think of it.</p>" * 30 + "</div>"
+    side = '<div class="sidebar"><p>Side text, with, many, commas, and more words.</p></div>'
+    for start, end in (('<div class="has-sidebar">', "</div>"), ('<div class="content-sidebar-wrap"><form>', "</form></div>"), ('<div class="comments-open">', "</div>"), ("", "")):
+        for inner in (f"<article>{post}</article>", f"<div>{post}</div>"):
+            assert main_text(f"<body>{start}{inner}{comments}{side}{end}<p>A line below.</p></body>").removesuffix("\nA line below.") == text
+            assert main_text(f"<body>{start}{inner}{end}{comments}{side}</body>") == text
+    assert main_text('<p>Short.</p><div class="ad">An advert, of more words than the page has.</div>') == "Short."

@@ -86,8 +86,8 @@ def count_tokens(docs: DataFrame, json_text: str, head: int = HEAD) -> DataFrame
 
     ``json_text`` is the content of a ``tokenizers`` file. Counts equal the
     library's without added begin or end tokens; strings of special tokens
-    inside a text count as those tokens. A null text counts as empty. Rows
-    that share an id and differ in text are summed apart.
+    inside a text count as those tokens. A null text counts as empty. Every
+    row gets a row of its own, also where rows repeat an id or a whole document.
     """
     counts = stored(vocabulary(docs, json_text), "vocabulary")
     common = tuple(map(tuple, most_frequent(counts, "times", head).select("token", "pieces").collect()))
@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, json_text: str, head: int = HEAD) -> DataFrame
                 summed, others = zip(*parts)
                 rare = Counter(chain.from_iterable(others))
                 rows += [row] * (len(rare) + 1)
-                tokens += [None, *rare]
+                tokens += [None, *rare]  # the row without a token comes once for each copy of a document
                 times += [0, *rare.values()]
                 known += [sum(summed), *[0] * len(rare)]
             at = pa.array(rows, pa.int32())
@@ -116,4 +116,6 @@ def count_tokens(docs: DataFrame, json_text: str, head: int = HEAD) -> DataFrame
     rows = rows.withColumn("token", F.coalesce("token", F.concat(F.lit("\0 "), F.col("key").cast("string"))))
     found = rows.join(counts.select(F.col("token").alias("t"), "pieces"), F.col("token") == F.col("t"), "left")
     total = F.sum(F.col("known") + F.col("times") * F.coalesce("pieces", F.lit(0)))
-    return found.groupBy("doc_id", "key", "n_bytes").agg(total.alias("n_tokens")).select("doc_id", "n_bytes", "n_tokens")
+    summed = found.groupBy("doc_id", "key", "n_bytes").agg(total.alias("n_tokens"), F.count_if(F.col("times") == 0).alias("copies"))
+    each = summed.withColumn("n_tokens", F.expr("n_tokens div copies")).withColumn("copy", F.explode(F.expr("array_repeat(0, int(copies))")))
+    return each.select("doc_id", "n_bytes", "n_tokens")

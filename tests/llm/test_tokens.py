@@ -30,6 +30,14 @@ def test_counts_equal_the_library(docs, texts, name):
     assert got == {i: (len((t or "").encode()), len(tokenizer(spec).encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
 
 
+def test_repeated_rows_are_counted_one_by_one(spark):
+    spec = tokenizer_json("byte_bpe_50k.json")
+    rows = [(1, "some text here"), (1, "some text here"), (1, "another"), (None, ""), (None, None), (2, "xyzzy"), (2, "xyzzy"), (2, "xyzzy")]
+    got = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), spec, head=2).collect()
+    want = [(i or 0, len(t or ""), len(tokenizer(spec).encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in got) == sorted(want)
+
+
 def test_encoding_equals_the_library_and_decodes_to_the_text(docs, texts):
     spec = tokenizer_json("byte_bpe_50k.json")
     for r in bpe_codec.decode(bpe_codec.encode(docs, spec), spec).collect():

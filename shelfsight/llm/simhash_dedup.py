@@ -54,15 +54,17 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep`` (long) and ``bits``, the fingerprint as a signed long, of every row."""
+    kept = ["doc_id", *keep]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             bits = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(bits)], [*kept, "bits"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *keep, "text")
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in [*kept, "bits"]))
 
 
 def grid_cells(bits: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
@@ -126,19 +128,35 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     zero and links like any other. Rows that repeat an id get a row each; a
     null id is never a group's smallest unless the group has no other.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    return _grouped(fingerprints(docs, shingle_words), max_bits).select("doc_id", "bits", "component_id")
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Adds to rows with ``doc_id`` and ``bits`` their ``component``, a number of the group, and its ``component_id``."""
+    prints = stored(prints, "fingerprints")
     first = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "fingerprints")
     near = connected_components(near_fingerprints(first, max_bits))
     groups = first.join(near, F.col("bits") == F.col("node"), "left").withColumn("component", F.coalesce("component", "bits"))
     ids = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    member = groups.select(F.col("bits").alias("_bits"), "component").join(ids, "component").select("_bits", "component_id")
-    return prints.join(member, F.col("bits") == F.col("_bits")).select("doc_id", "bits", "component_id")
+    member = groups.select(F.col("bits").alias("_bits"), "component").join(ids, "component").select("_bits", "component", "component_id")
+    return prints.join(member, F.col("bits") == F.col("_bits")).drop("_bits")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near-duplicates: of each group the document with the smallest ``doc_id`` stays."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    gone = groups.where("doc_id > component_id or (doc_id is null and component_id is not null)").select(F.col("doc_id").alias("_gone")).distinct()
-    rows = docs.select(F.struct("*").alias("_row"))
-    left = rows.join(gone, F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_gone")), "left_anti")
-    return left.select("_row.*")
+    """``docs`` without near-duplicates: exactly one row of each group stays.
+
+    It is the one with the smallest ``doc_id``, null being the largest, then
+    the one with the smallest hash of its text, and any one of rows that
+    repeat both.
+    """
+    key = F.xxhash64("text")
+    grouped = _grouped(fingerprints(docs.select("doc_id", "text", key.alias("text_key")), shingle_words, ("text_key",)), max_bits)
+    members = stored(grouped.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("copies")), "members")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = stored(members.groupBy(F.col("component").alias("_component")).agg(F.min(place).alias("first")), "members")
+    again = members.join(first, F.col("component") == F.col("_component")).withColumn("stays", place.eqNullSafe(F.col("first")))
+    again = again.where("not stays or copies > 1").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "stays")
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), key.alias("_text"))
+    same = F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_key"))
+    one = rows.join(again.where("stays"), same, "left_semi").dropDuplicates(["_id", "_text"])
+    return rows.join(again, same, "left_anti").union(one).select("_row.*")

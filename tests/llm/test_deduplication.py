@@ -82,6 +82,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash_dedup.keep_one_of_each(_docs(spark, [])).count() == 0
 
 
+def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(200)) for w in ("red", "green", "blue", "grey"))
+    rows = [(1, one), (None, one), (None, two), (2, one), (2, three), (5, four), (5, four), (6, four), (None, "x y z"), (None, "x y z")]
+    kept = simhash_dedup.keep_one_of_each(_docs(spark, rows)).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(one, 1), (two, 0), (three, 2), (four, 5), ("x y z", 0)])
+
+
 def test_later_copies_of_a_line_go_and_are_reported(spark):
     line = "this very line stands in more than one document"
     rows = [(2, f"A start.\n{line.upper()}  \nAn end."), (1, f"{line}\nshort line"), (3, line), (4, None), (5, ""), (6, "short line"), (7, f"x\n{line}\n{line}")]

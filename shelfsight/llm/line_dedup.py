@@ -1,20 +1,24 @@
 """Removal of lines and parts of lines that repeat across a corpus.
 
 A passage is often copied into the middle of other text, so lines are cut
-into sentences. Every sentence is normalised (lower case, white space as
+into sentences, and long sentences after words that their own hash chooses,
+which are the same words wherever the passage stands. Every piece is normalised (lower case, white space as
 single spaces) and reduced to a 128-bit digest. Digests are grouped over the
-whole corpus; the earliest sentence of each group stays, by document id and
+whole corpus; the earliest piece of each group stays, by document id and
 then by position, and all later ones go. What was removed is reported with its
 offsets in the original text.
 
-Short sentences repeat by chance. They are told apart by their neighbours in
-the line: one goes only where it repeats together with the words around it.
+Short pieces repeat by chance. They are told apart by their neighbours: a short
+sentence in its line, a short line among the short lines around it and a part
+of a sentence in its sentence go only where they repeat together with the words
+around them. In scripts without spaces, two characters count as a word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,10 +28,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from shelfsight.llm.common import stored, text_slices
 
-#: Fewer words (headings, list items, greetings) repeat by chance; shorter lines always stay.
+#: Fewer words (headings, list items, greetings) repeat by chance. Parts of sentences must repeat with twice as many.
 MIN_WORDS = 8
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=\S)")
+#: One word in so many ends a part of a long sentence.
+PART_WORDS = 8
+
+#: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=\S)|(?<=[。！？])(?=\S)")
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(r"\S+\s*")
+_WORD_OR_CHARACTER = re.compile(rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
 
 UNITS = "doc_id long, text_key long, start int, stop int, high long, low long"
 SPAN = StructType().add("start", IntegerType()).add("stop", IntegerType())
@@ -37,26 +50,82 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def sentences(line: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, str]]:
-    """Start, stop and identity of each sentence of a line; none if the line has fewer than ``min_words`` words.
+@lru_cache(maxsize=1 << 18)
+def _ends_part(word: str) -> bool:
+    return xxhash.xxh3_64_intdigest(word) % PART_WORDS == 0
 
-    A shorter sentence is known by its own words, those before it and, near
-    the start of the line, those after it, ``min_words`` or more in all.
-    """
-    bounds = [0, *(m.end() for m in _SENTENCE_END.finditer(line)), len(line)]
-    split = [line[a:b].lower().split() for a, b in zip(bounds, bounds[1:])]
-    for i, words in enumerate(split):
-        first, last, n = i, i, len(words)
-        while n < min_words and first > 0:
+
+def _words(text: str) -> tuple[list[str], int]:
+    """The words of a text, in scripts without spaces its characters, and its length in words."""
+    if text.isascii() or not (characters := len(_CHARACTER.findall(text))):
+        found = text.lower().split()
+        return found, len(found)
+    found = [w.strip().lower() for w in _WORD_OR_CHARACTER.findall(text)]
+    return found, len(found) - characters // 2
+
+
+def _known_by(split: list[list[str]], lengths: list[int], least: int) -> Iterator[str]:
+    """Identity of each piece: its own words, those before it and, near the start, those after it, ``least`` or more in all."""
+    for i, n in enumerate(lengths):
+        first = last = i
+        while n < least and first > 0:
             first -= 1
-            n += len(split[first])
-        while n < min_words and last + 1 < len(split):
+            n += lengths[first]
+        while n < least and last + 1 < len(split):
             last += 1
-            n += len(split[last])
-        if n < min_words:
-            return
+            n += lengths[last]
         known_by = " ".join([w for part in split[first : last + 1] for w in part])
-        yield bounds[i], bounds[i + 1], known_by if first == last else f"{known_by}\n{i - first}"
+        yield known_by if first == last else f"{known_by}\n{i - first}"
+
+
+def _parts(sentence: str, words: list[str], least: int) -> Iterator[tuple[int, int, str]]:
+    """Start, stop and identity of the parts of a long sentence.
+
+    Wording that comes again within the sentence is its own, so each time has an identity of its own.
+    """
+    # Stretches of one word over and over hold no other place to cut.
+    cuts = [i for i, (v, w) in enumerate(zip(words, words[1:]), 1) if v == w or _ends_part(v)]
+    if not cuts:
+        yield 0, len(sentence), " ".join(words)
+        return
+    ends = [m.end() for m in _WORD.finditer(sentence)]
+    if len(ends) != len(words):
+        ends = [m.end() for m in _WORD_OR_CHARACTER.finditer(sentence)]
+    bounds = [0, *(ends[i - 1] for i in cuts), len(sentence)]
+    split = [words[a:b] for a, b in zip([0, *cuts], [*cuts, len(words)])]
+    lengths = [len(w) if sentence.isascii() else _words(sentence[a:b])[1] for w, a, b in zip(split, bounds, bounds[1:])]
+    times: dict[str, int] = {}
+    for start, stop, known_by in zip(bounds, bounds[1:], _known_by(split, lengths, least)):
+        times[known_by] = n = times.get(known_by, 0) + 1
+        yield start, stop, known_by if n == 1 else f"{known_by}\n\n{n}"
+
+
+def pieces(text: str, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, str]]:
+    """Start, stop and identity of each sentence, part of a long sentence, and short line among others of ``min_words`` words in all."""
+    at, short = 0, []
+    for line in text.split("\n"):
+        bounds = [0, *(m.end() for m in _SENTENCE_END.finditer(line)), len(line)]
+        split, lengths = zip(*(_words(line[a:b]) for a, b in zip(bounds, bounds[1:])))
+        if sum(lengths) < min_words:
+            if any(lengths):
+                short.append((at, at + len(line), [w for words in split for w in words], sum(lengths)))
+        else:
+            yield from _short_lines(short, min_words)
+            short = []
+            for a, b, words, n, known_by in zip(bounds, bounds[1:], split, lengths, _known_by(split, lengths, min_words)):
+                if n < 2 * min_words:
+                    yield at + a, at + b, known_by
+                else:
+                    for start, stop, part in _parts(line[a:b], words, 2 * min_words):
+                        yield at + a + start, at + a + stop, part
+        at += len(line) + 1
+    yield from _short_lines(short, min_words)
+
+
+def _short_lines(lines: list[tuple[int, int, list[str], int]], min_words: int) -> Iterator[tuple[int, int, str]]:
+    if sum(n for *_, n in lines) >= min_words:
+        starts, stops, split, lengths = zip(*lines)
+        yield from zip(starts, stops, _known_by(split, lengths, min_words))
 
 
 def _units(min_words: int):
@@ -65,14 +134,11 @@ def _units(min_words: int):
         for part, texts in text_slices(batches):
             rows, starts, stops, digests = [], [], [], []
             for row, text in enumerate(texts):
-                at = 0
-                for line in text.split("\n"):
-                    for start, stop, known_by in sentences(line, min_words):
-                        rows.append(row)
-                        starts.append(at + start)
-                        stops.append(at + stop)
-                        digests.append(xxhash.xxh3_128_digest(known_by))
-                    at += len(line) + 1
+                for start, stop, known_by in pieces(text, min_words):
+                    rows.append(row)
+                    starts.append(start)
+                    stops.append(stop)
+                    digests.append(xxhash.xxh3_128_digest(known_by))
             halves = pa.Array.from_buffers(pa.int64(), 2 * len(rows), [None, pa.py_buffer(b"".join(digests))])
             ids, keys = part["doc_id"].take(pa.array(rows, pa.int64())), part["text_key"].take(pa.array(rows, pa.int64()))
             even = pa.array(range(0, 2 * len(rows), 2), pa.int64())
@@ -83,12 +149,12 @@ def _units(min_words: int):
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every sentence to remove: ``doc_id``, ``text_key`` (hash of its text), ``start`` and ``stop`` in characters."""
+    """Every piece to remove: ``doc_id``, ``text_key`` (hash of its text), ``start`` and ``stop`` in characters."""
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text")).alias("text_key"), "text")
     units = keyed.where("text is not null").mapInArrow(_units(min_words), UNITS)
     place = F.struct("doc_id", "text_key", "start")
     first = units.groupBy(F.col("high").alias("h"), F.col("low").alias("l")).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    first = stored(first.drop("last"), "lines")  # joined on its own, Spark can split a sentence that very many documents hold
+    first = stored(first.drop("last"), "lines")  # joined on its own, Spark can split a piece that very many documents hold
     again = units.join(first, (F.col("high") == F.col("h")) & (F.col("low") == F.col("l")))
     return again.where(place != F.col("first")).select("doc_id", "text_key", "start", "stop")
 
@@ -117,7 +183,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     Needs the columns ``doc_id`` and ``text``; all other columns pass through
     untouched. Adds ``removed``, an array of the (start, stop) character
     offsets that each removed stretch had in the original text, empty where the
-    text is unchanged. Lines of fewer than ``min_words`` words always stay.
+    text is unchanged. Lines of fewer than ``min_words`` words stay unless they
+    repeat together with the short lines around them.
 
     A null text stays null and an empty one empty. A document made of
     repeats only keeps its row, with an empty text. A null ``doc_id`` ranks

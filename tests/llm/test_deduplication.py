@@ -106,3 +106,17 @@ def test_a_passage_inside_other_lines_goes_with_its_short_sentences(spark):
     assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "Another text begins. Yes. It ends.", 3: rows[2][1], 4: "Unrelated words\nNo. More of them follow here until the very end."}
     start = rows[1][1].index(passage)
     assert [tuple(s) for s in got[2].removed] == [(start, start + len(passage) + 1)]
+
+
+def test_passages_in_long_sentences_short_lines_and_unspaced_scripts_go(spark):
+    passage = " ".join(f"word{i * i % 97}x{i}" for i in range(80))
+    listed = "\n".join(f"item {i} of the list" for i in range(6))
+    chinese = "今天我们在图书馆里读了一本关于古代历史的书"
+    rows = [(1, f"It begins {passage} and ends"), (2, f"Another start with {passage} then other words"), (3, passage.replace("word0x0", "changed"))]
+    rows += [(4, f"First\n{listed}"), (5, f"{listed}\nLast"), (6, f"{chinese}。"), (7, f"你好。{chinese}。"), (8, "你好。")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    assert all(got[i] == rows[i - 1][1] for i in (1, 4, 6, 8))
+    assert got[2].startswith("Another start with") and got[2].endswith("then other words")
+    assert len(got[2].split()) < 50 and len(got[3].split()) < 50
+    assert len(got[5].split("\n")) <= 3 and got[5].endswith("Last")
+    assert got[7] == "你好。"

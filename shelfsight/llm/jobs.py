@@ -10,6 +10,7 @@ from shelfsight.llm import (
     fingerprints,
     language_id,
     line_dedup,
+    long_repeats,
     ngram_lm,
     packing,
     page_text,
@@ -85,3 +86,11 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ngram_lm.learn_words(docs)
     scores = ngram_lm.score(docs, model, stored(ngram_lm.count_pairs(docs, model), "pairs"))
     return scores.withColumn("perplexity", F.exp(-F.col("log_score") / F.nullif("n_words", F.lit(0))))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes because it stands elsewhere too, and a digest of what is left."""
+    found = long_repeats.remove_long_repeats(read(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    n_spans = F.size("removed").cast("long")
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), n_spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Valid panel date text: four-digit year, two-digit month and day.
-PANEL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PANEL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Valid form date text: four-digit year, month and day of one or two digits.
-FORM_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+FORM_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # A signed integer with optional surrounding whitespace.
 INTEGER_TEXT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # A signed decimal with optional fraction and exponent (already trimmed).

@@ -11,6 +11,8 @@ aggregates of the raw panel and are broadcast where they are joined.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,15 +153,19 @@ def _fact_values() -> list[Column]:
     ]
 
 
-def resolve_keys(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per key of the complete raw rows: the winning fact values and a conflict flag.
+# What decides between the rows of a key: the winner's amount and fingerprint, and the smallest
+# fingerprint at that amount (as its complement, so that both are maxima).
+RANKS = ["highest", "lowest"]
+
+
+def key_versions(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key of the complete raw rows: the winning values ``v`` and what they won by.
 
     A single aggregation per key, partially aggregated before the shuffle,
     with the arrays reduced to their stockout count and a fingerprint on
     the map side. Among a key's rows the largest ``sale_amount`` wins;
-    exact repeats share a fingerprint and collapse, so the key conflicts
-    only when rows with different fingerprints tie at the maximum, which
-    the largest and smallest fingerprint at that maximum reveal.
+    exact repeats share a fingerprint and collapse. Versions of several
+    deliveries can be merged later on (``merged_versions``).
 
     ``cluster_by_series`` hash-partitions by (store_id, product_id) instead,
     which also clusters the key, so a following per-series window needs no
@@ -179,12 +185,23 @@ def resolve_keys(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[st
         rows = rows.repartition("store_id", "product_id")
     high = F.struct(F.col("amount").alias("a"), F.col("fp").alias("h"))
     low = F.struct(F.col("amount").alias("a"), F.bitwise_not(F.col("fp")).alias("n"))
-    per_key = rows.groupBy(*KEY).agg(
-        F.max_by("v", high).alias("v"), F.max(high).alias("hi"), F.max(low).alias("lo")
-    )
-    # The largest and the smallest fingerprint among rows at the top amount differ only on a tie.
-    conflict = F.col("hi.h") != F.bitwise_not(F.col("lo.n"))
-    return per_key.select(*KEY, "v", conflict.alias("conflict"))
+    return rows.groupBy(*KEY).agg(F.max_by("v", high).alias("v"), F.max(high).alias("highest"), F.max(low).alias("lowest"))
+
+
+def merged_versions(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Key versions as if the raw rows of both had been resolved together."""
+    both = first.unionByName(second).groupBy(*KEY)
+    return both.agg(F.max_by("v", "highest").alias("v"), *[F.max(c).alias(c) for c in RANKS])
+
+
+def unresolved() -> Column:
+    """Whether different rows tie at a key's top amount: then the largest and the smallest fingerprint there differ."""
+    return F.col("highest.h") != F.bitwise_not(F.col("lowest.n"))
+
+
+def resolve_keys(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key of the complete raw rows: the winning fact values and a conflict flag."""
+    return key_versions(raw, cluster_by_series, keep).select(*KEY, "v", unresolved().alias("conflict"))
 
 
 def fact_daily_sales(raw: DataFrame, cluster_by_series: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -212,16 +229,28 @@ def quarantine(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     return missing.unionByName(ties).drop("dt_date")
 
 
-def _mode(raw: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
-    """Per key, the value (tuple) carried by most rows; ties go to the smallest value."""
-    present = F.lit(True)
-    for c in value_cols:
-        present = present & F.col(c).isNotNull()
-    counts = raw.filter(F.col(key).isNotNull() & present).groupBy(key, *value_cols).count()
+def _value_counts(raw: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """How many raw rows carry each complete value (tuple) of a key."""
+    present = reduce(Column.__and__, [F.col(c).isNotNull() for c in (key, *values)])
+    return raw.filter(present).groupBy(key, *values).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _most_common(counts: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Per key, the value (tuple) that most rows carry; ties go to the smallest value."""
     # Largest count first, then smallest value: negate the value columns in the ordering struct.
-    order = F.struct(F.col("count"), *[(-F.col(c)).alias(f"neg_{c}") for c in value_cols])
-    best = counts.groupBy(key).agg(F.max_by(F.struct(*value_cols), order).alias("v"))
-    return best.select(key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+    order = F.struct(F.col("rows"), *[(-F.col(c)).alias(f"neg_{c}") for c in values])
+    best = counts.groupBy(key).agg(F.max_by(F.struct(*values), order).alias("v"))
+    return best.select(key, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def path_counts(raw: DataFrame) -> DataFrame:
+    """How many raw rows file a product under each four-level path."""
+    return _value_counts(raw, "product_id", HIERARCHY)
+
+
+def city_counts(raw: DataFrame) -> DataFrame:
+    """How many raw rows place a store in each city."""
+    return _value_counts(raw, "store_id", ["city_id"])
 
 
 def product_paths(raw: DataFrame) -> DataFrame:
@@ -230,26 +259,29 @@ def product_paths(raw: DataFrame) -> DataFrame:
     Joined with a left join, this equals an inner join to ``dim_product`` for
     rows of the fact, without recomputing the fact's product list.
     """
-    return _mode(raw, "product_id", HIERARCHY)
-
-
-def store_cities(raw: DataFrame) -> DataFrame:
-    """Per store in the raw panel, the city most of its rows carry."""
-    return _mode(raw, "store_id", ["city_id"])
+    return _most_common(path_counts(raw), "product_id", HIERARCHY)
 
 
 def dim_store(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Stores of the fact with the city most of their raw rows carry."""
-    stores = fact.select("store_id").distinct()
-    return stores.join(_mode(raw, "store_id", ["city_id"]), "store_id", "left").select("store_id", "city_id")
+    return dim_store_of(city_counts(raw), fact)
 
 
 def dim_product(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Products of the fact with the four-level path most of their complete raw rows carry."""
-    products = fact.select("product_id").distinct()
-    return products.join(_mode(raw, "product_id", HIERARCHY), "product_id", "left").select(
-        "product_id", *HIERARCHY
-    )
+    return dim_product_of(path_counts(raw), fact)
+
+
+def dim_store_of(cities: DataFrame, fact: DataFrame) -> DataFrame:
+    """The store dimension from ``city_counts``, which may come from several deliveries."""
+    counts = cities.groupBy("store_id", "city_id").agg(F.sum("rows").alias("rows"))
+    return fact.select("store_id").distinct().join(_most_common(counts, "store_id", ["city_id"]), "store_id", "left")
+
+
+def dim_product_of(paths: DataFrame, fact: DataFrame) -> DataFrame:
+    """The product dimension from ``path_counts``, which may come from several deliveries."""
+    counts = paths.groupBy("product_id", *HIERARCHY).agg(F.sum("rows").alias("rows"))
+    return fact.select("product_id").distinct().join(_most_common(counts, "product_id", HIERARCHY), "product_id", "left")
 
 
 def missing_dimension_rows(fact: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

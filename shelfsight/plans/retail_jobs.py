@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.operators import analytics, features, forecast, quality, recovery, replenishment, warehouse
+from shelfsight.plans import panel_tables
 from shelfsight.sources import sinks
+from shelfsight.sources.published import Publication, input_version
 from shelfsight.sources.tables import read_as_stored, read_table
 from shelfsight.sources.workspace import new_run_dir
 
@@ -26,72 +28,52 @@ def raw_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.fact_daily_sales(raw_train(spark, data_dir))
+    """The published daily sales fact."""
+    return panel_tables.fact_of(panel_tables.star_schema(spark, data_dir))
 
 
 def dimensions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    raw = raw_train(spark, data_dir)
-    f = warehouse.fact_daily_sales(raw)
-    return f, warehouse.dim_store(raw, f), warehouse.dim_product(raw, f)
+    """The published fact, stores and products."""
+    star = panel_tables.star_schema(spark, data_dir)
+    return panel_tables.fact_of(star), star.table(panel_tables.STORES), star.table(panel_tables.PRODUCTS)
 
 
-def feature_rows(spark: SparkSession, data_dir: str, keep_frame_totals: bool = False) -> DataFrame:
-    f = warehouse.fact_daily_sales(raw_train(spark, data_dir), cluster_by_series=True)
-    return features.feature_table(f, keep_frame_totals=keep_frame_totals)
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published features."""
+    return panel_tables.feature_tables(spark, data_dir).table("feature_table").select(*features.FEATURE_COLUMNS)
 
 
 def recs_internal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from the rolling-mean stand-in forecast, with exact frame totals kept."""
-    raw = raw_train(spark, data_dir)
-    f = warehouse.fact_daily_sales(raw, cluster_by_series=True)
-    feats = features.feature_table(f, keep_frame_totals=True)
-    _, test = features.time_split(feats)
-    preds = forecast.rolling_mean_predictions(test)
-    return forecast.recommendations(preds, warehouse.product_paths(raw), how="left")
+    _, test = features.time_split(panel_tables.feature_tables(spark, data_dir).table("feature_table"))
+    products = panel_tables.star_schema(spark, data_dir).table(panel_tables.PRODUCTS)
+    return forecast.recommendations(forecast.rolling_mean_predictions(test), products, how="left")
 
 
 # Loading and the star schema
 
 
 def retail_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw train and eval tables written, then reconciled against what was read."""
-    out = new_run_dir(spark, "retail_load")
-    reports = []
-    for source, table in (("train", "retail_train"), ("eval", "retail_eval")):
-        raw = read_table(spark, data_dir, table)
-        path = f"{out}/raw_{source}"
-        sinks.save_table(warehouse.typed_panel(raw), path)
-        written = spark.read.parquet(path)
-        sinks.require_same_count(raw, written, f"raw {source}")
-        reports.append(warehouse.load_report(raw, source))
-    return reports[0].unionByName(reports[1])
+    """Typed raw train and eval tables published in place of the last load, and reconciled against what was read."""
+    raw = {source: read_table(spark, data_dir, f"retail_{source}") for source in ("train", "eval")}
+
+    def write(folder: str) -> None:
+        for source, rows in raw.items():
+            path = sinks.save_table(warehouse.typed_panel(rows), f"{folder}/raw_{source}")
+            sinks.require_same_count(rows, spark.read.parquet(path), f"raw {source}")
+
+    Publication(spark, "raw_panels", data_dir).replace(input_version(spark, data_dir, ["retail_train", "retail_eval"]), write)
+    return warehouse.load_report(raw["train"], "train").unionByName(warehouse.load_report(raw["eval"], "eval"))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact, dimensions and quarantine written; returns the fact as written."""
-    out = new_run_dir(spark, "star_schema")
-    raw = raw_train(spark, data_dir)
-    resolved = warehouse.resolve_keys(raw)
-    sinks.save_table(resolved, f"{out}/resolved_keys")
-    resolved = spark.read.parquet(f"{out}/resolved_keys")
-    f = resolved.filter(~F.col("conflict")).select(*warehouse.KEY, "v.*")
-    sinks.save_table(f, f"{out}/fact_daily_sales", sort_by=warehouse.KEY)
-    written = spark.read.parquet(f"{out}/fact_daily_sales")
-    sinks.save_table(warehouse.quarantine(raw, resolved), f"{out}/fact_quarantine")
-    sinks.save_table(warehouse.dim_store(raw, written), f"{out}/dim_store")
-    sinks.save_table(warehouse.dim_product(raw, written), f"{out}/dim_product")
-    missing = warehouse.missing_dimension_rows(
-        written, spark.read.parquet(f"{out}/dim_store"), spark.read.parquet(f"{out}/dim_product")
-    )
-    if missing.limit(1).count() > 0:
-        raise ValueError("fact rows without a store or product in the dimensions")
-    return written
+    """Fact, dimensions and quarantine published; returns the fact as written."""
+    return panel_tables.fact_of(panel_tables.build_star_schema(spark, data_dir))
 
 
 def fact_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw train rows kept out of the fact, with the reason."""
-    raw = raw_train(spark, data_dir)
-    return warehouse.quarantine(raw, warehouse.resolve_keys(raw))
+    return panel_tables.star_schema(spark, data_dir).table(panel_tables.QUARANTINE).drop("delivery")
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +282,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = raw_train(spark, data_dir)
-    return analytics.category_performance(warehouse.fact_daily_sales(raw), warehouse.product_paths(raw), how="left")
+    rows, _, products = dimensions(spark, data_dir)
+    return analytics.category_performance(rows, products, how="left")
 
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,18 +340,12 @@ def demand_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table written, exported in series order, coverage reported; returns the table."""
-    out = new_run_dir(spark, "features")
-    feats = feature_rows(spark, data_dir).select(*features.FEATURE_COLUMNS)
-    sinks.save_table(feats, f"{out}/feature_table")
-    written = spark.read.parquet(f"{out}/feature_table")
-    sinks.export_sorted_parquet(written, f"{out}/export", warehouse.KEY)
-    sinks.save_table(features.feature_coverage(written), f"{out}/coverage")
-    return written
+    """Feature table published in key order, with its coverage; returns the table."""
+    return panel_tables.build_features(spark, data_dir).table("feature_table").select(*features.FEATURE_COLUMNS)
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_coverage(feature_rows(spark, data_dir))
+    return panel_tables.feature_tables(spark, data_dir).table("coverage")
 
 
 def time_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,8 +366,7 @@ def trained_model(spark: SparkSession, data_dir: str, **params):
     path = model_store_path(spark, data_dir, "demand_forest", ["retail_train"], {**defaults, **params})
     if sinks.path_exists(spark, f"{path}/complete/_SUCCESS"):
         return path, forecast.load_model(f"{path}/model")
-    # Training passes over its input once per level of the trees, so the features are written first.
-    train, _ = features.time_split(_published(spark, feature_rows(spark, data_dir), "training_features"))
+    train, _ = features.time_split(feature_rows(spark, data_dir))
     model = forecast.train_forecaster(train, **params)
     forecast.save_model(model, f"{path}/model")
     sinks.save_table(spark.range(1), f"{path}/complete")  # last, so a model saved in part is never taken for whole
@@ -401,7 +376,7 @@ def trained_model(spark: SparkSession, data_dir: str, **params):
 def demand_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse the stored fit), write importances and test metrics; returns the metrics."""
     path, model = trained_model(spark, data_dir)
-    train, test = features.time_split(_published(spark, feature_rows(spark, data_dir), "training_features"))
+    train, test = features.time_split(feature_rows(spark, data_dir))
     preds = forecast.predict_demand(model, test)
     m = forecast.forecast_metrics(preds)
     counts = train.agg(F.count(F.lit(1)).alias("train_rows"))

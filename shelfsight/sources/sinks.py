@@ -28,10 +28,6 @@ def complete_table(df: DataFrame, path: str) -> None:
     save_table(df, path, mode="append")
 
 
-def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def export_sorted_parquet(df: DataFrame, path: str, keys: list[str]) -> str:
     """Snappy Parquet ordered by ``keys``: range-partitioned, each file sorted, files in key order."""
     df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").option(
@@ -53,13 +49,28 @@ def require_same_count(read: DataFrame, written: DataFrame, what: str) -> None:
         raise ValueError(f"{what}: read {a} rows but wrote {b}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, hadoop_path = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()] if fs.exists(hadoop_path) else []
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create an empty file as the last step of a job that writes several tables."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path).close()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of every file under ``paths`` (identifies an input version)."""
     jvm = spark.sparkContext._jvm

@@ -85,6 +85,11 @@ def feature_table(fact: DataFrame, keep_frame_totals: bool = False) -> DataFrame
     return fact.select(*cols)
 
 
+def with_target_day(rows: DataFrame) -> DataFrame:
+    """Feature rows with ``target_day``, the day that their target is the sales of; NULL on a series' last row."""
+    return rows.withColumn("target_day", F.lead("dt", 1).over(series_window()))
+
+
 def feature_coverage(features: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Rows, series, and per feature its non-NULL count and share (one aggregation pass)."""
     cols = cols or [c for c in FEATURE_COLUMNS if c not in FACT_COLUMNS]

@@ -109,8 +109,11 @@ def feature_importance(model: PipelineModel) -> DataFrame:
     )
 
 
+PREDICTION_COLUMNS = ["store_id", "product_id", "dt", "actual_sales", "predicted_sales", "stockout_risk"]
+
+
 def predict_demand(model: PipelineModel, test: DataFrame) -> DataFrame:
-    """Per test row: next-day actual, the model's prediction and the rule-based risk."""
+    """Per test row: next-day actual, the model's prediction, the rule-based risk and the two signals behind it."""
     scored = model.transform(model_inputs(test))
     return scored.select(
         "store_id",
@@ -119,6 +122,8 @@ def predict_demand(model: PipelineModel, test: DataFrame) -> DataFrame:
         F.col("label").alias("actual_sales"),
         F.col("prediction").alias("predicted_sales"),
         stockout_risk(F.col("rolling_7_stockout_days"), F.col("rolling_7_mean")).alias("stockout_risk"),
+        "rolling_7_stockout_days",
+        "rolling_7_mean",
     )
 
 

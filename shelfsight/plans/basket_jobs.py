@@ -137,9 +137,7 @@ def department_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shelfsight.operators import replenishment
-
-    product_recs = replenishment.product_recommendations(retail_jobs.recs_internal(spark, data_dir))
+    product_recs = retail_jobs.product_recommendations(spark, data_dir)
     return basket.unified_intelligence(product_recs, basket.department_signals(behavior(spark, data_dir)))
 
 

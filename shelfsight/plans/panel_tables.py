@@ -124,6 +124,15 @@ def extend_panel(spark: SparkSession, data_dir: str, star: Run, known: Run, deli
     return new_star, new_features, new_features.table("changes")
 
 
+def extended_panel(spark: SparkSession, data_dir: str, delivery: str = "retail_eval") -> tuple[Run, Run]:
+    """Published star schema and features of both deliveries, extended if there are none of this version."""
+    version = input_version(spark, data_dir, [FIRST, delivery])
+    star, known = (Publication(spark, name, data_dir).of_version(version) for name in ("star_schema", "features"))
+    if star and known:
+        return star, known
+    return extend_panel(spark, data_dir, star_schema(spark, data_dir), feature_tables(spark, data_dir), delivery)[:2]
+
+
 def panel_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later week's delivery to the published panel; the feature rows that it adds, changes or removes."""
     return extend_panel(spark, data_dir, star_schema(spark, data_dir), feature_tables(spark, data_dir), "retail_eval")[2]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsight.operators import analytics, features, forecast, quality, recovery, replenishment, warehouse
-from shelfsight.plans import panel_tables
+from shelfsight.plans import dashboard, demand_model, panel_tables
 from shelfsight.sources import sinks
 from shelfsight.sources.published import Publication, input_version
 from shelfsight.sources.tables import read_as_stored, read_table
@@ -44,10 +44,8 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recs_internal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations from the rolling-mean stand-in forecast, with exact frame totals kept."""
-    _, test = features.time_split(panel_tables.feature_tables(spark, data_dir).table("feature_table"))
-    products = panel_tables.star_schema(spark, data_dir).table(panel_tables.PRODUCTS)
-    return forecast.recommendations(forecast.rolling_mean_predictions(test), products, how="left")
+    """The published recommendations, with the exact totals behind them."""
+    return dashboard.published(spark, data_dir).table(dashboard.DETAILS)
 
 
 # Loading and the star schema
@@ -352,35 +350,13 @@ def time_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.time_split_report(feature_rows(spark, data_dir))
 
 
-def trained_model(spark: SparkSession, data_dir: str, **params):
-    """The fitted forest for these inputs, trained once and kept in the workspace model store."""
-    from shelfsight.sources.models import model_store_path
-
-    import inspect
-
-    defaults = {
-        k: v.default
-        for k, v in inspect.signature(forecast.train_forecaster).parameters.items()
-        if v.default is not inspect.Parameter.empty
-    }
-    path = model_store_path(spark, data_dir, "demand_forest", ["retail_train"], {**defaults, **params})
-    if sinks.path_exists(spark, f"{path}/complete/_SUCCESS"):
-        return path, forecast.load_model(f"{path}/model")
-    train, _ = features.time_split(feature_rows(spark, data_dir))
-    model = forecast.train_forecaster(train, **params)
-    forecast.save_model(model, f"{path}/model")
-    sinks.save_table(spark.range(1), f"{path}/complete")  # last, so a model saved in part is never taken for whole
-    return path, forecast.load_model(f"{path}/model")
-
-
 def demand_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or reuse the stored fit), write importances and test metrics; returns the metrics."""
-    path, model = trained_model(spark, data_dir)
+    path = demand_model.trained(spark, data_dir)
+    model = demand_model.model_of(path)
     train, test = features.time_split(feature_rows(spark, data_dir))
-    preds = forecast.predict_demand(model, test)
-    m = forecast.forecast_metrics(preds)
-    counts = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    result = counts.crossJoin(m).select(
+    m = forecast.forecast_metrics(forecast.predict_demand(model, test))
+    result = spark.read.parquet(f"{path}/training").crossJoin(m).select(
         "train_rows", F.col("rows").alias("test_rows"), "mae", "rmse", "r2", "mape_pct"
     )
     out = new_run_dir(spark, "forecast_training")
@@ -390,33 +366,29 @@ def demand_forecast_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = trained_model(spark, data_dir)
-    return forecast.feature_importance(model)
+    return forecast.feature_importance(demand_model.model_of(demand_model.trained(spark, data_dir)))
 
 
-def forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the stored model; predictions written and exported as CSV."""
-    _, model = trained_model(spark, data_dir)
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored by the model in service; predictions written and exported as CSV."""
+    model = demand_model.model_of(demand_model.serving(spark, data_dir))
     _, test = features.time_split(feature_rows(spark, data_dir))
-    preds = forecast.predict_demand(model, test)
     out = new_run_dir(spark, "forecast_scoring")
-    sinks.save_table(preds, f"{out}/predictions")
-    written = spark.read.parquet(f"{out}/predictions")
-    sinks.export_csv(written, f"{out}/predictions_csv")
+    written = spark.read.parquet(sinks.save_table(forecast.predict_demand(model, test), f"{out}/predictions"))
+    sinks.export_csv(written.select(*forecast.PREDICTION_COLUMNS), f"{out}/predictions_csv")
     return written
 
 
+def forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scored(spark, data_dir).select(*forecast.PREDICTION_COLUMNS)
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_metrics(recs_internal(spark, data_dir))
 
 
 def replenishment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "recommendations")
-    recs = recs_internal(spark, data_dir).select(*forecast.RECS_COLUMNS)
-    sinks.save_table(recs, f"{out}/recommendations")
-    written = spark.read.parquet(f"{out}/recommendations")
-    sinks.export_csv(written, f"{out}/recommendations_csv")
-    return written
+    return _exported(spark, data_dir, "replenishment_recommendations")
 
 
 # Replenishment rollups and lookups
@@ -428,31 +400,31 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(f"{out}/{name}")
 
 
+def _exported(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A published table, also exported as CSV."""
+    rows = dashboard.published(spark, data_dir).table(name)
+    sinks.export_csv(rows, f"{new_run_dir(spark, name)}/csv")
+    return rows
+
+
 def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _published(spark, replenishment.business_kpis(recs_internal(spark, data_dir)), "business_kpis")
+    return dashboard.published(spark, data_dir).table("business_kpis")
 
 
 def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _published(
-        spark, replenishment.store_recommendations(recs_internal(spark, data_dir)), "store_recommendations"
-    )
+    return dashboard.published(spark, data_dir).table("store_recommendations")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _published(
-        spark, replenishment.product_recommendations(recs_internal(spark, data_dir)), "product_recommendations"
-    )
+    return dashboard.published(spark, data_dir).table("product_recommendations")
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    products = replenishment.product_recommendations(recs_internal(spark, data_dir))
-    return _published(spark, replenishment.category_summary(products), "category_summary")
+    return dashboard.published(spark, data_dir).table("category_summary")
 
 
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = _published(spark, replenishment.top_recommendations(recs_internal(spark, data_dir)), "top_recommendations")
-    sinks.export_csv(top, new_run_dir(spark, "top_recommendations_csv"))
-    return top
+    return _exported(spark, data_dir, "top_recommendations")
 
 
 def urgent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,20 +432,14 @@ def urgent_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replenishment.store_leaderboard(replenishment.store_recommendations(recs_internal(spark, data_dir)))
+    return replenishment.store_leaderboard(store_recommendations(spark, data_dir))
 
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven leaderboards of stores, products, categories and series in one table."""
-    recs = recs_internal(spark, data_dir)
-    products = _published(spark, replenishment.product_recommendations(recs), "product_recommendations")
+    run = dashboard.published(spark, data_dir)
     _, test = features.time_split(feature_rows(spark, data_dir))
-    return replenishment.leaderboards(
-        _published(spark, replenishment.store_recommendations(recs), "store_recommendations"),
-        products,
-        replenishment.category_summary(products),
-        test,
-    )
+    return replenishment.leaderboards(*[run.table(n) for n in ("store_recommendations", "product_recommendations", "category_summary")], test)
 
 
 def status_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +449,7 @@ def status_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations from the trained forest's predictions, written with their CSV export, KPIs and rollups."""
-    scored = forecast_scoring(spark, data_dir)
+    scored = _scored(spark, data_dir)
     _, _, products = dimensions(spark, data_dir)
     recs = forecast.recommendations(scored, products, how="left").select(*forecast.RECS_COLUMNS)
     recs = _published(spark, recs, "model_recommendations")
@@ -512,11 +478,11 @@ def forecast_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replenishment.store_status(replenishment.store_recommendations(recs_internal(spark, data_dir)))
+    return replenishment.store_status(store_recommendations(spark, data_dir))
 
 
 def product_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replenishment.product_status(replenishment.product_recommendations(recs_internal(spark, data_dir)))
+    return replenishment.product_status(product_recommendations(spark, data_dir))
 
 
 def search_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,15 +40,41 @@ def core_measures(mean_name: str = "avg_sales_per_observation") -> list[Column]:
     ]
 
 
+def series_summary(fact: DataFrame) -> DataFrame:
+    """Rows, sales and stockouts of each store and product, from which coarser groups add up."""
+    return fact.groupBy("store_id", "product_id").agg(
+        _rows().alias("rows"),
+        F.sum("sale_amount").alias("sales"),
+        F.sum("total_stockout_hours").cast("long").alias("hours"),
+        F.count_if("stockout_flag").alias("stockouts"),
+        F.count_if(F.col("sale_amount") == 0).alias("zeros"),
+    )
+
+
+def summary_measures(mean_name: str = "avg_sales_per_observation") -> list[Column]:
+    """``core_measures`` of a group of series summaries."""
+    rows, sales = F.sum("rows"), F.sum("sales").cast("decimal(22,4)")
+    return [
+        decimal_sum(sales).alias("total_sales"),
+        exact_mean(sales, rows).alias(mean_name),
+        F.sum("hours").alias("total_stockout_hours"),
+        exact_pct(F.sum("stockouts"), rows).alias("stockout_rate_pct"),
+        F.coalesce(F.sum("zeros"), F.lit(0)).alias("zero_sales_observations"),
+    ]
+
+
 def overall_kpis(fact: DataFrame) -> DataFrame:
-    return fact.agg(
-        _rows().alias("observations"),
+    """Headline figures; ids are counted on one row per store and product, never on the fact's rows."""
+    series = series_summary(fact).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("observations"),
         F.count_distinct("store_id").alias("stores"),
         F.count_distinct("product_id").alias("products"),
-        F.count_distinct(F.struct("store_id", "product_id")).alias("store_product_pairs"),
-        F.count_distinct("dt").alias("days"),
-        *core_measures("average_daily_sales"),
+        _rows().alias("store_product_pairs"),
+        *summary_measures("average_daily_sales"),
     )
+    days = fact.select("dt").distinct().agg(F.count("dt").alias("days"))
+    first = ["observations", "stores", "products", "store_product_pairs"]
+    return series.crossJoin(days).select(*first, "days", *[c for c in series.columns if c not in first])
 
 
 def daily_trend(fact: DataFrame) -> DataFrame:
@@ -86,28 +112,18 @@ LEVELS = {
 
 
 def category_performance(fact: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Measures at all four hierarchy levels from one scan, each level grouped by its own id.
+    """Measures at all four hierarchy levels, each grouped by its own id.
 
-    The product dimension is one row per product and is broadcast. Each fact
-    row is fanned out to its four (level, id) groups, so the fact is read
-    and shuffled once for all levels.
+    The fact is summed up per store and product first; these few rows are
+    added up for each level.
     """
-    joined = fact.join(F.broadcast(products.select("product_id", *HIERARCHY)), "product_id", how)
-    levels = F.explode(
-        F.array(*[F.struct(F.lit(level).alias("level"), F.col(col).alias("category_id")) for level, col in LEVELS.items()])
-    )
-    long = joined.select(
-        levels.alias("g"), "product_id", "store_id", "sale_amount", "total_stockout_hours", "stockout_flag"
-    ).select("g.level", "g.category_id", "product_id", "store_id", "sale_amount", "total_stockout_hours", "stockout_flag")
-    return long.groupBy("level", "category_id").agg(
+    joined = series_summary(fact).join(products.select("product_id", *HIERARCHY), "product_id", how)
+    groups = [F.struct(F.lit(level).alias("level"), F.col(col).alias("category_id")) for level, col in LEVELS.items()]
+    return joined.select("*", F.inline(F.array(*groups))).groupBy("level", "category_id").agg(
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("store_id").alias("stores"),
-        _rows().alias("observations"),
-        decimal_sum(F.sum("sale_amount")).alias("total_sales"),
-        exact_mean(F.sum("sale_amount"), _rows()).alias("avg_sales_per_observation"),
-        F.sum("total_stockout_hours").cast("long").alias("total_stockout_hours"),
-        exact_pct(F.count_if("stockout_flag"), _rows()).alias("stockout_rate_pct"),
-        F.count_if(F.col("sale_amount") == 0).alias("zero_sales_observations"),
+        F.sum("rows").alias("observations"),
+        *summary_measures(),
     )
 
 

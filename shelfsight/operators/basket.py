@@ -3,9 +3,8 @@
 Order lines are the large input. They are de-duplicated with a partial
 aggregation on (order, product), joined to orders with a sort-merge join,
 and aggregated per product; the catalog tables are small and broadcast.
-Frequent itemsets come from Spark's distributed FP-Growth, which grows
-conditional trees per item partition instead of listing every pair of
-every basket. Rules are built from the itemset counts alone.
+Frequent names and pairs are counted directly, since rule mining cuts baskets
+to a few hundred names. Rules are built from the itemset counts alone.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,27 +175,25 @@ def _threshold(min_support: float) -> Fraction:
     return Fraction(str(min_support)).limit_denominator(10**9)
 
 
-def frequent_itemsets(transactions: DataFrame, min_support: float = 0.005, max_len: int = 2) -> DataFrame:
-    """Itemsets of up to ``max_len`` names whose share of transactions is at least ``min_support``.
+def frequent_itemsets(transactions: DataFrame, min_support: float = 0.005) -> DataFrame:
+    """Names and pairs of names whose share of transactions is at least ``min_support``, compared on whole counts.
 
-    Support is compared exactly on integer counts. FP-Growth runs at a
-    hair below the threshold so no borderline itemset is lost to floating
-    point, and the exact test is applied to its counts.
+    Pairs are counted directly. Transactions hold few different names (see
+    ``basket_transactions``), so each task sends one count per pair on, however
+    many baskets it has: under 45,000 for 300 names.
     """
     n = transactions.count()
-    if n == 0:
-        return transactions.sparkSession.createDataFrame(
-            [], "itemset array<string>, size int, transactions bigint, support double"
-        )
     t = _threshold(min_support)
-    fp = FPGrowth(itemsCol="items", minSupport=max(float(t) * (1 - 1e-9), 0.0), minConfidence=1.0)
-    sets = fp.fit(transactions).freqItemsets
-    exact = (F.col("freq") * F.lit(t.denominator)) >= F.lit(t.numerator * n)
-    return sets.filter((F.size("items") <= max_len) & exact).select(
-        F.array_sort("items").alias("itemset"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("transactions"),
-        (F.col("freq") / F.lit(float(n))).alias("support"),
+    first = transactions.select(F.posexplode("items").alias("i", "a"), "items")
+    pairs = first.select("a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("b"))
+    sets = first.groupBy(F.array("a").alias("itemset")).agg(F.count(F.lit(1)).alias("transactions")).unionByName(
+        pairs.groupBy(F.array_sort(F.array("a", "b")).alias("itemset")).agg(F.count(F.lit(1)).alias("transactions"))
+    )
+    return sets.filter(F.col("transactions") * F.lit(t.denominator) >= F.lit(t.numerator * n)).select(
+        "itemset",
+        F.size("itemset").alias("size"),
+        "transactions",
+        (F.col("transactions") / F.lit(float(max(n, 1)))).alias("support"),
     )
 
 

@@ -68,6 +68,10 @@ def train_forecaster(
     ``2 / min_leaf_share`` nodes whatever the input size.
     """
     inputs = model_inputs(train)
+    # Training passes over its rows for every level of the trees, so small inputs are spread over all cores as well.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if inputs.rdd.getNumPartitions() < cores:
+        inputs = inputs.repartition(cores)
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features",

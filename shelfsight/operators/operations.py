@@ -21,6 +21,7 @@ from shelfsight.functions.exprs import (
     strip_text,
     utc_date,
 )
+from shelfsight.sources.snapshots import merge_states
 
 STOCK_STATUSES = ("In Stock", "Low Stock", "Out of Stock")
 DECISION_STATUSES = ("APPROVED", "MODIFIED", "REJECTED", "DEFERRED")
@@ -147,28 +148,14 @@ def change_state(changes: DataFrame, key: list[str], values: list[str], first_va
     )
 
 
-def merge_states(states: DataFrame, key: list[str]) -> DataFrame:
-    """Combine states per key: the smallest ``seq`` keeps the first write, the largest the last.
-
-    ``min_by`` and ``max_by`` aggregate partially on each executor, so a key
-    with very many submissions is merged from partial states.
-    """
-    return states.groupBy(*key).agg(
-        F.max_by("last", "last_seq").alias("last"),
-        F.max("last_seq").alias("last_seq"),
-        F.min_by("first", "first_seq").alias("first"),
-        F.min("first_seq").alias("first_seq"),
-    )
-
-
 def apply_changes(state: DataFrame | None, changes: DataFrame, key: list[str], values: list[str], first_values=()) -> DataFrame:
     new = change_state(changes, key, values, first_values)
     return merge_states(new if state is None else state.unionByName(new), key)
 
 
 def load_changes(validated: DataFrame, key: list[str], values: list[str], first_values=()) -> DataFrame:
-    """Accepted forms merged per load and key; ``validated`` names the ``load`` and ``version`` of each form."""
-    return apply_changes(None, accepted(validated), ["load", "version", *key], values, first_values)
+    """Accepted forms merged per load and key; ``validated`` names the ``load`` of each form."""
+    return apply_changes(None, accepted(validated), ["load", *key], values, first_values)
 
 
 def load_report(loads: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
@@ -203,7 +190,7 @@ def accepted(validated: DataFrame) -> DataFrame:
 
 def rejected(forms: DataFrame, validated: DataFrame) -> DataFrame:
     """The rejected forms as they were submitted, each with its reason."""
-    reasons = validated.filter(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
+    reasons = validated.filter(F.col("reject_reason").isNotNull()).groupBy("seq").agg(F.min("reject_reason").alias("reject_reason"))
     return forms.join(reasons, "seq")
 
 
@@ -223,12 +210,17 @@ def flag_existing(current: DataFrame, changes: DataFrame, overwrite: bool = Fals
     )
 
 
+def _of_rows(dimension: DataFrame, top: DataFrame, key: str, label: str) -> DataFrame:
+    """The dimension's rows for a few top rows, so that no more than these are sent to all executors."""
+    return F.broadcast(dimension.select(key, label).join(F.broadcast(top.select(key)), key, "left_semi"))
+
+
 def recent_inventory_updates(updates: DataFrame, stores: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     changed = F.coalesce("updated_at", "created_at")
     top = updates.orderBy(changed.desc(), *INVENTORY_KEY).limit(limit)
     return (
-        top.join(F.broadcast(stores.select("store_id", "city_id")), "store_id", "left")
-        .join(F.broadcast(products.select("product_id", "management_group_id")), "product_id", "left")
+        top.join(_of_rows(stores, top, "store_id", "city_id"), "store_id", "left")
+        .join(_of_rows(products, top, "product_id", "management_group_id"), "product_id", "left")
         .select(
             "dt",
             "store_id",
@@ -385,8 +377,8 @@ def decision_history(
     order = F.col("updated_at").asc() if ascending else F.col("updated_at").desc()
     top = df.orderBy(order, *DECISION_KEY).limit(limit)
     return (
-        top.join(F.broadcast(stores.select("store_id", "city_id")), "store_id", "left")
-        .join(F.broadcast(products.select("product_id", "management_group_id")), "product_id", "left")
+        top.join(_of_rows(stores, top, "store_id", "city_id"), "store_id", "left")
+        .join(_of_rows(products, top, "product_id", "management_group_id"), "product_id", "left")
         .select(
             "decision_date",
             "store_id",

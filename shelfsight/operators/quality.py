@@ -202,21 +202,65 @@ FACT_NUMERIC = [
 ]
 
 
+#: Rank error of the first, approximate pass over a column, as one in so many rows.
+PERCENTILE_ACCURACY = 2000
+
+
+def exact_percentiles(values: DataFrame, shares: list[float]) -> DataFrame:
+    """Exact interpolated percentiles ``q`` of ``v`` for each ``name``.
+
+    Two passes over the rows: a mergeable sketch brackets each percentile's rank,
+    then only the values inside a bracket are counted one by one. What is
+    ordered in one place is thus a small share of a column's distinct values.
+    """
+    slack = 2 / PERCENTILE_ACCURACY
+    marks = [min(max(s + d, 0.0), 1.0) for s in shares for d in (-slack, slack)]
+    sketch = values.groupBy("name").agg(
+        F.count("v").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"), F.percentile_approx("v", marks, PERCENTILE_ACCURACY).alias("m")
+    )
+    # The sketch is too coarse for a handful of rows, which all lie in the bracket then.
+    few = F.col("n") <= 4 * PERCENTILE_ACCURACY
+    brackets = [
+        F.struct(
+            F.lit(i).alias("i"),
+            (F.lit(share) * (F.col("n") - 1)).alias("place"),
+            F.when(few, F.col("least")).otherwise(F.col("m")[2 * i]).alias("low"),
+            F.when(few, F.col("most")).otherwise(F.col("m")[2 * i + 1]).alias("high"),
+        )
+        for i, share in enumerate(shares)
+    ]
+    brackets = sketch.where("n > 0").select("name", F.array(*brackets).alias("brackets"))
+    # One row per column, a fixed number.
+    counted = values.where("v is not null").join(F.broadcast(brackets), "name").select(
+        "name", "v", F.inline(F.filter("brackets", lambda b: F.col("v") <= b["high"]))
+    )
+    inside = F.when(F.col("v") >= F.col("low"), F.col("v"))
+    counted = counted.groupBy("name", "i", "place", inside.alias("v")).agg(F.count(F.lit(1)).alias("rows"))
+    bracket = Window.partitionBy("name", "i").orderBy(F.col("v").asc_nulls_first())
+    ranked = counted.withColumn("upto", F.sum("rows").over(bracket)).where("v is not null")
+    lower, upper = (F.min(F.when(F.col("upto") > f(F.col("place")), F.struct("upto", "v")))["v"] for f in (F.floor, F.ceil))
+    found = ranked.groupBy("name", "i", "place").agg(lower.alias("lower"), upper.alias("upper"))
+    floor, ceil = F.floor("place"), F.ceil("place")
+    between = (ceil - F.col("place")) * F.col("lower") + (F.col("place") - floor) * F.col("upper")
+    value = F.when(F.col("lower") == F.col("upper"), F.col("lower")).when(floor == ceil, F.col("lower")).otherwise(between)
+    listed = found.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("i", value.alias("value")))).alias("q"))
+    return listed.select("name", F.col("q.value").alias("q"))
+
+
 def numeric_summary(fact: DataFrame, cols: list[str] = FACT_NUMERIC) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per column."""
-    long = fact.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
-        ).alias("x")
-    ).select("x.*")
-    return long.groupBy("column_name").agg(
+    columns = [F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols]
+    long = fact.select(F.inline(F.array(*columns)))
+    summary = long.groupBy("name").agg(
         F.count("v").alias("n"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("stddev"),
         F.min("v").alias("min"),
-        F.percentile("v", [0.25, 0.5, 0.75]).alias("q"),
         F.max("v").alias("max"),
-    ).select("column_name", "n", "mean", "stddev", "min", *(F.col("q")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])), "max")
+    )
+    found = summary.join(exact_percentiles(long, [0.25, 0.5, 0.75]), "name", "left")
+    quartiles = [F.col("q")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])]
+    return found.select(F.col("name").alias("column_name"), "n", "mean", "stddev", "min", *quartiles, "max")
 
 
 def sales_sign_profile(fact: DataFrame) -> DataFrame:
@@ -383,10 +427,8 @@ def rule_violations(fact: DataFrame, orders: DataFrame, lines: list[DataFrame])
 def sales_outliers(fact: DataFrame) -> DataFrame:
     """Exact interpolated p95, p99, p99.9 and counts strictly above p99 and p99.9."""
     s = F.col("sale_amount").cast("double")
-    cuts = fact.agg(
-        F.percentile(s, [0.95, 0.99, 0.999]).alias("q"),
-        F.max(s).alias("max_sales"),
-    ).select(*(F.col("q")[i].alias(p) for i, p in enumerate(["p95u", "p99u", "p999u"])), "max_sales")
+    quantiles = exact_percentiles(fact.select(F.lit("sales").alias("name"), s.alias("v")), [0.95, 0.99, 0.999])
+    cuts = fact.agg(F.max(s).alias("max_sales")).join(quantiles, F.lit(True), "left").select(*(F.col("q")[i].alias(p) for i, p in enumerate(["p95u", "p99u", "p999u"])), "max_sales")
     above = (
         fact.select(s.alias("s"))
         .crossJoin(F.broadcast(cuts))
@@ -512,12 +554,6 @@ def holdout_consistency(train: DataFrame, holdout: DataFrame) -> DataFrame:
     )
 
 
-def scorecard(checks: list[tuple[str, Column]], df: DataFrame) -> DataFrame:
-    """Row-count checks fused into one aggregation pass, then one row per check."""
-    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks])
-    return scorecard_rows(counts.unpivot([], [n for n, _ in checks], "check_name", "violations"))
-
-
 def scorecard_rows(long: DataFrame) -> DataFrame:
     return long.select(
         "check_name", F.col("violations").cast("long").alias("violations"), (F.col("violations") == 0).alias("passed")
@@ -627,11 +663,3 @@ def rejection_counts(rows: DataFrame, source: str) -> DataFrame:
     counts = rows.groupBy("load", "reason").agg(F.count(F.lit(1)).alias("rows"))
     counts = counts.withColumn("load_rows", F.sum("rows").over(Window.partitionBy("load")))
     return counts.filter(F.col("reason").isNotNull()).select(F.lit(source).alias("source"), "load", "reason", "rows", "load_rows")
-
-
-def reconcile(read: DataFrame, written: DataFrame) -> DataFrame:
-    """Rows read against rows written back; PASS only when they agree."""
-    a = read.agg(F.count(F.lit(1)).alias("rows_read"))
-    b = written.agg(F.count(F.lit(1)).alias("rows_written"))
-    return a.crossJoin(b).withColumn("passed", F.col("rows_read") == F.col("rows_written"))
-

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsight.operators import basket, quality
 from shelfsight.plans import retail_jobs
 from shelfsight.sources import sinks
+from shelfsight.sources.published import Publication, Run, input_version
 from shelfsight.sources.tables import BASKET_TABLES, read_basket_tables, read_table, table_path
 from shelfsight.sources.workspace import new_run_dir, source_key, workspace_dir
 
@@ -30,21 +31,26 @@ def behavior(spark: SparkSession, data_dir: str, t: dict[str, DataFrame] | None
     )
 
 
-def mined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
-    """Frequent itemsets and rules of the heavy users' prior baskets, and the transaction count."""
+def _mine(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Transactions of the heavy users, their frequent itemsets and the rules between them."""
     t = tables(spark, data_dir)
     b = behavior(spark, data_dir, t)
-    out = new_run_dir(spark, "basket_mining")
     tx = basket.basket_transactions(t["order_products_prior"], t["basket_orders"], b)
-    sinks.save_table(tx, f"{out}/transactions")
-    tx = spark.read.parquet(f"{out}/transactions")
-    n = tx.count()
-    itemsets = basket.frequent_itemsets(tx)
-    sinks.save_table(itemsets, f"{out}/frequent_itemsets")
-    itemsets = spark.read.parquet(f"{out}/frequent_itemsets")
-    rules = basket.association_rules(itemsets, n)
-    sinks.save_table(rules, f"{out}/rules")
-    return itemsets, spark.read.parquet(f"{out}/rules"), n
+    tx = spark.read.parquet(sinks.save_table(tx, f"{folder}/transactions"))
+    itemsets = spark.read.parquet(sinks.save_table(basket.frequent_itemsets(tx), f"{folder}/frequent_itemsets"))
+    sinks.save_table(basket.association_rules(itemsets, tx.count()), f"{folder}/rules")
+
+
+def build_rules(spark: SparkSession, data_dir: str) -> Run:
+    """Mine the baskets and publish the tables in place of those of the last run."""
+    place = Publication(spark, "market_basket", data_dir)
+    return place.replace(input_version(spark, data_dir, list(BASKET_TABLES)), lambda folder: _mine(spark, data_dir, folder))
+
+
+def mined(spark: SparkSession, data_dir: str) -> Run:
+    """The published itemsets and rules, mined if there are none for this version of the baskets."""
+    found = Publication(spark, "market_basket", data_dir).of_version(input_version(spark, data_dir, list(BASKET_TABLES)))
+    return found or build_rules(spark, data_dir)
 
 
 def basket_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,7 @@ def basket_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mined(spark, data_dir)[1]
+    return build_rules(spark, data_dir).table("rules")
 
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,23 +119,23 @@ def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = t["basket_orders"].filter(F.col("eval_set") == "train")
     out = new_run_dir(spark, "rule_validation")
     sinks.save_table(basket.name_baskets(t["order_products_train"], held_out, behavior(spark, data_dir, t)), f"{out}/baskets")
-    return basket.validate_rules(mined(spark, data_dir)[1], spark.read.parquet(f"{out}/baskets"))
+    return basket.validate_rules(mined(spark, data_dir).table("rules"), spark.read.parquet(f"{out}/baskets"))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mined(spark, data_dir)[0]
+    return mined(spark, data_dir).table("frequent_itemsets")
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.product_affinity(mined(spark, data_dir)[1], read_table(spark, data_dir, "products"))
+    return basket.product_affinity(mined(spark, data_dir).table("rules"), read_table(spark, data_dir, "products"))
 
 
 def search_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.search_rules(mined(spark, data_dir)[1])
+    return basket.search_rules(mined(spark, data_dir).table("rules"))
 
 
 def cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.cross_sell(mined(spark, data_dir)[1])
+    return basket.cross_sell(mined(spark, data_dir).table("rules"))
 
 
 def department_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +159,9 @@ def search_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.report_measures(behavior(spark, data_dir), mined(spark, data_dir)[1], unified(spark, data_dir))
+    return basket.report_measures(behavior(spark, data_dir), mined(spark, data_dir).table("rules"), unified(spark, data_dir))
 
 
 def basket_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return basket.basket_kpis(t["products"], t["basket_orders"], t["order_products_prior"], mined(spark, data_dir)[1])
+    return basket.basket_kpis(t["products"], t["basket_orders"], t["order_products_prior"], mined(spark, data_dir).table("rules"))

@@ -13,7 +13,8 @@ from shelfsight.functions.exprs import utc_date
 from shelfsight.operators import operations as ops
 from shelfsight.operators import quality
 from shelfsight.plans import retail_jobs
-from shelfsight.sources.change_tables import ChangeTable
+from shelfsight.sources.published import Publication, Run
+from shelfsight.sources import sinks
 from shelfsight.sources.sinks import input_fingerprint, is_directory
 from shelfsight.sources.snapshots import SnapshotTable
 from shelfsight.sources.tables import FORM_SCHEMAS, read_table, table_path
@@ -55,7 +56,7 @@ def ingest(spark: SparkSession, forms: DataFrame, validated: DataFrame, merge, n
     out = new_run_dir(spark, name)
     ops.rejected(forms, validated).write.mode("overwrite").parquet(f"{out}/quarantine")
     table = SnapshotTable(spark, f"{out}/table")
-    table.commit(merge(table.state(), validated))
+    table.commit(merge(None, validated))
     return table
 
 
@@ -100,19 +101,36 @@ def alert_action_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_actions(spark, data_dir)
 
 
+#: Runs whose changes are read side by side; the next run takes all of them over.
+MOST_LOAD_RUNS = 30
+
+
+def _counted(runs: list[Run]) -> dict[str, tuple[str, Run]]:
+    """Each load's version and the last run that has it."""
+    return {r["load"]: (r["version"], run) for run in runs for r in run.table("loads").collect()}  # one row a day
+
+
+def loaded_changes(runs: list[Run]) -> DataFrame:
+    """The changes of every load, from the run that loaded it last."""
+    loads: dict[int, list[str]] = {}
+    for load, (_, run) in _counted(runs).items():
+        loads.setdefault(run.number, []).append(load)
+    parts = [run.table("changes").where(F.col("load").isin(loads[run.number])) for run in runs if run.number in loads]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def apply_daily_loads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Bring the lasting table of one form log up to date, a day of forms at a time, and report every load.
+    """Bring the lasting table of one form log up to date by the days that it lacks, and report every load.
 
-    Days that an earlier run published are left alone. A day whose forms have
-    changed since, for instance by late arrivals, is loaded anew in place of
-    its earlier version; ``seq`` decides between forms, so order does not matter.
+    Changes are stored by load, so days that an earlier run brought are left
+    alone. A day whose forms have changed since, for instance by late arrivals,
+    is loaded anew and counts instead of its earlier version; ``seq`` decides
+    between forms, so order does not matter.
     """
     log = FORM_LOGS[name]
     forms = read_table(spark, data_dir, log.table)
-    out = new_run_dir(spark, f"daily_{name}")
-    dated = log.validate(forms, _retail(spark, data_dir)).withColumn("load", utc_date(F.col("ts")).cast("string"))
-    dated.write.parquet(f"{out}/validated")
-    dated = spark.read.parquet(f"{out}/validated")
+    validated = log.validate(forms, _retail(spark, data_dir)).withColumn("load", utc_date(F.col("ts")).cast("string"))
+    dated = spark.read.parquet(sinks.save_table(validated, f"{new_run_dir(spark, f'daily_{name}')}/validated"))
 
     digest = F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct(*dated.columns)))))
     loads = dated.groupBy("load").agg(
@@ -120,24 +138,26 @@ def apply_daily_loads(spark: SparkSession, data_dir: str, name: str) -> DataFram
         F.count("reject_reason").alias("rejected"),
         F.concat_ws("-", F.count(F.lit(1)).cast("string"), digest).alias("version"),
     )
-    present = {r["load"]: r["version"] for r in loads.collect()}  # one row a day
-
-    table = ChangeTable(spark, f"daily_{name}/{source_key(data_dir)}")
-    known = table.loads()
-    done = {load: v for load, v in known.items() if present.get(load) == v}
-    pending = dated.join(F.broadcast(loads.select("load", "version")), "load").where(~F.col("load").isin(list(done)))
-    changes = ops.load_changes(pending, log.key, log.values, log.first_values)
-    if done != present:
-        reasons = pending.where("reject_reason is not null").select("seq", "reject_reason", "load", "version")
-        table.write(forms.join(reasons, "seq"), "quarantine")
-        table.write(changes)
-        for load in sorted(present.keys() - done.keys()):
-            done[load] = present[load]
-            table.publish(done)
-    elif done != known:
-        table.publish(done)
-    report = ops.load_report(loads.drop("version"), table.changes(changes.schema), log.key)
-    return report.select(F.lit(name).alias("log"), "*")
+    place = Publication(spark, f"daily_{name}", data_dir)
+    runs = place.runs()
+    known = {load: version for load, (version, _) in _counted(runs).items()}
+    pending = [r["load"] for r in loads.collect() if known.get(r["load"]) != r["version"]]
+
+    def write(folder: str) -> None:
+        new = dated.where(F.col("load").isin(pending))
+        changes, listed = ops.load_changes(new, log.key, log.values, log.first_values), loads.where(F.col("load").isin(pending))
+        if len({run.number for _, run in _counted(runs).values()}) >= MOST_LOAD_RUNS:
+            changes = changes.unionByName(loaded_changes(runs).where(~F.col("load").isin(pending)))
+            listed = loads
+        changes.write.partitionBy("load").parquet(f"{folder}/changes")
+        ops.rejected(forms, new).write.parquet(f"{folder}/quarantine")
+        sinks.save_table(listed, f"{folder}/loads")
+
+    if pending:
+        runs = [*runs, place.replace("loads", write)]
+    if not runs:
+        return ops.load_report(loads.drop("version"), ops.load_changes(dated, log.key, log.values, log.first_values), log.key).select(F.lit(name).alias("log"), "*")
+    return ops.load_report(loads.drop("version"), loaded_changes(runs), log.key).select(F.lit(name).alias("log"), "*")
 
 
 def operations_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

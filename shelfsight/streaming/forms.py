@@ -1,12 +1,9 @@
 """Continuous application of form submissions with Structured Streaming.
 
-The form log is read as a file stream. Each micro-batch is validated,
-its rejects are written to a per-batch quarantine folder (overwritten on
-replay), and its accepted forms are merged into the current snapshot,
-which is committed as a new version tagged with the batch id. Progress is
-checkpointed by Spark; a batch replayed after a restart finds its id
-already committed and is skipped, and even a repeated merge would change
-nothing because the merge is idempotent.
+The form log is read as a file stream. Each micro-batch is validated, its
+rejects are written to a folder of the batch, and the merged state of its
+accepted forms is added to the table. Progress is checkpointed by Spark; a
+batch that runs again after a restart is added again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -38,7 +35,7 @@ def merge_batch(
         try:
             validated = validate(batch)
             operations.rejected(batch, validated).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-            table.commit(merge(table.state(), validated), batch_id)
+            table.commit(merge(None, validated), batch_id)
         finally:
             batch.unpersist()
 
@@ -55,7 +52,7 @@ def run_form_stream(
     merge: Merger,
     files_per_batch: int | None = None,
 ) -> SnapshotTable:
-    """Stream the form files under ``source_dir`` into the snapshot table at ``table_root``.
+    """Stream the form files under ``source_dir`` into the keyed table at ``table_root``.
 
     Runs until every file present has been processed (an available-now
     trigger); scheduled again, it resumes from the checkpoint.

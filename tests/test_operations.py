@@ -157,3 +157,18 @@ def test_a_new_checkpoint_on_an_existing_table_loses_no_form(spark, tmp_path):
             lambda batch: ops.validate_inventory_updates(batch, retail), ops.upsert_inventory_updates,
         )
     assert table.state().count() == 2
+
+
+def test_a_batch_writes_only_its_own_keys_until_parts_are_merged(spark, tmp_path, monkeypatch):
+    from shelfsight.sources import snapshots
+
+    monkeypatch.setattr(snapshots, "MOST_PARTS", 3)
+    retail, table, forms = _retail(spark), SnapshotTable(spark, str(tmp_path / "table")), []
+    for n in range(1, 6):
+        forms += [_form(10 * n, dt_text=f"2024-06-0{n}"), _form(10 * n + 1, dt_text="2024-06-09", amount=str(n))]
+        batch = ops.validate_inventory_updates(spark.createDataFrame(forms[-2:], FORM_SCHEMAS["stock_update_forms"]), retail)
+        table.commit(ops.upsert_inventory_updates(None, batch), n)
+        written = spark.read.parquet(*[str(p) for p in (tmp_path / "table").glob(f"v=00000{n}*/data")]).count()
+        assert written == (5 if n == 4 else 2)
+    whole = ops.upsert_inventory_updates(None, ops.validate_inventory_updates(spark.createDataFrame(forms, FORM_SCHEMAS["stock_update_forms"]), retail))
+    assert sorted(ops.inventory_table(table.state()).collect()) == sorted(ops.inventory_table(whole).collect())

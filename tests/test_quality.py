@@ -1,5 +1,7 @@
 """Counts of rejected rows, and checks of what the input files really hold."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from shelfsight.operators import quality
@@ -38,3 +40,23 @@ def test_a_stopped_write_is_completed_and_a_complete_one_left_alone(spark, tmp_p
         sinks.complete_table(rows, path)
         assert sorted((r.id, r.name) for r in spark.read.parquet(path).collect() if r.name) == [(1, "a"), (1, "a"), (3, "c")]
         assert spark.read.parquet(path).count() == 4
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 30_000])
+def test_percentiles_equal_numpy(spark, size):
+    rng = np.random.default_rng(size)
+    columns = {"skewed": np.where(rng.random(size) < 0.4, 0.0, rng.lognormal(size=size).round(2)), "normal": rng.normal(size=size), "same": np.ones(size)}
+    rows = spark.createDataFrame(pd.DataFrame([(k, float(v)) for k, c in columns.items() for v in c], columns=["name", "v"]))
+    rows = rows.unionByName(spark.createDataFrame([("skewed", None), ("none", None)], rows.schema))
+    shares = [0.0, 0.25, 0.5, 0.95, 0.999, 1.0]
+    found = {r.name: r.q for r in quality.exact_percentiles(rows, shares).collect()}
+    assert found.keys() == columns.keys()
+    for k, c in columns.items():
+        assert found[k] == pytest.approx(np.percentile(c, [100 * s for s in shares]).tolist(), rel=1e-12)
+
+
+def test_numeric_summary_by_hand(spark):
+    fact = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None), (None, None)], "a double, b double")
+    found = {r.column_name: tuple(r)[1:] for r in quality.numeric_summary(fact, ["a", "b"]).collect()}
+    assert found["a"] == (3, pytest.approx(7 / 3), pytest.approx(1.5275252), 1.0, 1.5, 2.0, 3.0, 4.0)
+    assert found["b"] == (0, *[None] * 7)

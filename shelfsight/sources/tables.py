@@ -123,7 +123,29 @@ FORM_SCHEMAS = {
     ),
 }
 
-ALL_SCHEMAS = {"retail_train": RETAIL_SCHEMA, "retail_eval": RETAIL_SCHEMA, **BASKET_SCHEMAS, **FORM_SCHEMAS}
+STOCK_SCHEMAS = {
+    "stock_on_hand": T.StructType(
+        [
+            T.StructField("count_id", T.LongType()),
+            T.StructField("store_id", T.IntegerType()),
+            T.StructField("product_id", T.IntegerType()),
+            T.StructField("dt", T.DateType()),
+            T.StructField("on_hand_qty", T.DoubleType()),
+            T.StructField("on_order_qty", T.DoubleType()),
+        ]
+    ),
+    "lead_times": T.StructType(
+        [
+            T.StructField("lead_time_id", T.LongType()),
+            T.StructField("product_id", T.IntegerType()),
+            T.StructField("supplier_id", T.LongType()),
+            T.StructField("valid_from", T.DateType()),
+            T.StructField("lead_time_days", T.IntegerType()),
+        ]
+    ),
+}
+
+ALL_SCHEMAS = {"retail_train": RETAIL_SCHEMA, "retail_eval": RETAIL_SCHEMA, **BASKET_SCHEMAS, **FORM_SCHEMAS, **STOCK_SCHEMAS}
 
 
 def table_path(data_dir: str, name: str) -> str:

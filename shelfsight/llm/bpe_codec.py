@@ -20,9 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.llm.common import text_slices
+from shelfsight.llm.common import slices, text_slices
 from shelfsight.llm.text_chunks import ChunkMemo, Splitter, byte_symbols
 
+#: Characters, or bytes of ids, that a task works on at a time.
+SLICE_CHARS = 1_000_000
+
 
 class Codec:
     """Encoder and decoder of one byte-level vocabulary file (the content of a ``tokenizers`` file)."""
@@ -98,7 +101,7 @@ def encode(docs: DataFrame, json_text: str) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, most=SLICE_CHARS):
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(codec(json_text).encode(texts), pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
@@ -109,13 +112,26 @@ def decode(encoded: DataFrame, json_text: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [codec(json_text).decode(i or b"") for i in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for part in slices(batch, "ids", SLICE_CHARS):
+                texts = [codec(json_text).decode(i or b"") for i in part["ids"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
+def round_trip(docs: DataFrame, json_text: str) -> DataFrame:
+    """As ``decode(encode(docs))``, in one step that holds one vocabulary."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_slices(batches, most=SLICE_CHARS):
+            ids = list(codec(json_text).encode(texts))
+            decoded = pa.array(map(codec(json_text).decode, ids), pa.string())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "text"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary, text string")
+
+
 def round_trip_digests(docs: DataFrame, json_text: str) -> DataFrame:
     """Token count and SHA-256 digests of the ids and of the decoded text, per document."""
-    both = decode(encode(docs, json_text), json_text)
+    both = round_trip(docs, json_text)
     return both.select("doc_id", F.expr("cast(octet_length(ids) / 4 as long)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

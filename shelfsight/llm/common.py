@@ -44,16 +44,23 @@ def most_frequent(table: DataFrame, count: str, most: int) -> DataFrame:
     return table.where(F.lit(False) if least is None else rank >= least)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with about ``most`` bytes in ``column``, or a single row."""
+    lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(lengths, dtype=np.int64) // most
+    starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(starts, starts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", most: int = SLICE_CHARS
+) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Rows of ``batches`` with their texts (null: empty), a bounded amount of text at a time."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(lengths, dtype=np.int64) // SLICE_CHARS
-        starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(starts, starts[1:]):
-            if b > a:
-                part = batch.slice(a, b - a)
-                yield part, [t or "" for t in part[column].to_pylist()]
+        for part in slices(batch, column, most):
+            yield part, [t or "" for t in part[column].to_pylist()]
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

@@ -20,17 +20,22 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
-from shelfsight.llm.common import stored, text_slices
+
+from shelfsight.llm.common import run_starts, text_slices
 
 #: Fewer words (headings, list items, greetings) repeat by chance. Parts of sentences must repeat with twice as many.
 MIN_WORDS = 8
 
+#: Characters that a task works on at a time.
+SLICE_CHARS = 1_000_000
+
 #: One word in so many ends a part of a long sentence.
 PART_WORDS = 8
 
@@ -42,7 +47,7 @@ _CHARACTER = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\S+\s*")
 _WORD_OR_CHARACTER = re.compile(rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]+)\s*")
 
-UNITS = "doc_id long, text_key long, start int, stop int, high long, low long"
+UNITS = "doc_id long, text_key long, start int, stop int, high long, low long, again boolean"
 SPAN = StructType().add("start", IntegerType()).add("stop", IntegerType())
 
 
@@ -129,9 +134,11 @@ def _short_lines(lines: list[tuple[int, int, list[str], int]], min_words: int) -
 
 
 def _units(min_words: int):
+    """The pieces of all texts; of a slice's equal ones, all but the earliest come with ``again`` and a digest of no other piece."""
+
     def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("high", pa.int64()), ("low", pa.int64())])
-        for part, texts in text_slices(batches):
+        names = ["doc_id", "text_key", "start", "stop", "high", "low", "again"]
+        for part, texts in text_slices(batches, most=SLICE_CHARS):
             rows, starts, stops, digests = [], [], [], []
             for row, text in enumerate(texts):
                 for start, stop, known_by in pieces(text, min_words):
@@ -139,35 +146,44 @@ def _units(min_words: int):
                     starts.append(start)
                     stops.append(stop)
                     digests.append(xxhash.xxh3_128_digest(known_by))
-            halves = pa.Array.from_buffers(pa.int64(), 2 * len(rows), [None, pa.py_buffer(b"".join(digests))])
-            ids, keys = part["doc_id"].take(pa.array(rows, pa.int64())), part["text_key"].take(pa.array(rows, pa.int64()))
-            even = pa.array(range(0, 2 * len(rows), 2), pa.int64())
-            high, low = halves.take(even), halves.take(pc.add(even, 1))
-            yield pa.RecordBatch.from_arrays([ids, keys, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), high, low], schema=schema)
+            at, start = np.array(rows, np.int64), np.array(starts, np.int32)
+            high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+            named, ids = pc.is_valid(part["doc_id"]).to_numpy(False)[at], pc.fill_null(part["doc_id"], 0).to_numpy()[at]
+            keys = part["text_key"].to_numpy()[at]
+            order = np.lexsort((start, keys, ids, named, low, high))
+            bounds = run_starts(high[order], low[order])
+            first = np.repeat(order[bounds[:-1]], np.diff(bounds))
+            place = np.stack([named, ids, keys, start])
+            again = np.zeros(len(at), bool)
+            again[order] = (place[:, order] != place[:, first]).any(0)
+            high, low = np.where(again, xxhash.xxh3_64_intdigest(b"".join(digests)) >> 1, high), np.where(again, np.arange(len(at)), low)
+            columns = [pa.array(c) for c in (keys, start, np.array(stops, np.int32), high, low, again)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(at)), *columns], names)
 
     return lines
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every piece to remove: ``doc_id``, ``text_key`` (hash of its text), ``start`` and ``stop`` in characters."""
+    """Every piece to remove: ``doc_id``, ``text_key`` (hash of its text), ``start`` and ``stop`` in characters.
+
+    Texts are cut once. Equal pieces of one slice of documents are told apart
+    before the shuffle, so of a piece that very many documents hold, each
+    slice sends one along.
+    """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text")).alias("text_key"), "text")
     units = keyed.where("text is not null").mapInArrow(_units(min_words), UNITS)
-    place = F.struct("doc_id", "text_key", "start")
-    first = units.groupBy(F.col("high").alias("h"), F.col("low").alias("l")).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    first = stored(first.drop("last"), "lines")  # joined on its own, Spark can split a piece that very many documents hold
-    again = units.join(first, (F.col("high") == F.col("h")) & (F.col("low") == F.col("l")))
-    return again.where(place != F.col("first")).select("doc_id", "text_key", "start", "stop")
+    equal = Window.partitionBy("high", "low").orderBy("doc_id", "text_key", "start")
+    return units.withColumn("rank", F.rank().over(equal)).where("again or rank > 1").select("doc_id", "text_key", "start", "stop")
 
 
-@F.udf(StructType().add("text", StringType()).add("removed", ArrayType(SPAN)), useArrow=True)
-def _without(text, spans):
+def _without(text: str, spans: list[dict]) -> tuple[str, list[tuple[int, int]]]:
     """``text`` without ``spans``, and these with neighbours joined; a line that goes whole takes its end with it."""
     removed: list[tuple[int, int]] = []
-    for start, stop in spans or ():
+    for start, stop in ((s["start"], s["stop"]) for s in spans):
         if removed and removed[-1][1] == start:
             start = removed.pop()[0]
         removed.append((start, stop))
-    text, kept, at = text or "", [], 0
+    kept, at = [], 0
     for start, stop in removed:
         kept.append(text[at:start])
         whole = text[start - 1 : start] in ("", "\n") and text[stop : stop + 1] in ("", "\n")
@@ -177,6 +193,17 @@ def _without(text, spans):
     return (out[:-1] if at > len(text) and out.endswith("\n") else out), removed
 
 
+@F.arrow_udf(StructType().add("text", StringType()).add("removed", ArrayType(SPAN)))
+def _left(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """What is left of each text, a bounded amount of text at a time."""
+    kind = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))])
+    parts = [pa.array([], kind)]
+    for part, found in text_slices([pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])], most=SLICE_CHARS):
+        rows = [_without(t, s or []) for t, s in zip(found, part["spans"].to_pylist())]
+        parts.append(pa.array([{"text": t, "removed": [{"start": a, "stop": b} for a, b in gone]} for t, gone in rows], kind))
+    return pa.concat_arrays(parts)
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated lines and sentences taken out of ``text``.
 
@@ -196,7 +223,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     rows = docs.select(F.struct("*").alias("_row"))
     same = F.col("_row.doc_id").cast("long").eqNullSafe(F.col("_doc")) & (_text_key(F.col("_row.text")) == F.col("_key"))
     found = rows.join(spans, same, "left")
-    found = found.withColumn("_left", _without("_row.text", "_spans"))
+    found = found.withColumn("_left", _left("_row.text", "_spans"))
     text = F.when(F.col("_spans").isNull(), F.col("_row.text")).otherwise(F.col("_left.text"))
     columns = [text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c != "removed"]
     return found.select(*columns, F.col("_left.removed").alias("removed"))

@@ -69,6 +69,9 @@ class Splitter:
 
     WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)(?=[\0-@\[-`{-\x7f]|\Z)")
 
+    #: Short strings after words whose pre-tokens are remembered.
+    MOST_RESTS = 100_000
+
     def __init__(self, json_text: str):
         self.tok = tokenizer(json_text)
         self.added = {t.content: i for i, t in self.tok.get_added_tokens_decoder().items()}
@@ -100,7 +103,7 @@ class Splitter:
         rest = text[found.end() :]
         if (more := self.rests.get(rest)) is None:
             more = self._library(rest)
-            if len(rest) < 8:
+            if len(rest) < 8 and len(self.rests) < self.MOST_RESTS:
                 self.rests[rest] = more
         return [self.before[space] + word, *more]
 

@@ -30,8 +30,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from shelfsight.llm.common import run_starts, text_slices
 
-#: Fewer words (headings, list items, greetings) repeat by chance. Parts of sentences must repeat with twice as many.
-MIN_WORDS = 8
+#: Fewer words (headings, greetings, stock phrases) repeat by chance. Parts of sentences must repeat with twice as many.
+#: With 8 words a third of the documents without a passage of 50 shared words lost text, with 24 one in twenty does.
+MIN_WORDS = 24
 
 #: Characters that a task works on at a time.
 SLICE_CHARS = 1_000_000
@@ -71,6 +72,7 @@ def _words(text: str) -> tuple[list[str], int]:
 
 def _known_by(split: list[list[str]], lengths: list[int], least: int) -> Iterator[str]:
     """Identity of each piece: its own words, those before it and, near the start, those after it, ``least`` or more in all."""
+    texts = [" ".join(part) for part in split]
     for i, n in enumerate(lengths):
         first = last = i
         while n < least and first > 0:
@@ -79,8 +81,7 @@ def _known_by(split: list[list[str]], lengths: list[int], least: int) -> Iterato
         while n < least and last + 1 < len(split):
             last += 1
             n += lengths[last]
-        known_by = " ".join([w for part in split[first : last + 1] for w in part])
-        yield known_by if first == last else f"{known_by}\n{i - first}"
+        yield texts[i] if first == last else f"{' '.join(filter(None, texts[first : last + 1]))}\n{i - first}"
 
 
 def _parts(sentence: str, words: list[str], least: int) -> Iterator[tuple[int, int, str]]:

@@ -92,7 +92,7 @@ def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
 def test_later_copies_of_a_line_go_and_are_reported(spark):
     line = "this very line stands in more than one document"
     rows = [(2, f"A start.\n{line.upper()}  \nAn end."), (1, f"{line}\nshort line"), (3, line), (4, None), (5, ""), (6, "short line"), (7, f"x\n{line}\n{line}")]
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_docs(spark, rows), min_words=8).collect()}
     assert {i: r.text for i, r in got.items()} == {1: rows[1][1], 2: "A start.\nAn end.", 3: "", 4: None, 5: "", 6: "short line", 7: "x"}
     assert [tuple(s) for s in got[2].removed] == [(9, 9 + len(line) + 2)]
     assert len(got[7].removed) == 2 and got[1].removed == [] and got[1].component_id == "clash"
@@ -102,7 +102,7 @@ def test_a_passage_inside_other_lines_goes_with_its_short_sentences(spark):
     passage = "Here is the passage that several documents have in common. Yes. It holds a short sentence, and this long one too."
     rows = [(1, f"Yes. {passage} Then the first text goes on."), (2, f"Another text begins. {passage} Yes. It ends."), (3, "Yes. No. Yes. This text has nothing in common with any other.")]
     rows.append((4, f"Unrelated words\n{passage}\nNo. More of them follow here until the very end."))
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_docs(spark, rows), min_words=8).collect()}
     assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "Another text begins. Yes. It ends.", 3: rows[2][1], 4: "Unrelated words\nNo. More of them follow here until the very end."}
     start = rows[1][1].index(passage)
     assert [tuple(s) for s in got[2].removed] == [(start, start + len(passage) + 1)]
@@ -114,9 +114,24 @@ def test_passages_in_long_sentences_short_lines_and_unspaced_scripts_go(spark):
     chinese = "今天我们在图书馆里读了一本关于古代历史的书"
     rows = [(1, f"It begins {passage} and ends"), (2, f"Another start with {passage} then other words"), (3, passage.replace("word0x0", "changed"))]
     rows += [(4, f"First\n{listed}"), (5, f"{listed}\nLast"), (6, f"{chinese}。"), (7, f"你好。{chinese}。"), (8, "你好。")]
-    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(_docs(spark, rows), min_words=8).collect()}
     assert all(got[i] == rows[i - 1][1] for i in (1, 4, 6, 8))
     assert got[2].startswith("Another start with") and got[2].endswith("then other words")
     assert len(got[2].split()) < 50 and len(got[3].split()) < 50
     assert len(got[5].split("\n")) <= 3 and got[5].endswith("Last")
     assert got[7] == "你好。"
+
+
+def test_shared_passages_go_and_stock_phrases_stay(spark):
+    passage = ". ".join(f"The {w} report names {w} figures for every {w} region and year" for w in ("first", "second", "third", "fourth", "fifth", "sixth"))
+    rows = [(1, f"One text. {passage}. Thank you for your attention."), (2, f"Another one. {passage}. Thank you for your attention."), (3, "It ends here. Thank you for your attention.")]
+    rows += [(4, None), (5, passage[:60]), (5, passage[:60])]
+    got = [(r.doc_id, r.text, len(r.removed)) for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()]
+    assert sorted(r[0] for r in got) == [1, 2, 3, 4, 5, 5]
+    assert all(text == dict(rows)[i] and not n for i, text, n in got if i != 2)
+    (left,) = [text for i, text, _ in got if i == 2]
+    assert left.startswith("Another one. ") and len(left) < len(rows[1][1]) / 2
+
+
+def test_no_documents(spark):
+    assert line_dedup.remove_repeated_lines(_docs(spark, [])).count() == 0

@@ -6,7 +6,7 @@ import corpus_pipeline
 def test_stages_keep_clean_documents_and_columns(spark):
     words = "the of and that with from this which have were been their".split()
     clean = [" ".join(words[(i * j + j) % 12] + str(i) for j in range(60)) for i in range(5)]
-    shared = "a line of more than eight words that two documents share"
+    shared = "a line of many words that two documents share, long enough that nobody would take it for a stock phrase which stands in both of them by chance"
     texts = [*clean, clean[0], None, "123", f"{clean[1][:150]} x y z\n{shared}", f"{shared}\nAnd an end"]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     columns, frame = docs.columns, docs

@@ -28,11 +28,9 @@ TEXTS_PER_LANGUAGE = 4_000
 #: What a text without letters gets.
 UNDETERMINED = "und"
 
-#: Under this cosine a text is like no known language; unrelated vectors stay below it. Shorter texts are never judged by it.
-LEAST_SCORE = 0.1
-JUDGED_CHARS = 200
-
-_OTHERS = re.compile(r"[\W\d_]+")
+#: Numbers such as a half or a circled one count as word characters, but are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha())
+_OTHERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
 
 
 @lru_cache(maxsize=100_000)
@@ -142,15 +140,13 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     return found.select("doc_id", "found.*")
 
 
-def keep_determined(docs: DataFrame, prototypes: dict[str, np.ndarray], least_score: float = LEAST_SCORE) -> DataFrame:
+def keep_determined(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is in one of the languages.
 
-    A text goes if it is null or has no letter, or if it has ``JUDGED_CHARS``
-    characters or more and no cosine reaches ``least_score``. Without any
-    prototype, nothing can be told and every row stays.
+    A text goes if it is null or has no letter, whatever its length. Without
+    any prototype, nothing can be told and every row stays.
     """
     if not prototypes:
         return docs
     rows = docs.select(F.struct("*").alias("_row"), predicted(F.col("text"), prototypes).alias("_found"))
-    alike = (F.col("_found.score") >= least_score) | (F.char_length("_row.text") < JUDGED_CHARS)
-    return rows.where((F.col("_found.lang_pred") != UNDETERMINED) & alike).select("_row.*")
+    return rows.where(F.col("_found.lang_pred") != UNDETERMINED).select("_row.*")

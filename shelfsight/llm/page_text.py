@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
-from itertools import chain
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +44,9 @@ FURNITURE = frozenset(
 #: Those of them that mark what readers wrote, which can be much longer than the article.
 DISCUSSION = frozenset("comment comments disqus replies respond".split())
 
+#: Those that mark notices, which are no wrapper of an article however long they are.
+NOTICES = frozenset("consent cookie cookies gdpr notice notices".split())
+
 #: An element marked as furniture is taken for a wrapper of the article if it has a heading or this many characters,
 #: and this many times the text outside it.
 ARTICLE_CHARS = 200
@@ -67,11 +70,11 @@ _SPACE = re.compile(r"\s+")
 class Region:
     """An element marked as furniture, or the page, with the text that no other marked element inside it holds."""
 
-    __slots__ = ("inner", "discussion", "chars", "all_chars", "article", "title", "kept")
+    __slots__ = ("inner", "discussion", "notice", "chars", "all_chars", "article", "title", "kept")
 
-    def __init__(self, discussion: bool = False):
+    def __init__(self, discussion: bool = False, notice: bool = False):
         self.inner: list[Region] = []
-        self.discussion, self.chars, self.all_chars = discussion, 0, 0
+        self.discussion, self.notice, self.chars, self.all_chars = discussion, notice, 0, 0
         self.article = self.title = self.kept = False
 
 
@@ -100,7 +103,7 @@ def _furniture(tag: str, attrs: list[tuple[str, str | None]]) -> Region | None:
     for name, value in attrs:
         if name in ("class", "id", "role") and value:
             found.update(w for p in chain(_NAMES.findall(value), _PARTS.findall(value)) if (w := p.lower()) in FURNITURE)
-    return Region(not found.isdisjoint(DISCUSSION)) if found else None
+    return Region(not found.isdisjoint(DISCUSSION), not found.isdisjoint(NOTICES)) if found else None
 
 
 class _Tree(HTMLParser):
@@ -168,7 +171,7 @@ def _leave_out_furniture(tree: _Tree) -> None:
     while todo:
         region = max(todo, key=lambda i: (i.title or not i.discussion, i.article, i.all_chars))
         todo = [i for i in todo if i is not region]
-        if region.discussion and outside and not region.title:
+        if region.discussion and outside and not region.title or region.notice and not (region.title or region.article):
             continue
         if region.article:
             region.kept = region.all_chars > outside
@@ -206,7 +209,7 @@ def _score(nodes: list[Node]) -> None:
         node.points *= 1 - node.linked / node.chars if node.chars else 0
 
 
-def _blocks(parts: list[Node]) -> Iterator[str]:
+def _blocks(parts: list[Node | str]) -> Iterator[str]:
     line: list[str] = []
     todo: list[Node | str | None] = parts[::-1]
     while todo:
@@ -244,14 +247,26 @@ def main_text(html: str) -> str:
         return "\n".join(_blocks([up]))
     if best.parent is None or best.tag == "body":
         return "\n".join(_blocks([best]))
-    parts = []
-    for child in best.parent.children:
-        if isinstance(child, str) or child.out:
+    parts: list[Node | str] = []
+    for loose, group in groupby(best.parent.children, lambda c: isinstance(c, str) or c.tag in INLINE and c is not best):
+        if loose:  # text that stands in no element of its own, such as words around a link
+            run = [c for c in group if isinstance(c, str) or not c.out]
+            chars = sum(len(c.strip()) if isinstance(c, str) else c.chars for c in run)
+            linked = sum(c.chars if c.tag == "a" else c.linked for c in run if not isinstance(c, str))
+            parts += run if linked < 0.25 * chars else []
+        else:
+            parts += _article_parts(list(group), best)
+    return "\n".join(_blocks(parts))
+
+
+def _article_parts(siblings: list[Node], best: Node) -> Iterator[Node]:
+    """The best container, and those beside it that score well or hold plain prose."""
+    for child in siblings:
+        if child.out:
             continue
         prose = child.tag in PARAGRAPHS or re.fullmatch(r"h[1-6]", child.tag)
         if child is best or child.points >= max(10, best.points * 0.2) or prose and child.linked < 0.25 * child.chars:
-            parts.append(child)
-    return "\n".join(_blocks(parts))
+            yield child
 
 
 def extract(pages: DataFrame) -> DataFrame:

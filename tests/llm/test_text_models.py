@@ -119,3 +119,18 @@ def test_an_article_inside_marked_wrappers_stays():
             assert main_text(f"<body>{start}{inner}{comments}{side}{end}<p>A line below.</p></body>").removesuffix("\nA line below.") == text
             assert main_text(f"<body>{start}{inner}{end}{comments}{side}</body>") == text
     assert main_text('<p>Short.</p><div class="ad">An advert, of more words than the page has.</div>') == "Short."
+
+
+def test_numbers_are_no_letters():
+    texts = ["½", "² ① 12", "", "_ 3.5 %", "Ⅷ", "ª", "x²"]
+    assert language_id.text_vectors(texts).any(1).tolist() == [any(c.isalpha() for c in t) for t in texts]
+
+
+def test_notices_go_and_loose_text_beside_the_article_stays():
+    paragraph = "A short article, which has a few words, and no more than that."
+    notice = "We use cookies to remember your settings, to count visits, and to show what fits your interests. " * 3
+    assert main_text(f"<body><div><p>{paragraph}</p></div><div class='cookie-notice'><p>{notice}</p></div></body>") == paragraph
+    page = f"<body><section>Loose words before it. <b>Bold</b> ones too.<div><p>{paragraph}</p><p>{paragraph}</p></div>And <a href='x'>one</a> more sentence after it.</section></body>"
+    assert main_text(page).split("\n") == ["Loose words before it. Bold ones too.", paragraph, paragraph, "And one more sentence after it."]
+    links = f"<body><section><a>Home</a> | <a>About</a><div><p>{paragraph}</p><p>{paragraph}</p></div></section></body>"
+    assert main_text(links) == f"{paragraph}\n{paragraph}"

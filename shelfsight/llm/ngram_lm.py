@@ -40,8 +40,8 @@ HEAD = 100_000
 BACKOFF = 0.4
 
 #: Words of the corpus whose pairs share a bucket, and pairs of documents that are scored in one task.
-BUCKET_WORDS = 4_000_000
-TASK_PAIRS = 4_000_000
+BUCKET_WORDS = 1_000_000
+TASK_PAIRS = 1_000_000
 
 PAIRS_OF_DOCS = ["bucket", "pairs", "times", "docs", "first", "second", "slice", "named"]
 
@@ -284,10 +284,10 @@ def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
                 yield valued(pa.array(ids) if named else pa.nulls(len(ids), pa.int64()), np.zeros(len(ids), np.int64), total)
 
     # A bucket with more pairs than a task should take is dealt over several, each with the bucket's counts.
-    parts = {r["bucket"]: r["rows"] // TASK_PAIRS + 1 for r in pair_counts.select("bucket", "rows").collect()}
-    many = F.coalesce(F.create_map(*(F.lit(x) for b, n in parts.items() for x in (b, n)))[F.col("bucket")], F.lit(1)) if parts else F.lit(1)
+    many = F.coalesce(F.expr(f"rows div {TASK_PAIRS} + 1"), F.lit(1).cast("long"))
+    sizes = pair_counts.select("bucket", "rows")
     known = rows.mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, first binary, second binary, slice long, named boolean")
-    known = known.withColumn("part", F.pmod(F.xxhash64("docs"), many))
+    known = known.join(sizes, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("docs"), many)).drop("rows")
     counts = pair_counts.select("bucket", "pairs", "times", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"))
     met = known.unionByName(counts, allowMissingColumns=True).repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("docs").isNotNull())
     gained = met.mapInArrow(gains, "slice long, named boolean, docs binary, gains binary, words binary").repartition("slice", "named").sortWithinPartitions("slice", "named")

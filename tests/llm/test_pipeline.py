@@ -19,3 +19,8 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert (left[9].text, left[9].n_chars) == ("And an end", 10)
     packed = corpus_pipeline.STAGES[-1][1](spark, frame, "").collect()
     assert {r.doc_id for r in packed} == set(left)
+
+
+def test_a_column_named_like_the_spans_is_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", "mine", 9)], "doc_id long, text string, removed string, n_chars int")
+    assert [tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [(1, "some text", "mine", 9)]

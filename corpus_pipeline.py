@@ -32,12 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines and sentences that an earlier document has out of the text and count its characters anew."""
-    found = line_dedup.remove_repeated_lines(docs)
+    hidden = docs.withColumnRenamed("removed", "_removed_column")  # the operator's own name for its spans
+    found = line_dedup.remove_repeated_lines(hidden)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         changed = F.when(F.size("removed") > 0, F.char_length("text").cast(kind))
         found = found.withColumn("n_chars", F.coalesce(changed, F.col("n_chars")))
-    return found.select(*docs.columns)
+    return found.drop("removed").withColumnRenamed("_removed_column", "removed").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

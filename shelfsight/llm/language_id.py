@@ -28,9 +28,20 @@ TEXTS_PER_LANGUAGE = 4_000
 #: What a text without letters gets.
 UNDETERMINED = "und"
 
+_OTHERS = re.compile(r"[\W\d_]+")
+
 #: Numbers such as a half or a circled one count as word characters, but are no letters.
-_NUMBERS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isalnum() and not c.isalpha())
-_OTHERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
+_NUMBERS = re.compile("[" + "".join(c for c in map(chr, range(0x80, 0x10000)) if c.isalnum() and not c.isalpha()) + "]+")
+_HIGH_PLANES = re.compile("[\U00010000-\U0010ffff]")
+
+
+def _letters(text: str) -> str:
+    """The lower-case words of a text, reduced to letters."""
+    if not text.isascii():
+        text = _NUMBERS.sub(" ", text)
+        if _HIGH_PLANES.search(text):
+            text = "".join(c if c.isalpha() or not c.isalnum() else " " for c in text)
+    return _OTHERS.sub(" ", text.lower()).strip()
 
 
 @lru_cache(maxsize=100_000)
@@ -52,7 +63,7 @@ def _distinct(values: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """The bundled vector of each text, normalised; zero for a text without letters. Words count with a space on either side."""
-    plain = [_OTHERS.sub(" ", t.lower()).strip() for t in texts]
+    plain = [_letters(t) for t in texts]
     codes = np.frombuffer("".join(f" {p} " for p in plain).encode("utf-32-le", "surrogatepass"), np.uint32)
     bounds = np.cumsum([0, *(len(p) + 2 for p in plain)])
     letters, index = _distinct(codes, 0x110000)

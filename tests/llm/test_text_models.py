@@ -122,7 +122,7 @@ def test_an_article_inside_marked_wrappers_stays():
 
 
 def test_numbers_are_no_letters():
-    texts = ["½", "² ① 12", "", "_ 3.5 %", "Ⅷ", "ª", "x²"]
+    texts = ["½", "² ① 12", "", "_ 3.5 %", "Ⅷ", "ª", "x²", "\U00010107", "\U00010107 \U00010400"]
     assert language_id.text_vectors(texts).any(1).tolist() == [any(c.isalpha() for c in t) for t in texts]
 
 

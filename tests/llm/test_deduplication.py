@@ -46,6 +46,23 @@ def test_vectors_link_as_brute_force_says(spark):
     assert got == {i: (sum(i in pair for pair in links), least[i], least[i] == i) for i in range(len(rows))}
 
 
+def test_close_pairs_are_found_among_many_vectors_that_point_almost_the_same_way(spark):
+    rng = np.random.default_rng(8)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    centre, apart = unit(rng.standard_normal(128)), unit(rng.standard_normal((2000, 128)))
+    near = unit(apart[:300] + 0.7 * unit(rng.standard_normal((300, 128))))
+    x = unit(np.sqrt(0.92) * centre + np.sqrt(0.08) * np.vstack([apart, near]))
+    assert 0.91 < np.median(x[:1000] @ x[1000:2000].T) < 0.93
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    component = {r.vec_id: r.component_id for r in vector_dedup.near_duplicates(frame, window=128).collect()}
+    links = np.argwhere(np.triu(x @ x.T >= 0.95, 1)).tolist()
+    assert len(links) >= 300
+    assert sum(component[a] == component[b] for a, b in links) >= 0.99 * len(links)
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_dedup.near_duplicates(frame).count() == 0

@@ -16,6 +16,9 @@ from shelfsight.sources.workspace import new_run_dir
 #: Texts that one step of a Python task holds at a time, in characters.
 SLICE_CHARS = 4_000_000
 
+#: Tasks that share the rows of a large group while it is dealt out.
+SHARES = 64
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -106,11 +109,14 @@ def dealt_pairs(df: DataFrame, key: str, item: str, most: int) -> DataFrame:
     """
     large = df.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > most)
     parts = large.select("_key", F.ceil(F.col("count") / (most / 2)).cast("int").alias("_parts"))
+    # Large groups are few next to their rows: each is joined from several tasks.
+    parts = parts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     n = F.coalesce("_parts", F.lit(1))
     part = F.pmod(F.xxhash64(item), n).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), n - 1), lambda x: F.least(x, F.col("part")) * n + F.greatest(x, F.col("part")))
-    dealt = df.join(parts, F.col(key) == F.col("_key"), "left").withColumn("part", part)
-    return dealt.withColumn("pair", F.explode(pairs)).drop("_key", "_parts")
+    share = F.pmod(F.xxhash64(item, F.lit("share")), F.lit(SHARES))
+    dealt = df.join(parts, (F.col(key) == F.col("_key")) & (share == F.col("_share")), "left").withColumn("part", part)
+    return dealt.withColumn("pair", F.explode(pairs)).drop("_key", "_parts", "_share")
 
 
 def joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -84,7 +84,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log score and perplexity of every document under a bigram model of the whole corpus."""
     docs = read(spark, data_dir, "documents")
     model = ngram_lm.learn_words(docs)
-    scores = ngram_lm.score(docs, model, stored(ngram_lm.count_pairs(docs, model), "pairs"))
+    pairs = stored(ngram_lm.count_pairs(docs, model).where("n > 1"), "pairs")
+    scores = ngram_lm.score(docs, model, pairs, all_known=True)
     return scores.withColumn("perplexity", F.exp(-F.col("log_score") / F.nullif("n_words", F.lit(0))))
 
 

@@ -7,13 +7,10 @@ Machine Translation", 2007). Counts cover the whole corpus and every word of
 it; a word that the corpus does not hold counts as seen once.
 
 The logarithm of a document's score is a sum of logarithms of counts: those of
-its pairs, less those of the words that pairs begin with. The counts of the
-most frequent words go along to every task. All other words are known by a
-hash and joined to the full table of word counts. Pairs are too many to go
-along: their count table is cut into buckets by hash, each document's pairs are
-cut the same way, and a bucket's documents are scored against the bucket's
-counts. Pairs and gains travel as arrays for a slice of documents rather than
-as single rows, which takes a third of the space in a shuffle.
+its pairs, less those of the words that pairs begin with. Documents are exploded
+into their words and pairs, joined to the table of counts and summed by document.
+The most frequent words and pairs make up most of a text: their counts go along
+to every task, which adds them up itself, so that no join has a hot key.
 """
 
 from __future__ import annotations
@@ -26,24 +23,21 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.llm.common import most_frequent, run_starts, stored, text_slices, whole_runs
+from shelfsight.llm.common import most_frequent, run_starts, stored, text_slices
 
-#: Most frequent words, whose counts every task holds.
+#: Most frequent words and pairs, whose counts every task holds.
 HEAD = 100_000
+HEAD_PAIRS = 500_000
 
 #: The share that a backed-off word keeps.
 BACKOFF = 0.4
 
-#: Words of the corpus whose pairs share a bucket, and pairs of documents that are scored in one task.
-BUCKET_WORDS = 1_000_000
-TASK_PAIRS = 1_000_000
-
-PAIRS_OF_DOCS = ["bucket", "pairs", "times", "docs", "first", "second", "slice", "named"]
+#: Stands for the second word of a single word in the table of counts.
+ALONE = (1 << 63) - 1
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -52,15 +46,6 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte: first all lowest bytes, then the next; high bytes are alike and compress to nothing."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _numbers(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
 def _hashed(word: str) -> int:
     """A negative number for a word outside the head, the same as ``_hash_column`` gives."""
     return -1 - (xxhash.xxh64_intdigest(word, 42) >> 1)
@@ -78,10 +63,6 @@ class Words:
     logs: np.ndarray
     total: int
 
-    @property
-    def buckets(self) -> int:
-        return self.total // BUCKET_WORDS + 1
-
     @property
     def log_total(self) -> float:
         return float(np.log(max(self.total, 1)))
@@ -105,23 +86,25 @@ class Words:
     def pairs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First and second word of every pair of neighbours within a text, and the index of its text."""
         found, lengths = self.of(texts)
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        inside = text[1:] == text[:-1]
-        return found[:-1][inside], found[1:][inside], text[1:][inside]
+        return _neighbours(found, np.repeat(np.arange(len(lengths)), lengths))
+
+
+def _neighbours(found: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inside = text[1:] == text[:-1]
+    return found[:-1][inside], found[1:][inside], text[1:][inside]
 
-    def keys(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Every pair as one number: reversible within the head, a negative hash where a word is outside it."""
-        mixed = first.view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + second.view(np.uint64)
-        return np.where((first >= 0) & (second >= 0), first * len(self.logs) + second, -1 - (mixed >> np.uint64(1)).view(np.int64))
 
-    def bucket(self, pairs: np.ndarray) -> np.ndarray:
-        mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed >> np.uint64(33)) % np.uint64(self.buckets)).astype(np.int64)
+def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of ``columns``, and how often each comes."""
+    order = np.lexsort(columns)
+    columns = [c[order] for c in columns]
+    bounds = run_starts(*columns)
+    return [c[bounds[:-1]] for c in columns], np.diff(bounds)
 
 
 @dataclass
 class Model:
-    """The head of the vocabulary, and the table of all words seen more than once: ``word`` (hash) and ``n``."""
+    """The head of the vocabulary, and the table of all other words seen more than once: ``word`` (hash) and ``n``."""
 
     head: Words
     table: DataFrame
@@ -139,161 +122,93 @@ def learn_words(corpus: DataFrame, head: int = HEAD) -> Model:
     total = table.agg(F.sum("n")).first()[0] or 0
     known = most_frequent(table, "n", head).collect()
     logs = np.log(np.array([r["n"] for r in known], np.float64))
+    rare = table.where("n > 1").join(F.broadcast(corpus.sparkSession.createDataFrame([(r["word"],) for r in known], "word string")), "word", "left_anti")
     # The logarithm of one is zero, so words seen once need no row.
-    hashed = table.where("n > 1").groupBy(_hash_column("word").alias("word")).agg(F.sum("n").alias("n"))
+    hashed = rare.groupBy(_hash_column("word").alias("word")).agg(F.sum("n").alias("n"))
     return Model(Words({r["word"]: i for i, r in enumerate(known)}, logs, total), hashed)
 
 
 def count_pairs(corpus: DataFrame, model: Model) -> DataFrame:
-    """The table of pair counts, one row per bucket: ``bucket``, sorted ``pairs``, their ``times`` and ``rows``, the pairs of texts that fall there."""
+    """The table of pair counts: ``first``, ``second`` (words as numbers or hashes) and ``n``."""
     head = model.head
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            first, second, _ = head.pairs(texts)
-            pairs, times = np.unique(head.keys(first, second), return_counts=True)
-            yield from _by_bucket(head.bucket(pairs), pairs, times)
-
-    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, ["bucket"]):
-            bounds = run_starts(table["bucket"].to_numpy())
-            for a, b in zip(bounds, bounds[1:]):
-                part = table.slice(a, b - a)
-                pairs, index = np.unique(np.concatenate([_numbers(p) for p in part["pairs"].to_pylist()]), return_inverse=True)
-                each = np.concatenate([_numbers(t) for t in part["times"].to_pylist()])
-                times = np.bincount(index, each).astype(np.int64)
-                columns = [[part["bucket"][0].as_py()], [_planes(pairs)], [_planes(times)], [int(each.sum())]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "pairs", "times", "rows"])
-
-    parts = corpus.select("text").mapInArrow(count, "bucket long, pairs binary, times binary")
-    return parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(total, "bucket long, pairs binary, times binary, rows long")
-
-
-def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A row for each bucket with its part of ``columns``."""
-    order = np.argsort(bucket, kind="stable")
-    bounds = run_starts(bucket[order])
-    rows = [[int(bucket[order[a]]), *(_planes(c[order[a:b]]) for c in columns)] for a, b in zip(bounds, bounds[1:])]
-    if rows:
-        names = ["bucket", "pairs", "times", "docs", "first", "second"][: len(columns) + 1]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
-
-
-def score(docs: DataFrame, model: Model, pair_counts: DataFrame) -> DataFrame:
+            (first, second), times = _distinct(*head.pairs(texts)[:2])
+            yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(second), pa.array(times)], ["first", "second", "n"])
+
+    parts = corpus.select("text").mapInArrow(count, "first long, second long, n long")
+    return parts.groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def score(docs: DataFrame, model: Model, pair_counts: DataFrame, all_known: bool = False) -> DataFrame:
     """``doc_id``, ``n_words`` and ``log_score`` (natural logarithm of the product of word scores) of every document.
 
     A null or empty text has no words and scores 0. Rows that share an id are
-    scored as one document, and so are rows without an id.
+    scored as one document, and so are rows without an id. ``all_known`` says
+    that the corpus holds every pair of ``docs``, as it does if they are the
+    corpus: a pair without a row then counts as seen once, so that
+    ``pair_counts`` needs none for such pairs.
     """
     head = model.head
-    size, back_off = len(head.logs), np.log(BACKOFF) - head.log_total
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    # Results are rows of a document with a value; where ``word`` is a hash, the value counts times the logarithm of that word's count.
-    result = "doc_id long, n_words long, value double, word long"
+    size = len(head.logs)
+    inside = pair_counts.where("first >= 0 and second >= 0")
+    frequent = most_frequent(inside, "n", HEAD_PAIRS).select((F.col("first") * size + F.col("second")).alias("pair"), "n").orderBy("pair").toArrow()
+    frequent_pairs, frequent_logs = frequent["pair"].to_numpy(), np.log(frequent["n"].to_numpy())
 
-    def valued(ids: pa.Array, lengths: np.ndarray, values: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
-        word = pa.nulls(len(ids), pa.int64()) if hashes is None else pa.array(hashes)
-        return pa.RecordBatch.from_arrays([ids, pa.array(lengths), pa.array(values), word], ["doc_id", "n_words", "value", "word"])
+    def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document with what the task knows, and rows of the words and pairs whose counts it lacks.
 
-    def singles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What words add if the corpus holds all pairs: the first word's count and, for each pair, its first word's with a minus."""
+        The value of the latter says how many times the logarithm of the count goes into the sum.
+        """
         for part, texts in text_slices(batches):
             found, lengths = head.of(texts)
             text, ends, some = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths), lengths > 0
+            # Each pair takes its first word's count off; the first word of a text has its own count.
             weight = np.full(len(found), -1.0)
             weight[(ends - lengths)[some]] += 1
             weight[ends[some] - 1] += 1
-            yield valued(part["doc_id"], lengths, np.bincount(text, weight * head.log_counts(found), len(lengths)) - some * head.log_total)
-            rare = np.flatnonzero((found < 0) & (weight != 0))
-            yield valued(part["doc_id"].take(pa.array(text[rare])), np.zeros(len(rare), np.int64), weight[rare], found[rare])
+            known = np.bincount(text, weight * head.log_counts(found), len(lengths)) - some * head.log_total
 
-    def by_name(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch, list[str]]]:
-        """Slices of documents that all have an id, or all have none."""
-        for batch in batches:
-            has_id = pc.is_valid(batch["doc_id"])
-            for named, rows in ((True, has_id), (False, pc.invert(has_id))):
-                for part, texts in text_slices([batch.filter(rows)]):
-                    yield named, part, texts
+            first, second, of = _neighbours(found, text)
+            pair = np.where((first >= 0) & (second >= 0), first * size + second, -1)
+            at = np.minimum(np.searchsorted(frequent_pairs, pair), max(len(frequent_pairs) - 1, 0))
+            held = frequent_pairs[at] == pair if len(frequent_pairs) else np.zeros(len(pair), bool)
+            known += np.bincount(of[held], frequent_logs[at[held]], len(lengths))
+            (first, second, of), times = _distinct(first[~held], second[~held], of[~held])
 
-    def exploded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for named, part, texts in by_name(batches):
-            first, second, text = head.pairs(texts)
-            pairs, ids = head.keys(first, second), pc.fill_null(part["doc_id"], 0).to_numpy()
-            name = int(np.bitwise_xor.reduce(ids * 0x2545F491)) if len(ids) else 0  # the same again if the task is run again
-            common = pairs >= 0
-            both, times = np.unique(pairs[common] * len(texts) + text[common], return_counts=True)
-            found = list(_by_bucket(head.bucket(both // len(texts)), both // len(texts), times, ids[both % len(texts)]))
-            rare = np.flatnonzero(~common)
-            rare = rare[np.lexsort((text[rare], pairs[rare]))]
-            bounds = run_starts(pairs[rare], text[rare])
-            rare, times = rare[bounds[:-1]], np.diff(bounds)
-            found += _by_bucket(head.bucket(pairs[rare]), pairs[rare], times, ids[text[rare]], first[rare], second[rare])
-            for batch in found:
-                columns = batch.columns + [pa.nulls(batch.num_rows, pa.binary())] * (6 - batch.num_columns)
-                yield pa.RecordBatch.from_arrays([*columns, pa.array([name] * batch.num_rows, pa.int64()), pa.array([named] * batch.num_rows)], PAIRS_OF_DOCS)
-
-    def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What the counts of pairs add; a pair that the corpus lacks gets its first word's count back and backs off."""
-        none = np.zeros(0, np.int64)
-        held, pairs, logs = None, none, none
-
-        def packed(row: dict, ids: np.ndarray, values: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
-            columns = [row["slice"]], [row["named"]], [_planes(ids)], [values.astype(np.float64).tobytes()], pa.array([None if hashes is None else _planes(hashes)], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "named", "docs", "gains", "words"])
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["docs"] is None:  # the bucket's counts come first
-                    held, pairs, logs = (row["bucket"], row["part"]), _numbers(row["pairs"]), np.log(_numbers(row["times"]))
-                    continue
-                if held != (row["bucket"], row["part"]):  # a bucket that the corpus has no pairs in
-                    held, pairs, logs = (row["bucket"], row["part"]), none, none
-                own, times, ids = _numbers(row["pairs"]), _numbers(row["times"]), _numbers(row["docs"])
-                at = np.searchsorted(pairs, own)
-                known = at < len(pairs)
-                known[known] = pairs[at[known]] == own[known]
-                gain = np.zeros(len(own))
-                gain[known] = logs[at[known]]
-                if not known.all():
-                    lacks = np.flatnonzero(~known)
-                    if row["first"] is None:
-                        sides = own[lacks] // size, own[lacks] % size
-                    else:
-                        sides = _numbers(row["first"])[lacks], _numbers(row["second"])[lacks]
-                    gain[lacks] = back_off + head.log_counts(sides[0]) + head.log_counts(sides[1])
-                    for side in sides:
-                        rare = side < 0
-                        if rare.any():
-                            yield packed(row, ids[lacks[rare]], times[lacks[rare]], side[rare])
-                ids, index = np.unique(ids, return_inverse=True)
-                yield packed(row, ids, np.bincount(index, gain * times, len(ids)))
-
-    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, ["slice", "named"]):
-            bounds = run_starts(table["slice"].to_numpy(), table["named"].to_numpy())
-            for a, b in zip(bounds, bounds[1:]):
-                part = table.slice(a, b - a)
-                named = part["named"][0].as_py()
-                for row in part.filter(pc.is_valid(part["words"])).to_pylist():
-                    ids = _numbers(row["docs"])
-                    yield valued(pa.array(ids) if named else pa.nulls(len(ids), pa.int64()), np.zeros(len(ids), np.int64), np.frombuffer(row["gains"]), _numbers(row["words"]))
-                part = part.filter(pc.is_null(part["words"]))
-                ids, index = np.unique(np.concatenate([_numbers(d) for d in part["docs"].to_pylist()]), return_inverse=True)
-                total = np.bincount(index, np.frombuffer(b"".join(part["gains"].to_pylist())), len(ids))
-                yield valued(pa.array(ids) if named else pa.nulls(len(ids), pa.int64()), np.zeros(len(ids), np.int64), total)
-
-    # A bucket with more pairs than a task should take is dealt over several, each with the bucket's counts.
-    many = F.coalesce(F.expr(f"rows div {TASK_PAIRS} + 1"), F.lit(1).cast("long"))
-    sizes = pair_counts.select("bucket", "rows")
-    known = rows.mapInArrow(exploded, "bucket long, pairs binary, times binary, docs binary, first binary, second binary, slice long, named boolean")
-    known = known.join(sizes, "bucket", "left").withColumn("part", F.pmod(F.xxhash64("docs"), many)).drop("rows")
-    counts = pair_counts.select("bucket", "pairs", "times", F.explode(F.sequence(F.lit(0).cast("long"), many - 1)).alias("part"))
-    met = known.unionByName(counts, allowMissingColumns=True).repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.col("docs").isNotNull())
-    gained = met.mapInArrow(gains, "slice long, named boolean, docs binary, gains binary, words binary").repartition("slice", "named").sortWithinPartitions("slice", "named")
-    both = rows.mapInArrow(singles, result).union(gained.mapInArrow(summed, result))
-    # Hashes of words are negative; any other number spreads the rows without one over the partitions.
-    both = both.withColumn("word", F.coalesce("word", F.shiftrightunsigned(F.xxhash64("doc_id", "value"), 1)))
-    found = both.join(model.table, "word", "left")
-    value = F.when(F.col("word") < 0, F.col("value") * F.log(F.coalesce("n", F.lit(1)))).otherwise(F.col("value"))
-    return found.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(value).alias("log_score"))
+            rare = np.flatnonzero((found < 0) & (weight != 0))
+            spread = np.arange(len(lengths)) + int(lengths.sum()) * 1_000_003  # a document's own row has no word to be dealt by
+            rows = pa.array(np.concatenate([np.arange(len(lengths)), text[rare], of]))
+            words = pa.array(np.concatenate([lengths, np.zeros(len(rare) + len(of), np.int64)]))
+            alone = pa.array(np.full(len(rare), ALONE))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part["doc_id"].take(rows),
+                    words,
+                    pa.array(np.concatenate([known, weight[rare], times])),
+                    pa.array(np.concatenate([spread, found[rare], first])),
+                    pa.concat_arrays([pa.nulls(len(lengths), pa.int64()), alone, pa.array(second)]),
+                ],
+                ["doc_id", "n_words", "value", "first", "second"],
+            )
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(exploded, "doc_id long, n_words long, value double, first long, second long")
+    counts = pair_counts.union(model.table.select("word", F.lit(ALONE), "n"))
+    found = rows.join(counts, ["first", "second"], "left")
+    log = F.log(F.coalesce("n", F.lit(1)))
+    value = F.when(F.col("second").isNull(), F.col("value")).otherwise(F.col("value") * log)
+    if all_known:
+        return found.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(value).alias("log_score"))
+
+    # A pair that the corpus lacks gets its first word's count back and backs off to the second word's.
+    lacks = F.col("n").isNull() & (F.col("second") != ALONE)
+    back_off = float(np.log(BACKOFF)) - head.log_total
+    settled = F.struct(F.lit(None).cast("long").alias("word"), F.when(lacks, F.col("value") * back_off).otherwise(value).alias("value"), "n_words")
+    one = [F.struct(F.col(w).alias("word"), F.col("value"), F.lit(0).cast("long").alias("n_words")) for w in ("first", "second")]
+    parts = found.select("doc_id", F.inline(F.when(lacks, F.array(settled, *one)).otherwise(F.array(settled))))
+    parts = stored(parts.groupBy("doc_id", "word").agg(F.sum("value").alias("value"), F.sum("n_words").alias("n_words")), "scores")
+    numbered = docs.sparkSession.createDataFrame(pa.table({"word": np.arange(size), "n": np.exp(head.logs).round().astype(np.int64)}))
+    backed = parts.where("word is not null").join(model.table.union(numbered), "word", "left").select("doc_id", F.col("value") * log, "n_words")
+    both = parts.where("word is null").select("doc_id", "value", "n_words").union(backed)
+    return both.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("value").alias("log_score"))

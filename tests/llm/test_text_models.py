@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from shelfsight.llm import fingerprints, language_id, ngram_lm
 from shelfsight.llm.page_text import extract, main_text
@@ -66,6 +67,9 @@ def test_bigram_scores_equal_a_direct_count(spark):
 
     for r in ngram_lm.score(docs, model, ngram_lm.count_pairs(docs, model)).collect():
         assert r.n_words == len(split[r.doc_id]) and abs(r.log_score - score(split[r.doc_id])) < 1e-9
+    repeated = ngram_lm.count_pairs(docs, model).where("n > 1")
+    for r in ngram_lm.score(docs, model, repeated, all_known=True).collect():
+        assert r.n_words == len(split[r.doc_id]) and abs(r.log_score - score(split[r.doc_id])) < 1e-9
     unnamed = spark.createDataFrame([(None, "a b d"), (0, "b c"), (None, "c a b")], "doc_id long, text string")
     got = {r.doc_id: r.log_score for r in ngram_lm.score(unnamed, model, ngram_lm.count_pairs(docs, model)).collect()}
     assert abs(got[None] - score(["a", "b", "d"]) - score(["c", "a", "b"])) < 1e-9 and abs(got[0] - score(["b", "c"])) < 1e-9
@@ -74,7 +78,9 @@ def test_bigram_scores_equal_a_direct_count(spark):
     assert ngram_lm.score(none, empty, ngram_lm.count_pairs(none, empty)).count() == 0
 
 
-def test_every_word_has_its_own_count_however_small_the_head(spark):
+@pytest.mark.parametrize("head_pairs", [0, 1, 500_000])
+def test_every_word_has_its_own_count_however_small_the_head(spark, monkeypatch, head_pairs):
+    monkeypatch.setattr(ngram_lm, "HEAD_PAIRS", head_pairs)
     texts = ["a b a b c", "a b d c b", "c d c d e f", "f", "e g"]
     new = ["a b z y", "g f e", "d c a", "z", "c d e"]
     docs, others = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, new))

@@ -96,7 +96,7 @@ def _neighbours(found: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The different rows of ``columns``, and how often each comes."""
-    order = np.lexsort(columns)
+    order = np.lexsort(columns)  # sorted rows also take less space in a shuffle
     columns = [c[order] for c in columns]
     bounds = run_starts(*columns)
     return [c[bounds[:-1]] for c in columns], np.diff(bounds)
@@ -195,7 +195,10 @@ def score(docs: DataFrame, model: Model, pair_counts: DataFrame, all_known: bool
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(exploded, "doc_id long, n_words long, value double, first long, second long")
     counts = pair_counts.union(model.table.select("word", F.lit(ALONE), "n"))
-    found = rows.join(counts, ["first", "second"], "left")
+    counts = counts.toDF("_first", "_second", "n")
+    # Most pairs share their first word with many others: sorting by a hash first settles their order at once.
+    same = F.xxhash64("first", "second") == F.xxhash64("_first", "_second")
+    found = rows.join(counts, same & (F.col("first") == F.col("_first")) & (F.col("second") == F.col("_second")), "left")
     log = F.log(F.coalesce("n", F.lit(1)))
     value = F.when(F.col("second").isNull(), F.col("value")).otherwise(F.col("value") * log)
     if all_known:

@@ -97,3 +97,20 @@ def test_an_amount_too_large_for_the_fact_is_quarantined(spark):
     assert [str(r.dt) for r in warehouse.fact_daily_sales(raw).collect()] == ["2024-06-02"]
     resolved = warehouse.resolve_keys(raw)
     assert [r.reason for r in warehouse.quarantine(raw, resolved).collect()] == ["value_missing"]
+
+
+def test_rows_are_dealt_out_before_any_sort(spark, small_dir):
+    from shelfsight.sources.tables import read_table
+
+    plan = warehouse.key_versions(read_table(spark, small_dir, "retail_train"))._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.partition("Exchange")[2]
+    assert before_shuffle and "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_raw_rows_are_not_shuffled_for_a_few_unresolved_keys(spark, small_dir):
+    from shelfsight.plans import panel_tables
+    from shelfsight.sources.tables import read_table
+
+    unresolved = panel_tables.star_schema(spark, small_dir).table(panel_tables.UNRESOLVED)
+    plan = warehouse.quarantine(read_table(spark, small_dir, "retail_train"), unresolved)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -42,3 +42,15 @@ def test_metrics_by_hand(spark):
     assert m.rmse == pytest.approx((2 / 3) ** 0.5)
     assert m.mape_pct == pytest.approx(25.0)
     assert m.r2 == pytest.approx(1 - 2 / 8)
+
+
+def test_training_keeps_places_and_deals_rows_out_evenly(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    columns = [F.rand(i).alias(c) for i, c in enumerate([*forecast.MODEL_FEATURES, forecast.LABEL])]
+    given = []
+    fit = forecast.Pipeline.fit
+    monkeypatch.setattr(forecast.Pipeline, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    model = forecast.train_forecaster(spark.range(0, 900, 1, cores + 1).select(*columns), trees=2, depth=2)
+    assert model.stages[-1].getCacheNodeIds()
+    sizes = given[0].rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 2 * cores and max(sizes) <= 1.5 * min(sizes)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +22,14 @@ def recovered_demand(fact: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy(*SERIES)
     whole = F.coalesce((F.size("hours_sale") == SLOTS) & (F.size("hours_stock_status") == SLOTS), F.lit(False))
-    status = [F.get("hours_stock_status", F.lit(i)) for i in range(SLOTS)]
-    means = [F.avg(F.when(whole & (s == 0), F.get("hours_sale", F.lit(i)))).over(series) for i, s in enumerate(status)]
-    rows = fact.withColumns({"usual": F.array(*means), "whole": whole})
-
-    usual = [F.get("usual", F.lit(i)) for i in range(SLOTS)]
-    lost = reduce(add, [F.when(s == 1, F.coalesce(u, F.lit(0.0))).otherwise(0.0) for s, u in zip(status, usual)])
-    unknown = reduce(add, [F.when((s == 1) & u.isNull(), 1).otherwise(0) for s, u in zip(status, usual)])
+    in_stock = F.when(whole, F.zip_with("hours_stock_status", "hours_sale", lambda s, sold: F.when(s == 0, sold)))
+    rows = fact.withColumns({"whole": whole, "in_stock": in_stock})
+    rows = rows.withColumn("usual", F.array(*[F.avg(F.get("in_stock", F.lit(i))).over(series) for i in range(SLOTS)]))
+
+    # Functions over whole arrays: sums written out hour by hour are too long for the JVM to compile.
+    missed = F.zip_with("hours_stock_status", "usual", lambda s, u: F.when(s == 1, F.coalesce(u, F.lit(0.0))).otherwise(0.0))
+    lost = F.aggregate(missed, F.lit(0.0), lambda total, sale: total + sale)
+    unknown = F.size(F.filter(F.zip_with("hours_stock_status", "usual", lambda s, u: (s == 1) & u.isNull()), lambda never: never))
     estimated = rows.withColumns({"lost_sales": F.when(F.col("whole"), lost), "unestimated_hours": F.when(F.col("whole"), unknown)})
     return estimated.select(
         *KEY,

@@ -25,3 +25,9 @@ def test_lost_sales_are_the_usual_sales_of_the_missing_hours(spark):
         (1, "2024-06-05"): (None, None, None),
         (2, "2024-06-01"): (0.0, 24, 0.0),  # never in stock, so nothing to go by
     }
+
+
+def test_expressions_do_not_grow_with_the_hours(spark):
+    fact = spark.createDataFrame([], SCHEMA)
+    plan = recovery.recovered_demand(fact)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CASE WHEN") < recovery.SLOTS

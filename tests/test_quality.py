@@ -60,3 +60,10 @@ def test_numeric_summary_by_hand(spark):
     found = {r.column_name: tuple(r)[1:] for r in quality.numeric_summary(fact, ["a", "b"]).collect()}
     assert found["a"] == (3, pytest.approx(7 / 3), pytest.approx(1.5275252), 1.0, 1.5, 2.0, 3.0, 4.0)
     assert found["b"] == (0, *[None] * 7)
+
+
+def test_values_are_counted_before_they_are_held_against_each_bracket(spark):
+    values = spark.range(100).selectExpr("'a' as name", "cast(id as double) as v")
+    plan = quality.exact_percentiles(values, [0.25, 0.5])._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Generate inline") :]
+    assert below.index("Aggregate") < below.index("Range")

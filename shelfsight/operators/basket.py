@@ -21,15 +21,20 @@ LINE_KEY = ["order_id", "product_id"]
 
 
 def loaded_lines(lines: DataFrame) -> DataFrame:
-    """One line per (order, product): repeats collapse; conflicts keep the smallest cart position, then reordered."""
-    best = lines.groupBy(*LINE_KEY).agg(F.min(F.struct("add_to_cart_order", "reordered")).alias("b"))
+    """One line per (order, product): repeats collapse; conflicts keep the smallest cart position, then reordered.
+
+    Lines seldom repeat, so they are dealt out first and sorted in parts of even size, however many an input file holds.
+    """
+    best = lines.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(F.min(F.struct("add_to_cart_order", "reordered")).alias("b"))
     return best.select(*LINE_KEY, "b.add_to_cart_order", "b.reordered")
 
 
 def ingest_report(name: str, read: DataFrame, loaded: DataFrame, keys: list[str]) -> DataFrame:
     a = read.agg(F.count(F.lit(1)).alias("rows_read"))
-    key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
-    b = loaded.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_distinct(key).alias("distinct_keys"))
+    # Most keys come once, so rows are dealt out before they are grouped, not after.
+    groups = loaded.repartition(*keys).groupBy(*keys).count()
+    known = F.col(keys[0]).isNotNull() if len(keys) == 1 else F.lit(True)
+    b = groups.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows_loaded"), F.count_if(known).alias("distinct_keys"))
     return a.crossJoin(b).select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "distinct_keys")
 
 

@@ -107,3 +107,16 @@ def test_rules_are_tried_on_unseen_baskets(spark):
     assert (tea.antecedent_orders, tea.joint_orders, tea.holdout_confidence, tea.holdout_lift, tea.holds) == (0, 0, None, None, False)
     none = basket.validate_rules(rules, _transactions(spark, [])).collect()
     assert {(r.holdout_orders, r.holds) for r in none} == {(0, False)}
+
+
+def test_lines_are_dealt_out_before_any_sort(spark):
+    lines = spark.range(100).selectExpr(*[f"cast(id % {n} as int) {c}" for n, c in ((50, "order_id"), (7, "product_id"), (5, "add_to_cart_order"), (2, "reordered"))])
+    plan = basket.loaded_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange") :]
+
+
+def test_reports_count_rows_and_known_keys(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 1), (1, None), (None, None), (None, None)], "order_id int, product_id int")
+    assert tuple(basket.ingest_report("t", rows, rows, ["order_id"]).first()) == ("t", 5, 5, 1)
+    assert tuple(basket.ingest_report("t", rows, rows, ["order_id", "product_id"]).first()) == ("t", 5, 5, 3)
+    assert tuple(basket.ingest_report("t", rows, rows.limit(0), ["order_id"]).first()) == ("t", 5, 0, 0)

@@ -1,11 +1,13 @@
 """The fact keeps one row per key, resolves corrections, and quarantines what it cannot resolve."""
 
+import math
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shelfsight.operators import warehouse
-from shelfsight.sources.tables import RETAIL_SCHEMA
+from shelfsight.sources.tables import RETAIL_SCHEMA, read_table
 
 
 def _row(store, product, dt, amount, status=None, city=1, path=(1, 2, 3, 4), discount=1.0, flag=0, hours=None):
@@ -114,3 +116,19 @@ def test_raw_rows_are_not_shuffled_for_a_few_unresolved_keys(spark, small_dir):
     unresolved = panel_tables.star_schema(spark, small_dir).table(panel_tables.UNRESOLVED)
     plan = warehouse.quarantine(read_table(spark, small_dir, "retail_train"), unresolved)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_raw_rows_are_read_once_for_the_quarantine(spark, small_dir):
+    raw = read_table(spark, small_dir, "retail_train")
+    unresolved = spark.createDataFrame([(1, 1, date(2024, 6, 1), True)], "store_id int, product_id int, dt date, conflict boolean")
+    plan = warehouse.quarantine(raw, unresolved)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_numbers_fit_the_fact_as_far_as_a_cast_holds_them(spark):
+    for column, limit in (("sale_amount", 1e8), ("discount", 1e4), ("precpt", 1e6)):
+        edges = [0.0, 1.5, limit - 1e-4, limit - 6e-5, limit - 5e-5, limit - 4e-5, limit, float("nan"), float("inf"), None]
+        near = [x for e in edges[2:7] for x in (math.nextafter(e, 0), e, math.nextafter(e, 2 * limit))]
+        rows = spark.createDataFrame([(s * v if v is not None else None,) for v in edges + near for s in (1, -1)], f"{column} double")
+        found = rows.select(column, warehouse._fits(column, "double").alias("fits"), F.col(column).try_cast(warehouse.FACT_DECIMALS[column]).alias("cast"))
+        assert [r[0] for r in found.collect() if r.fits != (r.cast is not None)] == []

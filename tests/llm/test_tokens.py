@@ -1,12 +1,14 @@
 """Counting, encoding and packing against the tokenizers library."""
 
+import gc
 import random
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 
-from shelfsight.llm import bpe_codec, packing, token_counts
+from shelfsight.llm import bpe_codec, language_id, packing, token_counts
 from shelfsight.llm.text_chunks import tokenizer, tokenizer_json
 
 PARTS = ["a", "the", "Don't", "'s", " ", "  ", "\n", "\t", " ", "　", "é", "漢字", "12", "!?", "<|endoftext|>", "\x1c", "\x85", "\r\n", "😀", "é", "½", "Straße"]
@@ -74,3 +76,12 @@ def test_packing_holds_every_token_once_with_little_padding(docs, texts):
 def test_empty_tables(spark, docs):
     none, spec = docs.limit(0), tokenizer_json("word_bpe_49k.json")
     assert token_counts.count_tokens(none, spec).count() == packing.pack(none, spec).count() == 0
+
+
+def test_a_step_frees_what_the_one_before_it_remembered():
+    known = packing.known_ids(tokenizer_json("word_bpe_49k.json"))
+    assert packing.known_ids(tokenizer_json("word_bpe_49k.json")) is known
+    known = weakref.ref(known)
+    language_id.text_vectors(["some text"])
+    gc.collect()
+    assert known() is None

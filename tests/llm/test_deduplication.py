@@ -150,5 +150,16 @@ def test_shared_passages_go_and_stock_phrases_stay(spark):
     assert left.startswith("Another one. ") and len(left) < len(rows[1][1]) / 2
 
 
+def test_a_shared_passage_goes_from_its_first_sentence_to_its_last(spark):
+    passage = " ".join(f"The {w} sentence has exactly nine words about {w}s." for w in ("lake", "hill", "road", "tree", "bird", "farm"))
+    again = " ".join(["Round and round it goes."] * 12)
+    rows = [(1, f"One text begins. {passage} It goes on."), (2, f"Another text begins. {passage} It ends."), (3, again)]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()}
+    assert (got[1].text, got[2].text) == (rows[0][1], "Another text begins. It ends.")
+    start = rows[1][1].index(passage)
+    assert [tuple(s) for s in got[2].removed] == [(start, start + len(passage) + 1)]
+    assert got[3].text.strip() == " ".join(["Round and round it goes."] * 5)
+
+
 def test_no_documents(spark):
     assert line_dedup.remove_repeated_lines(_docs(spark, [])).count() == 0
